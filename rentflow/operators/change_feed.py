@@ -22,10 +22,14 @@ DELETE = "delete"
 # Columns of a listing's current state, in table order.
 STATE_COLUMNS = ("city", "state", "price", "sqfeet", "beds", "baths", "housing_type")
 
-_BY_TIME = Window.partitionBy("listing_id").orderBy("event_time", "seq")
 _BEFORE = Window.unboundedPreceding
 
 
+def _by_time():
+    """A listing's events in ``(event_time, seq)`` order."""
+    return Window.partitionBy("listing_id").orderBy("event_time", "seq")
+
+
 def last_events(events: DataFrame, columns: Sequence[str] = STATE_COLUMNS, before: Column | None = None) -> DataFrame:
     """Per listing its last event by ``(event_time, seq)``: ``listing_id``, ``op``, ``event_time``, ``seq``
     and ``columns``; only events where ``before`` holds take part.  Replays change nothing."""
@@ -78,7 +82,7 @@ def price_history(events: DataFrame) -> DataFrame:
     Replays need no removal: a copy directly follows its original and has the same price.
     """
     ups = events.where(F.col("op") == UPSERT).select("listing_id", "seq", "event_time", "price")
-    prev = F.lag(F.struct(F.col("price").alias("p"))).over(_BY_TIME)
+    prev = F.lag(F.struct(F.col("price").alias("p"))).over(_by_time())
     ups = ups.withColumn("_prev", prev)
     changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(F.col("_prev.p"))
     return ups.where(changed).select(
@@ -93,8 +97,8 @@ def relists(events: DataFrame) -> DataFrame:
     so neither changes presence.
     """
     ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op")
-    earlier = _BY_TIME.rowsBetween(_BEFORE, -1)
-    ev = ev.withColumn("_prev_op", F.lag("op").over(_BY_TIME))
+    earlier = _by_time().rowsBetween(_BEFORE, -1)
+    ev = ev.withColumn("_prev_op", F.lag("op").over(_by_time()))
     removal = F.when((F.col("op") == DELETE) & (F.col("_prev_op") == UPSERT), F.col("event_time"))
     ev = ev.withColumn("_removed_at", F.last(removal, ignorenulls=True).over(earlier))
     is_relist = (F.col("op") == UPSERT) & (F.col("_prev_op") == DELETE) & F.col("_removed_at").isNotNull()
@@ -145,7 +149,7 @@ def weekly_inventory(events: DataFrame, first_week: str, last_week: str, step_da
     start = F.unix_micros(F.lit(first_week).cast("timestamp"))
     last_k = F.floor((F.unix_micros(F.lit(last_week).cast("timestamp")) - start) / F.lit(step))
     ev = events.select("listing_id", "seq", "event_time", "op", "city")
-    ev = ev.withColumn("_next", F.lead("event_time").over(_BY_TIME)).where(F.col("op") == UPSERT)
+    ev = ev.withColumn("_next", F.lead("event_time").over(_by_time())).where(F.col("op") == UPSERT)
     ev = ev.withColumn("city", city_key(F.col("city"))).where(F.col("city").isNotNull())
     k_first = F.greatest(F.floor((F.unix_micros("event_time") - start) / F.lit(step)) + 1, F.lit(0))
     k_next = F.floor((F.unix_micros("_next") - start) / F.lit(step))

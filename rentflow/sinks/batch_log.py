@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one batch's rows."""
+    return os.path.join(path, f"batch-{batch_id:012d}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Stores one micro-batch's rows under ``path``, replacing an earlier attempt of the same batch."""
-    folder = os.path.join(path, f"batch-{batch_id:012d}")
+    folder = batch_path(path, batch_id)
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
 
 

@@ -108,3 +108,19 @@ def approx_distinct_listings(events: DataFrame, lg_k: int = SKETCH_LG_K) -> Data
         F.hll_sketch_agg("listing_id", lg_k).alias("sketch")
     )
     return sketches.select("city", "month", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listings"))
+
+
+def city_variants(events: DataFrame) -> DataFrame:
+    """City keys typed in more than one way: the raw spellings in byte order, their number, and events.
+
+    Spellings are counted per (key, raw text) first, so only distinct spellings meet per key.
+    """
+    ev = events.select("seq", "city").distinct().where(F.col("city").isNotNull())
+    keyed = ev.withColumn("city_key", city_key(F.col("city"))).where(F.col("city_key").isNotNull())
+    per_text = keyed.groupBy("city_key", "city").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_text.groupBy("city_key").agg(
+        F.sort_array(F.collect_list("city")).alias("variants"),
+        F.count(F.lit(1)).cast("int").alias("n_variants"),
+        F.sum("n").cast("long").alias("n_events"),
+    )
+    return per_key.where(F.col("n_variants") > 1)

@@ -49,3 +49,8 @@ def late_event_share_by_day(spark: SparkSession, tables_dir: str, late_after_hou
 def approx_distinct_listings_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct listings with an upsert per city and month."""
     return mt.approx_distinct_listings(_events(spark, tables_dir))
+
+
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities typed in more than one way in the change feed, grouped by trimmed, lower-cased name."""
+    return mt.city_variants(_events(spark, tables_dir))

@@ -28,9 +28,22 @@ def landed(events: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
 
 
 def start_landing(
-    events: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, horizon: str = REPLAY_HORIZON
+    events: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    horizon: str = REPLAY_HORIZON,
+    files_per_date: int = 1,
 ) -> StreamingQuery:
-    """Appends distinct events to a parquet table partitioned by ``event_date`` (exactly once)."""
-    writer = landed(events, horizon).writeStream.format("parquet").partitionBy("event_date")
+    """Appends distinct events to a parquet table partitioned by ``event_date`` (exactly once).
+
+    Each micro-batch is routed by date (and a hash of ``seq`` into ``files_per_date`` slices) before
+    writing, so a batch writes at most ``files_per_date`` files per date instead of one per task and
+    date; raise it when one day of a batch is too large for one task.
+    """
+    rows = landed(events, horizon)
+    slice_ = F.pmod(F.xxhash64("seq"), F.lit(files_per_date))
+    rows = rows.repartition("event_date", slice_) if files_per_date > 1 else rows.repartition("event_date")
+    writer = rows.writeStream.format("parquet").partitionBy("event_date")
     writer = writer.option("path", table_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     return with_trigger(writer, trigger).start()

@@ -63,3 +63,8 @@ def monitor(
 def read_archive_index(spark, archive_dir: str) -> DataFrame:
     """Every archived record with its topic, partition and offset."""
     return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(archive_dir, "index"))
+
+
+def read_archive_records(spark, archive_dir: str) -> DataFrame:
+    """Every archived CSV record as a text line."""
+    return spark.read.option("recursiveFileLookup", "true").text(os.path.join(archive_dir, "records"))

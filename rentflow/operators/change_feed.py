@@ -5,7 +5,8 @@ with the same ``seq``; operators note how they treat them.  Last-state questions
 stale listings, reconciliation) are answered with one partial aggregation per listing -- the maximum
 of a struct that starts with ``(event_time, seq)`` -- so copies collapse map-side and a listing with
 very many events never needs a sort of its own.  Sequential questions (changes, relists, price history,
-weekly inventory) use window functions partitioned by listing.
+weekly inventory) are ordered scans per listing that split very active listings into ranges
+(``rentflow.operators.sequences``), so no listing is ever ordered in one task as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.functions import city_key, days_between
+from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS, next_row, previous_row, scan_before, split_hot_keys
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -23,11 +25,8 @@ DELETE = "delete"
 STATE_COLUMNS = ("city", "state", "price", "sqfeet", "beds", "baths", "housing_type")
 
 _BEFORE = Window.unboundedPreceding
-
-
-def _by_time():
-    """A listing's events in ``(event_time, seq)`` order."""
-    return Window.partitionBy("listing_id").orderBy("event_time", "seq")
+_KEY = ["listing_id"]
+_TIME_ORDER = ["event_time", "seq"]
 
 
 def last_events(events: DataFrame, columns: Sequence[str] = STATE_COLUMNS, before: Column | None = None) -> DataFrame:
@@ -47,61 +46,61 @@ def current_listings(events: DataFrame, columns: Sequence[str] = STATE_COLUMNS)
     )
 
 
-def monitor_changes(events: DataFrame) -> DataFrame:
+def monitor_changes(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """The change monitor's output: ``listing_id, seq, event_time, change``.
 
     Events are taken in arrival (``seq``) order per listing.  An event no newer by ``(event_time, seq)``
     than one already applied is ignored, so late events and replays emit nothing.  An applied upsert of
     an absent listing is ``new``; of a present one with a different price (null-safe) ``modified``; an
-    applied delete of a present listing is ``deleted``.
+    applied delete of a present listing is ``deleted``.  Listings with very many events are scanned in
+    ranges (see ``rentflow.operators.sequences``).
     """
     ev = events.select("listing_id", "seq", "event_time", "op", "price")
-    by_arrival = Window.partitionBy("listing_id").orderBy("seq")
-    earlier = by_arrival.rowsBetween(_BEFORE, -1)
+    ev = split_hot_keys(ev, _KEY, F.col("seq"), hot_rows, range_rows)
     stamp = F.struct("event_time", "seq")
-    ev = ev.withColumn("_newest", F.max(stamp).over(earlier))
+    ev = scan_before(ev, _KEY, ["seq"], stamp, "max", "_newest")
     applied = ev.where(F.col("_newest").isNull() | (stamp > F.col("_newest")))
     presence = F.when(F.col("op") == UPSERT, True).when(F.col("op") == DELETE, False)
-    present = F.coalesce(F.last(presence, ignorenulls=True).over(earlier), F.lit(False))
+    applied = scan_before(applied, _KEY, ["seq"], presence, "last", "_present")
     upsert_price = F.when(F.col("op") == UPSERT, F.struct(F.col("price").alias("p")))
-    prior_price = F.last(upsert_price, ignorenulls=True).over(earlier).getField("p")
-    applied = applied.withColumn("_present", present).withColumn("_prior_price", prior_price)
-    is_upsert, is_delete, was = F.col("op") == UPSERT, F.col("op") == DELETE, F.col("_present")
+    applied = scan_before(applied, _KEY, ["seq"], upsert_price, "last", "_prior")
+    is_upsert, is_delete = F.col("op") == UPSERT, F.col("op") == DELETE
+    was = F.coalesce(F.col("_present"), F.lit(False))
     change = (
         F.when(is_upsert & ~was, "new")
-        .when(is_upsert & ~F.col("price").eqNullSafe(F.col("_prior_price")), "modified")
+        .when(is_upsert & ~F.col("price").eqNullSafe(F.col("_prior.p")), "modified")
         .when(is_delete & was, "deleted")
     )
     out = applied.withColumn("change", change).where(F.col("change").isNotNull())
     return out.select("listing_id", "seq", "event_time", "change")
 
 
-def price_history(events: DataFrame) -> DataFrame:
+def price_history(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Upserts whose price differs (null-safe) from the listing's preceding upsert.
 
     Replays need no removal: a copy directly follows its original and has the same price.
     """
     ups = events.where(F.col("op") == UPSERT).select("listing_id", "seq", "event_time", "price")
-    prev = F.lag(F.struct(F.col("price").alias("p"))).over(_by_time())
-    ups = ups.withColumn("_prev", prev)
-    changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(F.col("_prev.p"))
+    ups = split_hot_keys(ups, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ups = previous_row(ups, _KEY, _TIME_ORDER, ["price"], "_prev")
+    changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(F.col("_prev.price"))
     return ups.where(changed).select(
-        "listing_id", "seq", "event_time", F.col("_prev.p").alias("old_price"), F.col("price").alias("new_price")
+        "listing_id", "seq", "event_time", F.col("_prev.price").alias("old_price"), F.col("price").alias("new_price")
     )
 
 
-def relists(events: DataFrame) -> DataFrame:
+def relists(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Upserts that find their listing absent after it had been present, with the time it was off.
 
     Replays need no removal: a copied delete follows a delete and a copied upsert follows an upsert,
     so neither changes presence.
     """
     ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op")
-    earlier = _by_time().rowsBetween(_BEFORE, -1)
-    ev = ev.withColumn("_prev_op", F.lag("op").over(_by_time()))
-    removal = F.when((F.col("op") == DELETE) & (F.col("_prev_op") == UPSERT), F.col("event_time"))
-    ev = ev.withColumn("_removed_at", F.last(removal, ignorenulls=True).over(earlier))
-    is_relist = (F.col("op") == UPSERT) & (F.col("_prev_op") == DELETE) & F.col("_removed_at").isNotNull()
+    ev = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ev = previous_row(ev, _KEY, _TIME_ORDER, ["op"], "_prev")
+    removal = F.when((F.col("op") == DELETE) & (F.col("_prev.op") == UPSERT), F.col("event_time"))
+    ev = scan_before(ev, _KEY, _TIME_ORDER, removal, "last", "_removed_at")
+    is_relist = (F.col("op") == UPSERT) & (F.col("_prev.op") == DELETE) & F.col("_removed_at").isNotNull()
     return ev.where(is_relist).select(
         "listing_id",
         "seq",
@@ -137,7 +136,14 @@ def stale_listings(events: DataFrame, as_of: str, idle_days: float = 30.0) -> Da
     )
 
 
-def weekly_inventory(events: DataFrame, first_week: str, last_week: str, step_days: int = 7) -> DataFrame:
+def weekly_inventory(
+    events: DataFrame,
+    first_week: str,
+    last_week: str,
+    step_days: int = 7,
+    hot_rows: int = HOT_ROWS,
+    range_rows: int = RANGE_ROWS,
+) -> DataFrame:
     """Active listings per city key at every instant ``first_week + k * step`` up to ``last_week``.
 
     Each upsert is in force from its time until the listing's next event; it adds one listing to its
@@ -149,7 +155,9 @@ def weekly_inventory(events: DataFrame, first_week: str, last_week: str, step_da
     start = F.unix_micros(F.lit(first_week).cast("timestamp"))
     last_k = F.floor((F.unix_micros(F.lit(last_week).cast("timestamp")) - start) / F.lit(step))
     ev = events.select("listing_id", "seq", "event_time", "op", "city")
-    ev = ev.withColumn("_next", F.lead("event_time").over(_by_time())).where(F.col("op") == UPSERT)
+    ev = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ev = next_row(ev, _KEY, _TIME_ORDER, ["event_time"], "_after").withColumn("_next", F.col("_after.event_time"))
+    ev = ev.where(F.col("op") == UPSERT)
     ev = ev.withColumn("city", city_key(F.col("city"))).where(F.col("city").isNotNull())
     k_first = F.greatest(F.floor((F.unix_micros("event_time") - start) / F.lit(step)) + 1, F.lit(0))
     k_next = F.floor((F.unix_micros("_next") - start) / F.lit(step))

@@ -56,14 +56,14 @@ def monitor_changes(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int
     ranges (see ``rentflow.operators.sequences``).
     """
     ev = events.select("listing_id", "seq", "event_time", "op", "price")
-    ev = split_hot_keys(ev, _KEY, F.col("seq"), hot_rows, range_rows)
+    ev, split = split_hot_keys(ev, _KEY, F.col("seq"), hot_rows, range_rows)
     stamp = F.struct("event_time", "seq")
-    ev = scan_before(ev, _KEY, ["seq"], stamp, "max", "_newest")
+    ev = scan_before(ev, _KEY, ["seq"], stamp, "max", "_newest", split=split)
     applied = ev.where(F.col("_newest").isNull() | (stamp > F.col("_newest")))
     presence = F.when(F.col("op") == UPSERT, True).when(F.col("op") == DELETE, False)
-    applied = scan_before(applied, _KEY, ["seq"], presence, "last", "_present")
+    applied = scan_before(applied, _KEY, ["seq"], presence, "last", "_present", split=split)
     upsert_price = F.when(F.col("op") == UPSERT, F.struct(F.col("price").alias("p")))
-    applied = scan_before(applied, _KEY, ["seq"], upsert_price, "last", "_prior")
+    applied = scan_before(applied, _KEY, ["seq"], upsert_price, "last", "_prior", split=split)
     is_upsert, is_delete = F.col("op") == UPSERT, F.col("op") == DELETE
     was = F.coalesce(F.col("_present"), F.lit(False))
     change = (
@@ -81,8 +81,8 @@ def price_history(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int =
     Replays need no removal: a copy directly follows its original and has the same price.
     """
     ups = events.where(F.col("op") == UPSERT).select("listing_id", "seq", "event_time", "price")
-    ups = split_hot_keys(ups, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
-    ups = previous_row(ups, _KEY, _TIME_ORDER, ["price"], "_prev")
+    ups, split = split_hot_keys(ups, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ups = previous_row(ups, _KEY, _TIME_ORDER, ["price"], "_prev", split)
     changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(F.col("_prev.price"))
     return ups.where(changed).select(
         "listing_id", "seq", "event_time", F.col("_prev.price").alias("old_price"), F.col("price").alias("new_price")
@@ -96,10 +96,10 @@ def relists(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE
     so neither changes presence.
     """
     ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op")
-    ev = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
-    ev = previous_row(ev, _KEY, _TIME_ORDER, ["op"], "_prev")
+    ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ev = previous_row(ev, _KEY, _TIME_ORDER, ["op"], "_prev", split)
     removal = F.when((F.col("op") == DELETE) & (F.col("_prev.op") == UPSERT), F.col("event_time"))
-    ev = scan_before(ev, _KEY, _TIME_ORDER, removal, "last", "_removed_at")
+    ev = scan_before(ev, _KEY, _TIME_ORDER, removal, "last", "_removed_at", split=split)
     is_relist = (F.col("op") == UPSERT) & (F.col("_prev.op") == DELETE) & F.col("_removed_at").isNotNull()
     return ev.where(is_relist).select(
         "listing_id",
@@ -155,8 +155,8 @@ def weekly_inventory(
     start = F.unix_micros(F.lit(first_week).cast("timestamp"))
     last_k = F.floor((F.unix_micros(F.lit(last_week).cast("timestamp")) - start) / F.lit(step))
     ev = events.select("listing_id", "seq", "event_time", "op", "city")
-    ev = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
-    ev = next_row(ev, _KEY, _TIME_ORDER, ["event_time"], "_after").withColumn("_next", F.col("_after.event_time"))
+    ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ev = next_row(ev, _KEY, _TIME_ORDER, ["event_time"], "_after", split).withColumn("_next", F.col("_after.event_time"))
     ev = ev.where(F.col("op") == UPSERT)
     ev = ev.withColumn("city", city_key(F.col("city"))).where(F.col("city").isNotNull())
     k_first = F.greatest(F.floor((F.unix_micros("event_time") - start) / F.lit(step)) + 1, F.lit(0))

@@ -23,26 +23,31 @@ HOT_ROWS = 1_000_000
 RANGE_ROWS = 250_000
 
 RANGE = "_range"
-_HOT = "_hot"
+# Range number of every row of an ordinary (not split) key.
+WHOLE_KEY = -1
 
 
 def split_hot_keys(
     df: DataFrame, keys: Sequence[str], order_num: Column, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS
-) -> DataFrame:
-    """Adds ``_range``: 0 for ordinary keys, and for hot keys the index of the row's range.
-
-    ``order_num`` must never decrease along the scan order.  Ranges have equal width in ``order_num``
-    between the key's smallest and largest value, so they hold about ``range_rows`` rows each.  Key
-    counts are a partial aggregation, and the table of hot keys is tiny (at most rows / ``hot_rows``),
-    so joining it back is a broadcast chosen by adaptive execution from its measured size.
+) -> tuple[DataFrame, bool]:
+    """Adds ``_range``: -1 for ordinary keys, and for hot keys the index (from 0) of the row's range.
+
+    Returns the frame and whether any key is hot.  Finding out runs one job: a partial aggregation of
+    row counts per key, stopped at the first hot key found.  Without hot keys every row gets range -1
+    and no hot-key table is joined at all.  ``order_num`` must never decrease along the scan order;
+    ranges have equal width in ``order_num`` between the key's smallest and largest value, so they hold
+    about ``range_rows`` rows each.  The hot-key table has at most rows / ``hot_rows`` rows, so joining
+    it back is a broadcast chosen by adaptive execution from its measured size.
     """
     o = order_num.cast("long")
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+    hot = stats.where(F.col("_n") > hot_rows)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(RANGE, F.lit(WHOLE_KEY).cast("long")), False
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(range_rows) / F.col("_n")))
-    hot = stats.where(F.col("_n") > hot_rows).select(*keys, F.col("_lo"), width.alias("_w"), F.lit(True).alias(_HOT))
-    marked = df.join(hot, list(keys), "left")
-    rng = F.when(F.col(_HOT), F.floor((o - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0)).cast("long")
-    return marked.withColumn(RANGE, rng).withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False))).drop("_lo", "_w")
+    marked = df.join(hot.select(*keys, F.col("_lo"), width.alias("_w")), list(keys), "left")
+    rng = F.when(F.col("_w").isNotNull(), F.floor((o - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(WHOLE_KEY))
+    return marked.withColumn(RANGE, rng.cast("long")).drop("_lo", "_w"), True
 
 
 def _combine(op: str, inner: Column, carry: Column) -> Column:
@@ -61,12 +66,14 @@ def scan_before(
     op: str,
     out: str,
     reverse: bool = False,
+    split: bool = True,
 ) -> DataFrame:
     """Adds ``out``: ``op`` over ``value`` of the key's rows strictly before each row in ``order``.
 
     With ``reverse`` the scan runs backwards, over the rows strictly after each row.  ``df`` must carry
-    the ``_range`` and ``_hot`` columns of ``split_hot_keys``.  ``sum`` of no rows is 0; ``max`` and
-    ``last`` of no rows are null.
+    the ``_range`` column of ``split_hot_keys``; pass its flag as ``split`` (no hot keys: a plain window).  ``sum`` of no rows is 0; ``max`` and ``last`` of no
+    rows are null.  Each range is one window partition; the rows of all earlier ranges of a split key
+    arrive as one carried value per range, joined from a table with a row per range of the hot keys only.
     """
     if op not in ("max", "sum", "last"):
         raise ValueError("op must be max, sum or last")
@@ -74,28 +81,33 @@ def scan_before(
     earlier = Window.partitionBy(*keys, RANGE).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     inner = {"max": F.max("_v"), "sum": F.sum("_v"), "last": F.last("_v", ignorenulls=True)}[op].over(earlier)
     rows = df.withColumn("_v", value).withColumn("_in", inner)
+    if not split:
+        return rows.withColumn(out, _combine(op, F.col("_in"), F.lit(None))).drop("_v", "_in")
 
-    hot = rows.where(F.col(_HOT))
     if op == "last":
         stamped = F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order], F.col("_v").alias("_x")))
         total = (F.min(stamped) if reverse else F.max(stamped)).getField("_x")
     else:
         total = {"max": F.max("_v"), "sum": F.sum("_v")}[op]
-    summary = hot.groupBy(*keys, RANGE).agg(total.alias("_t"))
+    ranges = df.where(F.col(RANGE) > WHOLE_KEY).withColumn("_v", value)
+    summary = ranges.groupBy(*keys, RANGE).agg(total.alias("_t"))
     range_order = F.col(RANGE).desc() if reverse else F.col(RANGE)
     prior = Window.partitionBy(*keys).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
     carry_op = {"max": F.max("_t"), "sum": F.sum("_t"), "last": F.last("_t", ignorenulls=True)}[op]
     carry = summary.select(*keys, RANGE, carry_op.over(prior).alias("_carry"))
-    hot = hot.join(carry, [*keys, RANGE], "left").withColumn(out, _combine(op, F.col("_in"), F.col("_carry")))
-    cold = rows.where(~F.col(_HOT)).withColumn(out, _combine(op, F.col("_in"), F.lit(None)) if op == "sum" else F.col("_in"))
-    return cold.unionByName(hot.drop("_carry")).drop("_v", "_in")
+    joined = rows.join(carry, [*keys, RANGE], "left")
+    return joined.withColumn(out, _combine(op, F.col("_in"), F.col("_carry"))).drop("_v", "_in", "_carry")
 
 
-def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str) -> DataFrame:
+def previous_row(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str, split: bool = True
+) -> DataFrame:
     """Adds struct ``out`` holding ``cols`` of the previous row in ``order`` (null for the first)."""
-    return scan_before(df, keys, order, F.struct(*[F.col(c) for c in cols]), "last", out)
+    return scan_before(df, keys, order, F.struct(*[F.col(c) for c in cols]), "last", out, split=split)
 
 
-def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str) -> DataFrame:
+def next_row(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str, split: bool = True
+) -> DataFrame:
     """Adds struct ``out`` holding ``cols`` of the next row in ``order`` (null for the last)."""
-    return scan_before(df, keys, order, F.struct(*[F.col(c) for c in cols]), "last", out, reverse=True)
+    return scan_before(df, keys, order, F.struct(*[F.col(c) for c in cols]), "last", out, reverse=True, split=split)

@@ -48,9 +48,15 @@ def rows():
 @pytest.mark.parametrize("reverse", [False, True])
 def test_split_scan_matches_brute_force(spark, rows, op, reverse):
     df = spark.createDataFrame(rows, "k string, t long, seq long, v long")
-    split = split_hot_keys(df, ["k"], F.col("t"), hot_rows=20, range_rows=7)
+    split, hot = split_hot_keys(df, ["k"], F.col("t"), hot_rows=20, range_rows=7)
+    assert hot
     assert split.where("k = 'hot'").select("_range").distinct().count() > 5
+    assert split.where("k = 'b'").first()["_range"] == -1
     got = scan_before(split, ["k"], ["t", "seq"], F.col("v"), op, "out", reverse=reverse)
+    plain, hot = split_hot_keys(df, ["k"], F.col("t"), hot_rows=10_000, range_rows=7)
+    assert not hot
+    unsplit = scan_before(plain, ["k"], ["t", "seq"], F.col("v"), op, "out", reverse=reverse, split=False)
+    assert {r["seq"]: r["out"] for r in unsplit.collect()} == brute(rows, op, reverse)
     result = {r["seq"]: r["out"] for r in got.collect()}
     assert len(result) == len(rows)
     assert result == brute(rows, op, reverse)
@@ -58,7 +64,7 @@ def test_split_scan_matches_brute_force(spark, rows, op, reverse):
 
 def test_previous_and_next_rows(spark, rows):
     df = spark.createDataFrame(rows, "k string, t long, seq long, v long")
-    split = split_hot_keys(df, ["k"], F.col("t"), hot_rows=20, range_rows=7)
+    split, _ = split_hot_keys(df, ["k"], F.col("t"), hot_rows=20, range_rows=7)
     got = next_row(previous_row(split, ["k"], ["t", "seq"], ["seq"], "prev"), ["k"], ["t", "seq"], ["seq"], "next")
     order = {}
     for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import first_field
 from rentflow.operators.joins import broadcast_if_small
+from rentflow.operators.sequences import RANGE, scan_before, split_hot_keys
 
 # Offsets per range bucket when looking for gaps; bounds the rows any one task orders.
 GAP_BUCKET = 1 << 20
@@ -23,7 +24,7 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     ``(file_name, line_no)`` must be unique.  Lines are counted per file (a small table, one row per
     file) and each file's lines start after all lines of earlier files.  Inside a file whose line
     numbers are consecutive the position follows from ``line_no`` directly; only files with holes in
-    their numbering are ranked with a window.
+    their numbering are counted in order (in line ranges when such a file is very large).
     """
     stats = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"), F.max("line_no").alias("_last")
@@ -33,8 +34,9 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     stats = stats.withColumn("_dense", F.col("_last") - F.col("_first") + 1 == F.col("_n"))
     joined = lines.join(broadcast_if_small(stats.select("file_name", "_base", "_first", "_dense")), "file_name")
     dense = joined.where(F.col("_dense")).withColumn("offset", F.col("_base") + F.col("line_no") - F.col("_first"))
-    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")) - 1
-    sparse = joined.where(~F.col("_dense")).withColumn("offset", F.col("_base") + rank)
+    sparse, split = split_hot_keys(joined.where(~F.col("_dense")), ["file_name"], F.col("line_no"))
+    sparse = scan_before(sparse, ["file_name"], ["line_no"], F.lit(1), "sum", "_before", split=split)
+    sparse = sparse.withColumn("offset", F.col("_base") + F.col("_before")).drop(RANGE, "_before")
     return dense.unionByName(sparse).drop("_base", "_first", "_dense")
 
 

@@ -1,7 +1,8 @@
 """Exact ranks and quantiles per group without sorting whole groups in one task.
 
 Rows are first counted per group and distinct value (a partial aggregation, so a hot group shrinks
-map-side), and only the distinct values are ordered within their group.  Each value then knows how many
+map-side), and only the distinct values are scanned in order within their group, in value ranges
+when a group has very many of them.  Each value then knows how many
 rows of its group lie strictly below it, which gives percentile ranks and exact interpolated quantiles.
 """
 
@@ -9,21 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentflow.operators.sequences import HOT_ROWS, RANGE, RANGE_ROWS, scan_before, split_hot_keys
 
-def value_ranks(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null ``value``: ``n_v`` rows with it, ``n_below`` rows below, group size ``n``."""
+
+def value_ranks(
+    df: DataFrame, group_cols: Sequence[str], value: str, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS
+) -> DataFrame:
+    """Per group and distinct non-null ``value``: ``n_v`` rows with it, ``n_below`` rows below, group size ``n``.
+
+    The running count runs over distinct values only; a group with very many distinct values is split
+    into value ranges (``rentflow.operators.sequences``), and group sizes come from an aggregation.
+    """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("n_v"))
-    upto = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    return (
-        counts.withColumn("n_upto", F.sum("n_v").over(upto))
-        .withColumn("n", F.sum("n_v").over(whole))
-        .withColumn("n_below", F.col("n_upto") - F.col("n_v"))
-        .drop("n_upto")
-    )
+    sizes = counts.groupBy(*group_cols).agg(F.sum("n_v").alias("n"))
+    ranged, split = split_hot_keys(counts, group_cols, F.floor(F.col(value)), hot_rows, range_rows)
+    below = scan_before(ranged, group_cols, [value], F.col("n_v"), "sum", "n_below", split=split)
+    return below.drop(RANGE).join(sizes, list(group_cols))
 
 
 def exact_quantiles(

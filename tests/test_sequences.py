@@ -75,3 +75,20 @@ def test_previous_and_next_rows(spark, rows):
             expect[s] = (seqs[i - 1] if i else None, seqs[i + 1] if i + 1 < len(seqs) else None)
     result = {r["seq"]: (r["prev"] and r["prev"]["seq"], r["next"] and r["next"]["seq"]) for r in got.collect()}
     assert result == expect
+
+
+def test_value_ranks_split_into_value_ranges_match_window_ranks(spark):
+    from pyspark.sql import Window
+
+    from rentflow.operators.ranking import value_ranks
+
+    rng = random.Random(3)
+    rows = [("big" if i % 5 else "small", float(rng.randint(0, 300)) + rng.choice([0.0, 0.25])) for i in range(2000)]
+    rows += [("big", None), ("none", None)]
+    df = spark.createDataFrame(rows, "city string, price double")
+    got = value_ranks(df, ["city"], "price", hot_rows=50, range_rows=20)
+    plain = df.where("price IS NOT NULL").withColumn("r", F.rank().over(Window.partitionBy("city").orderBy("price")) - 1)
+    plain = plain.groupBy("city", "price").agg(F.count(F.lit(1)).alias("n_v"), F.min("r").alias("n_below"))
+    plain = plain.join(plain.groupBy("city").agg(F.sum("n_v").alias("n")), "city")
+    cols = ["city", "price", "n_v", "n_below", "n"]
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in plain.select(cols).collect())

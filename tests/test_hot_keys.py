@@ -26,7 +26,7 @@ TINY = {"hot_rows": 2, "range_rows": 1}
         ("weekly_listing_inventory", lambda ev: cf.weekly_inventory(ev, "2024-01-08 00:00:00", "2025-06-30 00:00:00", **TINY)),
     ],
 )
-def test_split_listings_match_reference(spark, name, build, scale):
+def test_split_listings_match_sql(spark, name, build, scale):
     tables = data_dir(scale)
     events = spark.read.parquet(os.path.join(tables, "listing_events.parquet"))
     assert_same_rows(spark_rows(build(events)), duckdb_rows(tables, SQL[name]))

@@ -78,7 +78,10 @@ def test_monitor_archive_survives_a_restart_without_loss_or_copies(spark, tmp_pa
     staged = str(tmp_path / "in")
     archive, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
     stage(src, "feed_messages", staged, CHUNKS, 0, 1)
-    msgs = lambda: stream_table(spark, staged, "feed_messages", max_files_per_trigger=1)
+
+    def msgs():
+        return stream_table(spark, staged, "feed_messages", max_files_per_trigger=1)
+
     drain(monitor.monitor(msgs(), ["housing"], archive, ckpt, trigger=DRAIN_TRIGGER))
     stage(src, "feed_messages", staged, CHUNKS, 1, CHUNKS)
     drain(monitor.monitor(msgs(), ["housing"], archive, ckpt, trigger=DRAIN_TRIGGER))

@@ -49,7 +49,7 @@ def national_index(events: DataFrame) -> DataFrame:
         F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n_prices")
     )
     prev = F.lag("avg_price").over(Window.orderBy("month"))
-    return means.withColumn("pct_change", F.lit(100.0) * (F.col("avg_price") / prev - 1))
+    return means.withColumn("pct_change", F.lit(100.0) * (F.try_divide(F.col("avg_price"), prev) - 1))
 
 
 def monthly_feature_means(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -116,11 +116,11 @@ def size_price_correlation(rows: DataFrame, min_listings: int = 30) -> DataFrame
     x, y = F.col("sqfeet").cast("double"), F.col("price")
     stats = usable.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_listings"),
-        F.corr(x, y).alias("r"),
+        F.covar_pop(x, y).alias("cxy"),
         F.var_pop(x).alias("vx"),
         F.var_pop(y).alias("vy"),
     )
-    r = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("r"))
+    r = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
     return stats.where(F.col("n_listings") >= min_listings).select("city", "n_listings", r.alias("r"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,9 @@ _CHANGE_SCHEMA = "listing_id BIGINT, seq BIGINT, t_us BIGINT, change STRING"
 _STATE_SCHEMA = "present BOOLEAN, price DOUBLE, price_null BOOLEAN, t_us BIGINT, seq BIGINT"
 
 
-def _same_price(a: float | None, a_null: bool, b) -> bool:
-    b_null = b is None or (isinstance(b, float) and pd.isna(b))
-    if a_null or b_null:
-        return a_null and b_null
+def _same_price(a: float | None, b: float | None) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
     return a == b
 
 
@@ -33,29 +33,45 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     arrival -- changes nothing.
     """
     (listing_id,) = key
-    events = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.argsort(events["seq"].to_numpy(), kind="stable")
+    seqs = events["seq"].to_numpy()[order]
+    times = events["t_us"].to_numpy()[order]
+    ops = events["op"].to_numpy()[order]
+    prices = events["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    nulls = events["price"].isna().to_numpy()[order]
     if state.exists:
         present, price, price_null, t_us, seq = state.get
+        price = None if price_null else price
     else:
-        present, price, price_null, t_us, seq = False, None, True, None, None
-    out = []
-    for ev in events.itertuples(index=False):
-        if t_us is not None and (ev.t_us, ev.seq) <= (t_us, seq):
+        present, price, t_us, seq = False, None, None, None
+    out_seq, out_t, out_change = [], [], []
+    for i in range(len(seqs)):
+        stamp = (int(times[i]), int(seqs[i]))
+        if t_us is not None and stamp <= (t_us, seq):
             continue
-        t_us, seq = int(ev.t_us), int(ev.seq)
-        new_price = None if pd.isna(ev.price) else float(ev.price)
-        if ev.op == UPSERT:
+        t_us, seq = stamp
+        if ops[i] == UPSERT:
+            new_price = None if nulls[i] else float(prices[i])
             if not present:
-                out.append((listing_id, seq, t_us, "new"))
-            elif not _same_price(price, price_null, new_price):
-                out.append((listing_id, seq, t_us, "modified"))
-            present, price, price_null = True, new_price, new_price is None
-        elif ev.op == DELETE:
-            if present:
-                out.append((listing_id, seq, t_us, "deleted"))
+                change = "new"
+            elif not _same_price(price, new_price):
+                change = "modified"
+            else:
+                change = None
+            present, price = True, new_price
+        elif ops[i] == DELETE:
+            change = "deleted" if present else None
             present = False
-    state.update((present, price, price_null, t_us, seq))
-    yield pd.DataFrame(out, columns=["listing_id", "seq", "t_us", "change"])
+        else:
+            change = None
+        if change:
+            out_seq.append(seq)
+            out_t.append(t_us)
+            out_change.append(change)
+    state.update((present, price, price is None, t_us, seq))
+    yield pd.DataFrame({"listing_id": [listing_id] * len(out_seq), "seq": out_seq, "t_us": out_t, "change": out_change})
 
 
 def change_stream(events: DataFrame) -> DataFrame:

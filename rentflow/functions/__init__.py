@@ -3,11 +3,15 @@
 from rentflow.functions.lines import (
     HEADER_MARKER,
     NUMBER_PATTERN,
+    field_at,
+    field_count,
     first_field,
     is_header,
+    is_header_line,
     is_number,
     quote_record,
     split_fields,
+    strip_trailing_commas,
     to_number,
 )
 from rentflow.functions.text import city_key, jvm_double_text, strip_ws
@@ -18,13 +22,17 @@ __all__ = [
     "NUMBER_PATTERN",
     "city_key",
     "days_between",
+    "field_at",
+    "field_count",
     "first_field",
     "floor_micros",
     "is_header",
+    "is_header_line",
     "is_number",
     "jvm_double_text",
     "quote_record",
     "split_fields",
+    "strip_trailing_commas",
     "strip_ws",
     "to_number",
     "utc_date",

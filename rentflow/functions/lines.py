@@ -19,21 +19,48 @@ HEADER_MARKER = "id"
 NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def strip_trailing_commas(line: Column) -> Column:
+    """``line`` without its trailing commas (the text the fields are cut from)."""
+    return F.rtrim(line, F.lit(","))
+
+
+def _no_fields(line: Column) -> Column:
+    # a non-empty line made only of commas has no fields at all
+    return (strip_trailing_commas(line) == "") & (line != "")
+
+
 def split_fields(line: Column) -> Column:
     """``ARRAY<STRING>`` of the comma-separated fields of ``line``, trailing empty fields dropped."""
-    only_commas = line.rlike("^,+$")
-    return F.when(only_commas, F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.when(_no_fields(line), F.array().cast("array<string>")).otherwise(
+        F.split(strip_trailing_commas(line), ",", -1)
     )
 
 
+def field_count(line: Column) -> Column:
+    """Number of fields of ``line``, counted without building the field list."""
+    body = strip_trailing_commas(line)
+    commas = F.length(body) - F.length(F.replace(body, F.lit(","), F.lit("")))
+    return F.when(_no_fields(line), F.lit(0)).otherwise(commas + 1)
+
+
+def field_at(line: Column, pos: int) -> Column:
+    """Field ``pos`` (zero-based) of ``line``, or null when the line has no such field."""
+    prefix = F.substring_index(strip_trailing_commas(line), ",", pos + 1)
+    return F.when(field_count(line) > pos, F.substring_index(prefix, ",", -1))
+
+
 def first_field(line: Column) -> Column:
     """Text before the first comma, or the whole line when it has none."""
     return F.substring_index(line, ",", 1)
 
 
+def is_header_line(line: Column, marker: str = HEADER_MARKER) -> Column:
+    """True when the line's first field equals ``marker`` exactly."""
+    return F.coalesce(first_field(line) == F.lit(marker), F.lit(False))
+
+
 def is_header(fields: Column, marker: str = HEADER_MARKER) -> Column:
-    """True when the first field equals ``marker`` exactly; false for lines without fields."""
+    """True when the first of ``fields`` equals ``marker`` exactly; false for lines without fields."""
     return F.coalesce(F.get(fields, 0) == F.lit(marker), F.lit(False))
 
 

@@ -8,12 +8,13 @@ so a single scan feeds each of them and all work stays in JVM expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import city_key, is_header, is_number, split_fields, to_number
+from rentflow.functions import city_key, is_header, is_header_line, is_number, split_fields
 
 HEADER = "header"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -44,7 +45,7 @@ def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def line_kind(fields: Column, layout: LineLayout) -> Column:
-    """``header``, ``too_few_fields``, ``bad_price`` or ``good``, the first that applies."""
+    """``header``, ``too_few_fields``, ``bad_price`` or ``good`` for a line's field list, the first that applies."""
     return (
         F.when(is_header(fields), F.lit(HEADER))
         .when(F.size(fields) < layout.min_fields, F.lit(TOO_FEW_FIELDS))
@@ -53,6 +54,34 @@ def line_kind(fields: Column, layout: LineLayout) -> Column:
     )
 
 
+def _parsed_rows(lines: DataFrame, layout: LineLayout, kinds: Sequence[str], value: str, on_bad: str = "drop") -> DataFrame:
+    """Lines of the given kinds with ``kind``, ``id``, ``price`` (parsed), ``price_text``, ``city``.
+
+    Each line is split once into a struct, and rows are kept by exploding a one-element array filtered
+    on the struct, so the optimizer cannot copy the split into a pushed-down filter and run it again.
+    """
+    keep = [c for c in lines.columns if c != value]
+    staged = lines.select(*keep, F.col(value), split_fields(F.col(value)).alias("_fields"))
+    fields = F.col("_fields")
+    kind = line_kind(fields, layout)
+    price_text = F.get(fields, layout.price_pos)
+    # ``kind`` already checked the literal; only good rows keep this value
+    price = F.trim(price_text, F.lit(" \t\n\r\f\u000b")).try_cast("double")
+    if on_bad == "fail":
+        failure = F.raise_error(F.concat(F.lit("bad line ("), kind, F.lit("): "), F.col(value)))
+        price = F.when(kind.isin(GOOD, HEADER), price).otherwise(failure)
+    parsed = F.struct(
+        kind.alias("kind"),
+        F.get(fields, layout.id_pos).alias("id"),
+        price.cast("double").alias("price"),
+        price_text.alias("price_text"),
+        F.get(fields, layout.city_pos).alias("city"),
+        F.col(value).alias(value),
+    )
+    wanted = F.filter(F.array(parsed), lambda r: r["kind"].isin(*kinds))
+    return staged.select(*keep, F.inline(wanted))
+
+
 def classify(lines: DataFrame, layout: LineLayout, value: str = "value") -> DataFrame:
     """Adds ``fields`` and ``kind`` to every line."""
     fields = split_fields(F.col(value))
@@ -61,7 +90,7 @@ def classify(lines: DataFrame, layout: LineLayout, value: str = "value") -> Data
 
 def drop_headers(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every line whose first field is not exactly the header marker, unchanged."""
-    return lines.where(~is_header(split_fields(F.col(value))))
+    return lines.where(~is_header_line(F.col(value)))
 
 
 def parse_listings(lines: DataFrame, layout: LineLayout, on_bad: str = "drop", value: str = "value") -> DataFrame:
@@ -72,26 +101,15 @@ def parse_listings(lines: DataFrame, layout: LineLayout, on_bad: str = "drop", v
     """
     if on_bad not in ("drop", "fail"):
         raise ValueError("on_bad must be 'drop' or 'fail'")
+    kinds = (GOOD,) if on_bad == "drop" else (GOOD, TOO_FEW_FIELDS, BAD_PRICE)
     keep = [c for c in lines.columns if c != value]
-    rows = classify(lines, layout, value).where(F.col("kind") != HEADER)
-    if on_bad == "drop":
-        rows = rows.where(F.col("kind") == GOOD)
-        price = to_number(F.get("fields", layout.price_pos))
-    else:
-        failure = F.raise_error(F.concat(F.lit("bad line ("), F.col("kind"), F.lit("): "), F.col(value)))
-        price = F.when(F.col("kind") == GOOD, to_number(F.get("fields", layout.price_pos))).otherwise(failure)
-    return rows.select(
-        *keep,
-        F.get("fields", layout.id_pos).alias("id"),
-        price.cast("double").alias("price"),
-        F.get("fields", layout.city_pos).alias("city"),
-    )
+    return _parsed_rows(lines, layout, kinds, value, on_bad).select(*keep, "id", "price", "city")
 
 
 def bad_lines(lines: DataFrame, layout: LineLayout, value: str = "value") -> DataFrame:
     """Non-header lines that cannot be parsed, with ``reason`` and the line unchanged."""
     keep = [c for c in lines.columns if c != value]
-    rows = classify(lines, layout, value).where(F.col("kind").isin(TOO_FEW_FIELDS, BAD_PRICE))
+    rows = _parsed_rows(lines, layout, (TOO_FEW_FIELDS, BAD_PRICE), value)
     return rows.select(*keep, F.col("kind").alias("reason"), F.col(value))
 
 
@@ -102,8 +120,7 @@ def line_quality(lines: DataFrame, layout: LineLayout, value: str = "value") ->
     before the shuffle; the second aggregation then works on distinct texts only.
     """
     per_text = lines.groupBy("file_name", value).agg(F.count(F.lit(1)).alias("n"))
-    kind = line_kind(split_fields(F.col(value)), layout)
-    per_text = per_text.withColumn("kind", kind)
+    per_text = per_text.withColumn("kind", line_kind(split_fields(F.col(value)), layout))
 
     def count_of(k: str) -> Column:
         return F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).cast("long")
@@ -124,17 +141,11 @@ def preview_rows(lines: DataFrame, layout: LineLayout = WIDE, n: int = 4, value:
     Candidates are non-header lines with enough fields; prices are not parsed.  The top ``n`` is taken
     per partition and merged, so only ``n`` rows ever meet in one place.
     """
-    rows = classify(lines, layout, value).where(
-        (F.col("kind") != HEADER) & (F.size("fields") >= layout.min_fields)
-    )
+    rows = _parsed_rows(lines, layout, (GOOD, BAD_PRICE), value)
     first = rows.orderBy("file_name", "line_no").limit(n)
     position = F.row_number().over(Window.orderBy("file_name", "line_no")).cast("int")
     return first.select(
-        position.alias("position"),
-        "file_name",
-        "line_no",
-        F.get("fields", layout.price_pos).alias("price"),
-        F.get("fields", layout.city_pos).alias("city"),
+        position.alias("position"), "file_name", "line_no", F.col("price_text").alias("price"), "city"
     )
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, in code point order.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680\u2000\u2001\u2002\u2003"
+    "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(text: Column) -> Column:
-    """``text`` without leading and trailing white space."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """``text`` without leading and trailing white space (a plain trim, no regular expression)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def city_key(text: Column) -> Column:

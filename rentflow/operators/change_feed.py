@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import city_key, days_between
+from rentflow.functions import city_key, days_between, strip_ws
 from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS, next_row, previous_row, scan_before, split_hot_keys
 
 UPSERT = "upsert"
@@ -200,7 +200,7 @@ def validate_events(events: DataFrame) -> DataFrame:
     """Every event with ``valid`` and the first failing rule as ``reason`` (null when valid)."""
     op, price = F.col("op"), F.col("price")
     upsert = op == UPSERT
-    blank_city = F.col("city").isNull() | (F.regexp_replace(F.col("city"), r"(?U)^\s+|\s+$", "") == "")
+    blank_city = F.col("city").isNull() | (strip_ws(F.col("city")) == "")
     reason = (
         F.when(~op.isin(UPSERT, DELETE) | op.isNull(), "bad_op")
         .when(upsert & blank_city, "missing_city")

@@ -15,7 +15,7 @@ from rentflow.functions.lines import (
     to_number,
 )
 from rentflow.functions.text import city_key, jvm_double_text, strip_ws
-from rentflow.functions.time import days_between, floor_micros, utc_date, utc_month
+from rentflow.functions.time import days_between, floor_micros, utc_date, utc_instant, utc_month
 
 __all__ = [
     "HEADER_MARKER",
@@ -36,5 +36,6 @@ __all__ = [
     "strip_ws",
     "to_number",
     "utc_date",
+    "utc_instant",
     "utc_month",
 ]

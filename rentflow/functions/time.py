@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,15 @@ def floor_micros(ts: Column, width_micros: int) -> Column:
 def days_between(start: Column, end: Column) -> Column:
     """``end - start`` in fractional days of 86,400 seconds."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_DAY))
+
+
+def utc_instant(text: str) -> Column:
+    """The instant ``text`` (ISO date or date-time, read as UTC unless it names an offset) as a timestamp.
+
+    Built from epoch microseconds, so it does not depend on the session time zone.
+    """
+    moment = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros).cast("long"))

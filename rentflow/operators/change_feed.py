@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import city_key, days_between, strip_ws
+from rentflow.functions import city_key, days_between, strip_ws, utc_instant
 from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS, next_row, previous_row, scan_before, split_hot_keys
 
 UPSERT = "upsert"
@@ -128,7 +128,7 @@ def time_on_market(events: DataFrame) -> DataFrame:
 
 def stale_listings(events: DataFrame, as_of: str, idle_days: float = 30.0) -> DataFrame:
     """Listings present as of ``as_of`` whose last change is more than ``idle_days`` old."""
-    cutoff = F.lit(as_of).cast("timestamp")
+    cutoff = utc_instant(as_of)
     last = last_events(events, [], before=F.col("event_time") < cutoff).where(F.col("op") == UPSERT)
     idle = days_between(F.col("event_time"), cutoff)
     return last.where(idle > idle_days).select(
@@ -152,8 +152,8 @@ def weekly_inventory(
     the instants it covers, so no listing is ever multiplied by the number of weeks.
     """
     step = step_days * 86_400_000_000
-    start = F.unix_micros(F.lit(first_week).cast("timestamp"))
-    last_k = F.floor((F.unix_micros(F.lit(last_week).cast("timestamp")) - start) / F.lit(step))
+    start = F.unix_micros(utc_instant(first_week))
+    last_k = F.floor((F.unix_micros(utc_instant(last_week)) - start) / F.lit(step))
     ev = events.select("listing_id", "seq", "event_time", "op", "city")
     ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
     ev = next_row(ev, _KEY, _TIME_ORDER, ["event_time"], "_after", split).withColumn("_next", F.col("_after.event_time"))
@@ -182,7 +182,7 @@ def reconcile_snapshot(snapshot: DataFrame, events: DataFrame, snapshot_date: st
 
     ``snapshot`` is one row per listing with ``price``.
     """
-    next_midnight = F.date_add(F.lit(snapshot_date).cast("date"), 1).cast("timestamp")
+    next_midnight = F.timestamp_micros(F.unix_micros(utc_instant(snapshot_date)) + F.lit(86_400_000_000))
     fed = last_events(events, ["price"], before=F.col("event_time") < next_midnight).where(F.col("op") == UPSERT)
     s = snapshot.select("listing_id", F.col("price").alias("snapshot_price"), F.lit(True).alias("_s"))
     e = fed.select("listing_id", F.col("price").alias("event_price"), F.lit(True).alias("_e"))

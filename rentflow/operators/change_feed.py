@@ -209,3 +209,10 @@ def validate_events(events: DataFrame) -> DataFrame:
         .when(upsert & F.col("sqfeet").isNotNull() & (F.col("sqfeet") <= 0), "bad_sqfeet")
     )
     return events.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def price_drops(history: DataFrame, min_drop: float = 0.10) -> DataFrame:
+    """Price changes that cut a positive asking price by more than ``min_drop`` (a share of the old price)."""
+    share = (F.col("old_price") - F.col("new_price")) / F.col("old_price")
+    drops = history.where((F.col("old_price") > 0) & F.col("new_price").isNotNull()).withColumn("drop_share", share)
+    return drops.where(F.col("drop_share") > min_drop)

@@ -210,3 +210,11 @@ def city_change_summary(compared: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change") == "modified", 1)).alias("n_modified"),
         F.avg(delta).alias("avg_change"),
     )
+
+
+def price_per_bed(rows: DataFrame) -> DataFrame:
+    """Mean of ``price / beds`` per city key and housing type, for priced listings with bedrooms."""
+    usable = with_city_key(rows).where(F.col("price").isNotNull() & (F.col("beds") > 0))
+    return usable.groupBy("city", "housing_type").agg(
+        F.avg(F.col("price") / F.col("beds")).alias("avg_price_per_bed"), F.count(F.lit(1)).alias("n_listings")
+    )

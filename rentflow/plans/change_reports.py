@@ -88,3 +88,8 @@ def validate_listing_events(
     valid = spark.read.parquet(clean).select("seq", "listing_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
     invalid = spark.read.parquet(quarantine).select("seq", "listing_id", F.lit(False).alias("valid"), "reason")
     return valid.unionByName(invalid)
+
+
+def price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: float = 0.10) -> DataFrame:
+    """Upserts that cut a listing's asking price by more than ``min_drop`` against its previous upsert."""
+    return cf.price_drops(cf.price_history(_events(spark, tables_dir)), min_drop)

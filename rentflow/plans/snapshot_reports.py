@@ -114,3 +114,8 @@ def city_price_change_between_snapshots(
 ) -> DataFrame:
     """Per city: new, deleted and modified listings and the mean price change of continuing ones."""
     return snap.city_change_summary(_compare(spark, tables_dir, old_date, new_date))
+
+
+def snapshot_price_per_bed(spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT) -> DataFrame:
+    """Mean rent per bedroom per city and housing type."""
+    return snap.price_per_bed(_rows(spark, tables_dir, snapshot_date, "city", "housing_type", "price", "beds"))

@@ -26,7 +26,7 @@ def training_data(spark: SparkSession, tables_dir: str, snapshot_date: str = TRA
 def train_model(spark: SparkSession, tables_dir: str, model_path: str, snapshot_date: str = TRAINING_SNAPSHOT) -> DataFrame:
     """Fits the model on the training split, saves it to ``model_path`` (never overwriting) and
     returns every row of the data with its prediction."""
-    data = training_data(spark, tables_dir, snapshot_date).persist()
+    data = training_data(spark, tables_dir, snapshot_date)
     model = pm.fit_price_model(data.where(F.col("split") == "train"))
     pm.save_model(model, model_path)
     return pm.predict(model, data)

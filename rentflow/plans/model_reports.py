@@ -61,3 +61,23 @@ def score_current_listings(spark: SparkSession, tables_dir: str, model_path: str
     current = pm.model_rows(cf.current_listings(read_table(spark, tables_dir, "listing_events")), label=None)
     scored = pm.predict(model, current)
     return scored.select("listing_id", "prediction", (F.col("price") - F.col("prediction")).alias("gap"))
+
+
+def train_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    model_path: str,
+    features: tuple[str, ...] = pm.FEATURES,
+    label: str = pm.LABEL,
+    key: str = "listing_id",
+) -> DataFrame:
+    """Trains the model from a header CSV file with inferred types, saves it, and returns the evaluation.
+
+    Rows are split by the same hash of ``key`` as the snapshot training data.
+    """
+    from rentflow.sources import read_csv_inferred
+
+    data = pm.split_rows(pm.model_rows(read_csv_inferred(spark, csv_path), features, label), key)
+    model = pm.fit_price_model(data.where(F.col("split") == "train"), features=features, label=label)
+    pm.save_model(model, model_path)
+    return pm.evaluation(pm.predict(model, data), label)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,18 @@ def test_stream_scores_each_upsert_once_like_batch(spark, trained):
     assert streamed.count() == streamed.select("seq").distinct().count() == batch.count()
     diff = streamed.join(batch.withColumnRenamed("prediction", "p"), ["seq", "listing_id"]).where(F.abs(F.col("p") - F.col("prediction")) > 1e-6)
     assert diff.count() == 0
+
+
+def test_training_from_a_header_csv(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    n = 400
+    sq = rng.integers(300, 3000, n)
+    beds = rng.integers(0, 5, n)
+    baths = rng.integers(1, 4, n) / 1.0
+    price = 400 + 0.9 * sq + 120 * beds + 80 * baths + rng.normal(0, 50, n)
+    frame = pd.DataFrame({"listing_id": np.arange(7_000_000_000, 7_000_000_000 + n), "sqfeet": sq, "beds": beds, "baths": baths, "price": price})
+    path = tmp_path / "train.csv"
+    frame.to_csv(path, index=False)
+    result = model_reports.train_from_csv(spark, str(path), str(tmp_path / "m")).first()
+    assert result["n_train"] + result["n_test"] == n
+    assert result["rmse"] < 80

@@ -123,3 +123,49 @@ def test_stream_means_to_keyed_store_latest_seq_wins_across_batches(spark, tmp_p
     cells = newest_cells(base.unionByName(read_puts(spark, [store])).where("table_name = 'housing'"), ["avg_price"], keys=["row_key"])
     got = cells.select("row_key", F.col("avg_price").cast("double").alias("avg_price"), (F.col("avg_price_version") >= base_version).alias("from_stream"))
     assert_same_rows(spark_rows(got), duckdb_rows(src, SQL["stream_means_to_keyed_store"]))
+
+
+def test_serving_view_restarted_midway_counts_nothing_twice(spark, tmp_path):
+    from rentflow.operators import export_lines as ex
+
+    src = data_dir("sf0.01")
+    staged = str(tmp_path / "in")
+    view, ckpt = str(tmp_path / "view"), str(tmp_path / "ckpt")
+    history = ex.parse_listings(spark.read.parquet(os.path.join(src, "price_lines.parquet")).select("value"), ex.NARROW).select("city", "price")
+
+    def messages():
+        return stream_table(spark, staged, "feed_messages", max_files_per_trigger=1)
+
+    stage(src, "feed_messages", staged, CHUNKS, 0, 2)
+    drain(agg.start_serving_view(history, messages(), "housing", view, ckpt, DRAIN_TRIGGER))
+    stage(src, "feed_messages", staged, CHUNKS, 2, CHUNKS)
+    drain(agg.start_serving_view(history, messages(), "housing", view, ckpt, DRAIN_TRIGGER))
+    assert_same_rows(spark_rows(agg.read_serving_view(spark, view)), duckdb_rows(src, SQL["serving_city_average"]))
+
+
+def test_keyed_store_stream_restarted_and_replayed_batch_change_nothing(spark, tmp_path):
+    from rentflow.sources.keyed_store import newest_cells, read_puts
+
+    src = data_dir("sf0.01")
+    staged = str(tmp_path / "in")
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    base = spark.read.parquet(os.path.join(src, "store_puts.parquet"))
+    base_version = base.agg(F.max("version")).first()[0] + 1
+
+    def means():
+        return stream_table(spark, staged, "mean_feed", max_files_per_trigger=1)
+
+    stage(src, "mean_feed", staged, CHUNKS, 0, 2)
+    drain(agg.start_means_to_keyed_store(means(), store, "housing", base_version, ckpt, DRAIN_TRIGGER))
+    # forget the last committed batch so the restart replays it
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    stage(src, "mean_feed", staged, CHUNKS, 2, CHUNKS)
+    drain(agg.start_means_to_keyed_store(means(), store, "housing", base_version, ckpt, DRAIN_TRIGGER))
+    cells = newest_cells(base.unionByName(read_puts(spark, [store])).where("table_name = 'housing'"), ["avg_price"], keys=["row_key"])
+    got = cells.select("row_key", F.col("avg_price").cast("double").alias("avg_price"), (F.col("avg_price_version") >= base_version).alias("from_stream"))
+    assert_same_rows(spark_rows(got), duckdb_rows(src, SQL["stream_means_to_keyed_store"]))

@@ -22,13 +22,15 @@ def value_ranks(
     """Per group and distinct non-null ``value``: ``n_v`` rows with it, ``n_below`` rows below, group size ``n``.
 
     The running count runs over distinct values only; a group with very many distinct values is split
-    into value ranges (``rentflow.operators.sequences``), and group sizes come from an aggregation.
+    into value ranges (``rentflow.operators.sequences``).  The group size is the rows below plus the
+    rows at and above each value (a backward scan), so no group is ever gathered to join its total back.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("n_v"))
-    sizes = counts.groupBy(*group_cols).agg(F.sum("n_v").alias("n"))
     ranged, split = split_hot_keys(counts, group_cols, F.floor(F.col(value)), hot_rows, range_rows)
     below = scan_before(ranged, group_cols, [value], F.col("n_v"), "sum", "n_below", split=split)
-    return below.drop(RANGE).join(sizes, list(group_cols))
+    above = scan_before(below, group_cols, [value], F.col("n_v"), "sum", "_n_above", reverse=True, split=split)
+    sized = above.withColumn("n", F.col("n_below") + F.col("n_v") + F.col("_n_above"))
+    return sized.drop(RANGE, "_n_above")
 
 
 def exact_quantiles(

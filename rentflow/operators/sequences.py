@@ -22,6 +22,9 @@ HOT_ROWS = 1_000_000
 # Rows per range of a split key.
 RANGE_ROWS = 250_000
 
+# Largest number of hot keys whose range table is broadcast.
+MAX_BROADCAST_KEYS = 100_000
+
 RANGE = "_range"
 # Range number of every row of an ordinary (not split) key.
 WHOLE_KEY = -1
@@ -33,19 +36,23 @@ def split_hot_keys(
     """Adds ``_range``: -1 for ordinary keys, and for hot keys the index (from 0) of the row's range.
 
     Returns the frame and whether any key is hot.  Finding out runs one job: a partial aggregation of
-    row counts per key, stopped at the first hot key found.  Without hot keys every row gets range -1
-    and no hot-key table is joined at all.  ``order_num`` must never decrease along the scan order;
+    row counts per key, counting hot keys up to a bound.  Without hot keys every row gets range -1
+    and no hot-key table is joined at all; with at most ``MAX_BROADCAST_KEYS`` of them their table is
+    broadcast, else joined by a shuffle.  ``order_num`` must never decrease along the scan order;
     ranges have equal width in ``order_num`` between the key's smallest and largest value, so they hold
-    about ``range_rows`` rows each.  The hot-key table has at most rows / ``hot_rows`` rows, so joining
-    it back is a broadcast chosen by adaptive execution from its measured size.
+    about ``range_rows`` rows each.
     """
     o = order_num.cast("long")
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
     hot = stats.where(F.col("_n") > hot_rows)
-    if hot.limit(1).count() == 0:
+    n_hot = hot.limit(MAX_BROADCAST_KEYS + 1).count()
+    if n_hot == 0:
         return df.withColumn(RANGE, F.lit(WHOLE_KEY).cast("long")), False
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(range_rows) / F.col("_n")))
-    marked = df.join(hot.select(*keys, F.col("_lo"), width.alias("_w")), list(keys), "left")
+    ranges = hot.select(*keys, F.col("_lo"), width.alias("_w"))
+    if n_hot <= MAX_BROADCAST_KEYS:
+        ranges = F.broadcast(ranges)
+    marked = df.join(ranges, list(keys), "left")
     rng = F.when(F.col("_w").isNotNull(), F.floor((o - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(WHOLE_KEY))
     return marked.withColumn(RANGE, rng.cast("long")).drop("_lo", "_w"), True
 

@@ -9,20 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from rentflow.functions import utc_date
 from rentflow.streaming import with_trigger
 
-# How long after an event's arrival a replay of it may still arrive; older replays are dropped as late.
-REPLAY_HORIZON = "4 days"
-
-
-def dedupe_replays(events: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drops replayed events (same ``seq``) from a stream, keeping state only within ``horizon``.
-
-    Replays are identical rows, so they share ``ingest_time``; the watermark on it bounds the state,
-    and a replay older than the watermark is dropped as late, which is also right.
+def dedupe_replays(events: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drops replayed events (same ``seq``) from a stream.
+
+    By default every ``seq`` seen is remembered in the state store (one small key per event, spread
+    over the state partitions; use the RocksDB state store at scale), so replays are dropped however
+    late they come and in whatever order the feed arrives.  When the feed guarantees that nothing
+    arrives more than ``horizon`` behind the newest arrival, passing it bounds the state with a
+    watermark on ``ingest_time``; anything older than the watermark is then dropped as late.
     """
+    if horizon is None:
+        return events.dropDuplicates(["seq"])
     return events.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(["seq"])
 
 
-def landed(events: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
+def landed(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Distinct events with ``event_date``, the UTC date of ``event_time``."""
     return dedupe_replays(events, horizon).withColumn("event_date", utc_date(F.col("event_time")))
 
@@ -32,7 +33,7 @@ def start_landing(
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    horizon: str = REPLAY_HORIZON,
+    horizon: str | None = None,
     files_per_date: int = 1,
 ) -> StreamingQuery:
     """Appends distinct events to a parquet table partitioned by ``event_date`` (exactly once).

@@ -169,3 +169,19 @@ def test_keyed_store_stream_restarted_and_replayed_batch_change_nothing(spark, t
     cells = newest_cells(base.unionByName(read_puts(spark, [store])).where("table_name = 'housing'"), ["avg_price"], keys=["row_key"])
     got = cells.select("row_key", F.col("avg_price").cast("double").alias("avg_price"), (F.col("avg_price_version") >= base_version).alias("from_stream"))
     assert_same_rows(spark_rows(got), duckdb_rows(src, SQL["stream_means_to_keyed_store"]))
+
+
+def test_landing_and_change_monitor_are_exact_when_the_feed_arrives_out_of_order(spark, tmp_path):
+    src = data_dir("odd")
+    staged = stage(src, "listing_events", str(tmp_path / "in"), CHUNKS)
+    table, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    drain(landing.start_landing(events_stream(spark, staged), table, ckpt, DRAIN_TRIGGER))
+    raw = spark.read.parquet(os.path.join(src, "listing_events.parquet"))
+    landed = spark.read.parquet(table)
+    assert landed.count() == landed.select("seq").distinct().count() == raw.select("seq").distinct().count()
+    # the monitor's feed is defined in arrival (seq) order, so it is cut in that order
+    ordered = stage(src, "listing_events", str(tmp_path / "ordered"), CHUNKS, order_by="seq")
+    out, ckpt2 = str(tmp_path / "changes"), str(tmp_path / "ckpt2")
+    drain(listing_state.start_change_monitor(events_stream(spark, ordered), out, ckpt2, DRAIN_TRIGGER))
+    batch = cf.monitor_changes(raw)
+    assert_same_rows(spark_rows(spark.read.parquet(out).select(*batch.columns)), spark_rows(batch))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rentflow.plans import export_reports, message_reports
 from rentflow.sinks.documents import read_documents

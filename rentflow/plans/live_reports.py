@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.operators import export_lines as ex
-from rentflow.operators import price_model as pm
 from rentflow.plans.model_reports import load_or_train
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
-from rentflow.streaming import DRAIN_TRIGGER, with_trigger
+from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
-from rentflow.streaming import landing, listing_state, monitor
+from rentflow.streaming import landing, listing_state, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
 
@@ -133,9 +132,6 @@ def stream_means_to_keyed_store(spark: SparkSession, tables_dir: str, table: str
 def stream_score_listing_events(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores each distinct incoming upsert that has all features with the saved rent model."""
     model = load_or_train(spark, tables_dir, model_path)
-    events = landing.dedupe_replays(_events(spark, tables_dir)).where(F.col("op") == "upsert")
-    scored = pm.predict(model, pm.model_rows(events, label=None)).select("seq", "listing_id", "prediction")
     out, checkpoint = fresh_dir(spark, "scores"), fresh_dir(spark, "scores-ckpt")
-    writer = scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    _drain(with_trigger(writer.outputMode("append"), DRAIN_TRIGGER).start())
-    return spark.read.schema("seq BIGINT, listing_id BIGINT, prediction DOUBLE").parquet(out)
+    _drain(scoring.start_scoring(_events(spark, tables_dir), model, out, checkpoint, DRAIN_TRIGGER))
+    return spark.read.schema(scoring.SCORE_SCHEMA).parquet(out)

@@ -89,3 +89,22 @@ def test_training_from_a_header_csv(spark, tmp_path):
     result = model_reports.train_from_csv(spark, str(path), str(tmp_path / "m")).first()
     assert result["n_train"] + result["n_test"] == n
     assert result["rmse"] < 80
+
+
+def test_stream_scoring_restart_scores_nothing_twice(spark, trained, tmp_path):
+    from rentflow.sources import stream_table
+    from rentflow.streaming import DRAIN_TRIGGER, scoring
+    from tests.staging import stage
+
+    tables, path, _, _ = trained
+    model = pm.load_model(path)
+    staged = str(tmp_path / "in")
+    out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
+    for first, last in ((0, 2), (2, 4)):
+        stage(tables, "listing_events", staged, 4, first, last)
+        query = scoring.start_scoring(stream_table(spark, staged, "listing_events", max_files_per_trigger=1), model, out, ckpt, DRAIN_TRIGGER)
+        query.awaitTermination()
+    scored = spark.read.parquet(out)
+    events = spark.read.parquet(os.path.join(tables, "listing_events.parquet")).distinct()
+    expected = pm.model_rows(events.where(F.col("op") == "upsert"), label=None).count()
+    assert scored.count() == scored.select("seq").distinct().count() == expected

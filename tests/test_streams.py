@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rentflow.operators import change_feed as cf
@@ -185,3 +187,28 @@ def test_landing_and_change_monitor_are_exact_when_the_feed_arrives_out_of_order
     drain(listing_state.start_change_monitor(events_stream(spark, ordered), out, ckpt2, DRAIN_TRIGGER))
     batch = cf.monitor_changes(raw)
     assert_same_rows(spark_rows(spark.read.parquet(out).select(*batch.columns)), spark_rows(batch))
+
+
+RESTARTABLE = {
+    "windowed_city_price_stream": ("listing_events", lambda s, log, ck: agg.start_windowed_city_prices(s, log, ck, "1 day", trigger=DRAIN_TRIGGER), agg.read_windowed_city_prices),
+    "sliding_price_average_stream": (
+        "listing_events",
+        lambda s, log, ck: agg.start_windowed_city_prices(s, log, ck, "7 days", "1 day", trigger=DRAIN_TRIGGER),
+        lambda spark, log: agg.read_windowed_city_prices(spark, log).drop("window_end"),
+    ),
+    "message_throughput_per_hour": ("feed_messages", lambda s, log, ck: agg.start_message_throughput(s, log, ck, trigger=DRAIN_TRIGGER), agg.read_message_throughput),
+    "stream_city_means_update": ("feed_messages", lambda s, log, ck: agg.start_city_means(s, "housing", log, ck, DRAIN_TRIGGER), agg.read_city_means),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESTARTABLE))
+def test_update_streams_resume_from_checkpoint(spark, tmp_path, name):
+    table, start, read = RESTARTABLE[name]
+    src = data_dir("sf0.01")
+    staged = str(tmp_path / "in")
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    stage(src, table, staged, CHUNKS, 0, 2)
+    drain(start(stream_table(spark, staged, table, max_files_per_trigger=1), log, ckpt))
+    stage(src, table, staged, CHUNKS, 2, CHUNKS)
+    drain(start(stream_table(spark, staged, table, max_files_per_trigger=1), log, ckpt))
+    assert_same_rows(spark_rows(read(spark, log)), duckdb_rows(src, SQL[name]))

@@ -33,9 +33,20 @@ def with_change(df: DataFrame, keys: Sequence[str], order: str, value: str, name
     return df.withColumn(name, F.col(value) - F.lag(value).over(w))
 
 
-def monthly_city_means(events: DataFrame) -> DataFrame:
-    """Mean upsert price per city key and UTC month, with the change from the city's previous month."""
-    ups = priced_upserts(events).select(city_key(F.col("city")).alias("city"), utc_month(F.col("event_time")).alias("month"), "price")
+def utc_period(ts, grain: str = "month"):
+    """First UTC day of the ``grain`` (``day``, ``week``, ``month``, ``quarter`` or ``year``) holding ``ts``."""
+    if grain == "day":
+        return utc_date(ts)
+    if grain == "month":
+        return utc_month(ts)
+    return F.trunc(utc_date(ts), grain)
+
+
+def monthly_city_means(events: DataFrame, grain: str = "month") -> DataFrame:
+    """Mean upsert price per city key and UTC period (column ``month``), with the change from the
+    city's previous period that has data."""
+    period = utc_period(F.col("event_time"), grain)
+    ups = priced_upserts(events).select(city_key(F.col("city")).alias("city"), period.alias("month"), "price")
     means = ups.where(F.col("city").isNotNull()).groupBy("city", "month").agg(
         F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n_prices")
     )
@@ -52,10 +63,11 @@ def national_index(events: DataFrame) -> DataFrame:
     return means.withColumn("pct_change", F.lit(100.0) * (F.try_divide(F.col("avg_price"), prev) - 1))
 
 
-def monthly_feature_means(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Mean of each feature per city key and month over non-null values, with month-over-month change."""
+def monthly_feature_means(events: DataFrame, features: Sequence[str] = FEATURES, grain: str = "month") -> DataFrame:
+    """Mean of each feature per city key and UTC period over non-null values, with the change from the
+    previous period that has data."""
     ups = events.where(F.col("op") == UPSERT).select("seq", "event_time", "city", *features).distinct()
-    ups = ups.select(city_key(F.col("city")).alias("city"), utc_month(F.col("event_time")).alias("month"), *features)
+    ups = ups.select(city_key(F.col("city")).alias("city"), utc_period(F.col("event_time"), grain).alias("month"), *features)
     pairs = ", ".join(f"'{f}', CAST({f} AS DOUBLE)" for f in features)
     long = ups.where(F.col("city").isNotNull()).selectExpr(
         "city", "month", f"stack({len(features)}, {pairs}) AS (feature, value)"

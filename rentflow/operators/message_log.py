@@ -71,3 +71,8 @@ def key_mismatches(messages: DataFrame) -> DataFrame:
     expected = first_field(F.col("value"))
     bad = F.col("key").isNull() | (F.col("key") != expected)
     return messages.where(bad).select("topic", "partition", "offset", "key", expected.alias("expected_key"))
+
+
+def message_values(messages: DataFrame) -> DataFrame:
+    """The payload of each message as text, key dropped."""
+    return messages.select(F.col("value").cast("string").alias("value"))

@@ -38,9 +38,18 @@ def state_key(state: Column) -> Column:
     return F.when(key != "", key)
 
 
-def average_price_by_city(rows: DataFrame) -> DataFrame:
-    """Mean and count of non-null prices per exact city text (null city is its own group)."""
-    return rows.groupBy("city").agg(F.avg("price").alias("avg_price"), F.count("price").alias("n_prices"))
+def average_price_by_city(rows: DataFrame, key: str = "city", value: str = "price", exact: bool = False) -> DataFrame:
+    """Mean and count of non-null ``value`` per exact ``key`` text (a null key is its own group).
+
+    ``exact=True`` sums the values as decimals rounded to cents, so the mean does not depend on the
+    order in which partial sums meet; the default is the plain double mean.
+    """
+    if exact:
+        total = F.sum(F.col(value).cast("decimal(38,2)")).cast("double")
+        mean = F.when(F.count(value) > 0, total / F.count(value))
+    else:
+        mean = F.avg(value)
+    return rows.groupBy(key).agg(mean.alias("avg_price"), F.count(value).alias("n_prices"))
 
 
 def price_per_sqfoot(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentflow.functions import city_key, jvm_double_text
 from rentflow.operators import export_lines as ex
+from rentflow.operators.message_log import message_values
 from rentflow.sinks.batch_log import batch_path, batch_writer, read_latest, write_batch
 from rentflow.sinks.keyed_store import put_rows, write_puts
 from rentflow.streaming import with_trigger
@@ -101,8 +102,7 @@ def read_message_throughput(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def parsed_prices(messages: DataFrame) -> DataFrame:
     """``city, price`` of the good narrow lines among message values."""
-    lines = messages.select(F.col("value").cast("string").alias("value"))
-    return ex.parse_listings(lines, ex.NARROW, "drop").select("city", "price")
+    return ex.parse_listings(message_values(messages), ex.NARROW, "drop").select("city", "price")
 
 
 def city_totals(prices: DataFrame) -> DataFrame:

@@ -66,3 +66,17 @@ def test_parsing_does_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in ex.parse_listings(df.coalesce(1), ex.NARROW).collect())
     many = sorted(tuple(r) for r in ex.parse_listings(df.repartition(9), ex.NARROW).collect())
     assert one == many and len(one) == 21
+
+
+def test_exact_mean_and_periods(spark):
+    from rentflow.operators.market_trends import monthly_city_means
+
+    rows = [(1, "a", 0.1), (2, "a", 0.2), (3, "a", 0.3), (4, "b", None)]
+    got = {r["city"]: (r["avg_price"], r["n_prices"]) for r in average_price_by_city(spark.createDataFrame(rows, "listing_id long, city string, price double"), exact=True).collect()}
+    assert got == {"a": (0.6 / 3, 3), "b": (None, 0)}
+    events = spark.createDataFrame(
+        [(1, 7, "upsert", "2024-03-31 23:00:00", " A ", 10.0), (2, 8, "upsert", "2024-04-01 01:00:00", "a", 30.0), (3, 9, "upsert", "2024-04-20 00:00:00", "a", 50.0)],
+        "seq long, listing_id long, op string, t string, city string, price double",
+    ).selectExpr("seq", "listing_id", "op", "CAST(t AS TIMESTAMP) AS event_time", "city", "price")
+    weekly = {(str(r["month"]), r["avg_price"], r["change"]) for r in monthly_city_means(events, "week").collect()}
+    assert weekly == {("2024-03-25", 10.0, None), ("2024-04-01", 30.0, 20.0), ("2024-04-15", 50.0, 20.0)}

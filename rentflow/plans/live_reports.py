@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rentflow.operators import export_lines as ex
 from rentflow.plans.model_reports import load_or_train
 from rentflow.plans.workspace import fresh_dir
-from rentflow.sources import read_table, stream_table
+from rentflow.sinks.batch_log import read_latest
+from rentflow.sources import LISTING_EVENTS_SCHEMA, read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
@@ -54,7 +55,7 @@ def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str
     counts, c2 = fresh_dir(spark, "change-counts"), fresh_dir(spark, "change-counts-ckpt")
     change_stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes)
     _drain(agg.start_change_counts(change_stream, counts, c2, delay=delay, trigger=DRAIN_TRIGGER))
-    return agg.read_latest(spark, counts, ["window_start", "change"])
+    return read_latest(spark, counts, ["window_start", "change"])
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +69,6 @@ def land_listing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed change feed: each event once, partitioned by event date."""
     table, checkpoint = fresh_dir(spark, "landed"), fresh_dir(spark, "landed-ckpt")
     _drain(landing.start_landing(_events(spark, tables_dir), table, checkpoint, DRAIN_TRIGGER))
-    from rentflow.sources.tables import LISTING_EVENTS_SCHEMA
-
     return spark.read.schema(f"{LISTING_EVENTS_SCHEMA}, event_date DATE").parquet(table)
 
 

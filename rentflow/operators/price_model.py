@@ -52,6 +52,12 @@ def split_rows(rows: DataFrame, key: str = "listing_id", train_below: int = 70)
     return hash_split(rows, key, train_below)
 
 
+def random_split(rows: DataFrame, train: float = 0.7, seed: int | None = None) -> DataFrame:
+    """Adds ``split`` by a random draw per row (not repeatable across partitionings; prefer ``split_rows``)."""
+    draw = F.rand(seed) if seed is not None else F.rand()
+    return rows.withColumn("split", F.when(draw < train, "train").otherwise("test"))
+
+
 def fit_price_model(train: DataFrame, **params) -> PipelineModel:
     """Fits the pipeline on training rows."""
     return price_pipeline(**params).fit(train)

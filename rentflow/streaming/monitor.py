@@ -60,6 +60,15 @@ def monitor(
     return with_trigger(writer, trigger).start()
 
 
+def start_preview(
+    messages: DataFrame, topics: Sequence[str], preview_rows: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Prints the first ``preview_rows`` message values of each micro-batch to the console (no checkpoint)."""
+    values = subscribe(messages, topics).select(F.col("value").cast("string").alias("value"))
+    writer = values.writeStream.format("console").option("numRows", preview_rows).option("truncate", False)
+    return with_trigger(writer, trigger).start()
+
+
 def read_archive_index(spark, archive_dir: str) -> DataFrame:
     """Every archived record with its topic, partition and offset."""
     return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(archive_dir, "index"))

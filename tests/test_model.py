@@ -108,3 +108,10 @@ def test_stream_scoring_restart_scores_nothing_twice(spark, trained, tmp_path):
     events = spark.read.parquet(os.path.join(tables, "listing_events.parquet")).distinct()
     expected = pm.model_rows(events.where(F.col("op") == "upsert"), label=None).count()
     assert scored.count() == scored.select("seq").distinct().count() == expected
+
+
+def test_random_split_covers_every_row(spark, trained):
+    _, _, _, data = trained
+    df = spark.createDataFrame(data[["listing_id", "price"]])
+    counts = {r["split"]: r["count"] for r in pm.random_split(df, 0.7, seed=3).groupBy("split").count().collect()}
+    assert sum(counts.values()) == len(data) and counts["train"] > counts["test"]

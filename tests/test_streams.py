@@ -212,3 +212,9 @@ def test_update_streams_resume_from_checkpoint(spark, tmp_path, name):
     stage(src, table, staged, CHUNKS, 2, CHUNKS)
     drain(start(stream_table(spark, staged, table, max_files_per_trigger=1), log, ckpt))
     assert_same_rows(spark_rows(read(spark, log)), duckdb_rows(src, SQL[name]))
+
+
+def test_console_preview_runs_over_a_drained_stream(spark):
+    query = monitor.start_preview(stream_table(spark, data_dir("sf0.001"), "feed_messages"), ["housing"], 5, DRAIN_TRIGGER)
+    drain(query)
+    assert query.lastProgress["numInputRows"] > 0

@@ -177,23 +177,34 @@ def weekly_inventory(
     return weeks.select(week_start.alias("week_start"), "city", F.col("n_active").cast("long").alias("n_active"))
 
 
-def reconcile_snapshot(snapshot: DataFrame, events: DataFrame, snapshot_date: str) -> DataFrame:
+def reconcile_snapshot(snapshots: DataFrame, events: DataFrame, snapshot_date: str) -> DataFrame:
     """Listings in only one of a snapshot and the feed state at the end of its day, or priced differently.
 
-    ``snapshot`` is one row per listing with ``price``.
+    The snapshot rows of that date and the feed's events before the next midnight are aggregated
+    together per listing in one shuffle: the snapshot price, and the feed's last event by
+    ``(event_time, seq)``.
     """
     next_midnight = F.timestamp_micros(F.unix_micros(utc_instant(snapshot_date)) + F.lit(86_400_000_000))
-    fed = last_events(events, ["price"], before=F.col("event_time") < next_midnight).where(F.col("op") == UPSERT)
-    s = snapshot.select("listing_id", F.col("price").alias("snapshot_price"), F.lit(True).alias("_s"))
-    e = fed.select("listing_id", F.col("price").alias("event_price"), F.lit(True).alias("_e"))
-    both = s.join(e, "listing_id", "full_outer")
+    snap = snapshots.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date")).select(
+        "listing_id", F.struct(F.col("price").alias("p")).alias("_snap"), F.lit(None).alias("_ev")
+    )
+    feed = events.where(F.col("event_time") < next_midnight).select(
+        "listing_id", F.lit(None).alias("_snap"), F.struct("event_time", "seq", "op", F.col("price").alias("p")).alias("_ev")
+    )
+    both = snap.unionByName(feed, allowMissingColumns=False).groupBy("listing_id").agg(
+        F.max("_snap").alias("_snap"), F.max("_ev").alias("_ev")
+    )
+    in_snapshot = F.col("_snap").isNotNull()
+    in_feed = F.coalesce(F.col("_ev.op") == UPSERT, F.lit(False))
+    snapshot_price = F.when(in_snapshot, F.col("_snap.p"))
+    event_price = F.when(in_feed, F.col("_ev.p"))
     status = (
-        F.when(F.col("_e").isNull(), "only_snapshot")
-        .when(F.col("_s").isNull(), "only_events")
-        .when(~F.col("snapshot_price").eqNullSafe(F.col("event_price")), "price_differs")
+        F.when(in_snapshot & ~in_feed, "only_snapshot")
+        .when(~in_snapshot & in_feed, "only_events")
+        .when(in_snapshot & in_feed & ~snapshot_price.eqNullSafe(event_price), "price_differs")
     )
-    out = both.withColumn("status", status).where(F.col("status").isNotNull())
-    return out.select("listing_id", "status", "snapshot_price", "event_price")
+    out = both.select("listing_id", status.alias("status"), snapshot_price.alias("snapshot_price"), event_price.alias("event_price"))
+    return out.where(F.col("status").isNotNull())
 
 
 def validate_events(events: DataFrame) -> DataFrame:

@@ -187,25 +187,34 @@ def amenity_share(snapshots: DataFrame, amenities: Sequence[str] = AMENITIES) ->
     return long.select("snapshot_date", "amenity", "n_with", "n_listed", share.alias("share"))
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """Full comparison of two snapshots keyed by ``listing_id``: ``change`` is new, deleted, modified or null.
-
-    Both inputs must be one row per listing and carry ``tracked`` columns; extra columns come back with
-    ``old_`` and ``new_`` prefixes.
+def compare_snapshots(
+    snapshots: DataFrame, old_date: str, new_date: str, columns: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS
+) -> DataFrame:
+    """Both snapshots side by side per ``listing_id``, with ``change`` new, deleted, modified or null.
+
+    One aggregation over the rows of the two dates replaces de-duplicating each side and joining them:
+    per listing, the row of each date is taken as a struct (copies are identical, so any one will do).
+    Columns come back as ``old_<c>`` and ``new_<c>``.
     """
-    cols = [c for c in old.columns if c != "listing_id"]
-    o = old.select("listing_id", *[F.col(c).alias(f"old_{c}") for c in cols], F.lit(True).alias("_in_old"))
-    n = new.select("listing_id", *[F.col(c).alias(f"new_{c}") for c in cols], F.lit(True).alias("_in_new"))
-    both = o.join(n, "listing_id", "full_outer")
+    old_day, new_day = F.lit(old_date).cast("date"), F.lit(new_date).cast("date")
+    rows = snapshots.where(F.col("snapshot_date").isin(old_day, new_day))
+    row = F.struct(*[F.col(c) for c in columns])
+    sides = rows.groupBy("listing_id").agg(
+        F.max(F.when(F.col("snapshot_date") == old_day, row)).alias("_old"),
+        F.max(F.when(F.col("snapshot_date") == new_day, row)).alias("_new"),
+    )
+    flat = sides.select(
+        "listing_id",
+        *[F.col(f"_old.{c}").alias(f"old_{c}") for c in columns],
+        *[F.col(f"_new.{c}").alias(f"new_{c}") for c in columns],
+        F.col("_old").isNotNull().alias("_in_old"),
+        F.col("_new").isNotNull().alias("_in_new"),
+    )
     differs = F.lit(False)
     for c in tracked:
         differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    change = (
-        F.when(F.col("_in_old").isNull(), "new")
-        .when(F.col("_in_new").isNull(), "deleted")
-        .when(differs, "modified")
-    )
-    return both.withColumn("change", change).drop("_in_old", "_in_new")
+    change = F.when(~F.col("_in_old"), "new").when(~F.col("_in_new"), "deleted").when(differs, "modified")
+    return flat.withColumn("change", change).drop("_in_old", "_in_new")
 
 
 def city_change_summary(compared: DataFrame) -> DataFrame:

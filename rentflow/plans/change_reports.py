@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import utc_date
 from rentflow.operators import change_feed as cf
-from rentflow.operators.snapshots import snapshot_rows
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
 
@@ -71,8 +70,7 @@ def weekly_listing_inventory(
 
 def snapshot_event_reconciliation(spark: SparkSession, tables_dir: str, date: str = "2025-06-30") -> DataFrame:
     """Listings present in only one of the snapshot and the feed, or priced differently."""
-    snapshot = snapshot_rows(read_table(spark, tables_dir, "listing_snapshots"), date, ["price"])
-    return cf.reconcile_snapshot(snapshot, _events(spark, tables_dir), date)
+    return cf.reconcile_snapshot(read_table(spark, tables_dir, "listing_snapshots"), _events(spark, tables_dir), date)
 
 
 def validate_listing_events(

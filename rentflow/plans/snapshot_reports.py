@@ -95,10 +95,8 @@ def snapshot_amenity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, tables_dir: str, old_date: str, new_date: str) -> DataFrame:
-    cols = ("city", *snap.TRACKED_COLUMNS)
-    old = _rows(spark, tables_dir, old_date, *cols)
-    new = _rows(spark, tables_dir, new_date, *cols)
-    return snap.snapshot_changes(old, new)
+    snapshots = read_table(spark, tables_dir, "listing_snapshots")
+    return snap.compare_snapshots(snapshots, old_date, new_date, ("city", *snap.TRACKED_COLUMNS))
 
 
 def listing_changes_between_snapshots(

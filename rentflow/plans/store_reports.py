@@ -102,12 +102,21 @@ def price_report_series(spark: SparkSession, tables_dir: str, table: str = "hous
 
 
 def stored_means_drift(spark: SparkSession, tables_dir: str, table: str = "housing") -> DataFrame:
-    """Stored city means against means recomputed from the narrow lines; ``diff = recomputed - stored``."""
-    stored = scan_column(_puts(spark, tables_dir), table, "cf:avg_price").select(
-        "row_key", F.col("value").cast("double").alias("stored")
+    """Stored city means against means recomputed from the narrow lines; ``diff = recomputed - stored``.
+
+    The store's cells and the parsed lines are aggregated together per key in one shuffle: the newest
+    stored cell, and the sum and count of recomputed prices.
+    """
+    puts = _puts(spark, tables_dir).where((F.col("table_name") == table) & F.col("cf.avg_price").isNotNull())
+    cells = puts.select(
+        "row_key", F.struct("version", F.col("cf.avg_price").alias("v")).alias("_cell"), F.lit(None).cast("double").alias("price")
     )
     lines = read_table(spark, tables_dir, "price_lines").select("file_name", "line_no", "value")
-    listings = ex.parse_listings(lines, ex.NARROW, "drop")
-    recomputed = listings.groupBy(F.col("city").alias("row_key")).agg(F.avg("price").alias("recomputed"))
-    both = stored.join(recomputed, "row_key", "full_outer")
-    return both.select("row_key", "stored", "recomputed", (F.col("recomputed") - F.col("stored")).alias("diff"))
+    listings = ex.parse_listings(lines, ex.NARROW, "drop").select(
+        F.col("city").alias("row_key"), F.lit(None).alias("_cell"), "price"
+    )
+    both = cells.unionByName(listings).groupBy("row_key").agg(
+        F.max("_cell").alias("_cell"), F.avg("price").alias("recomputed")
+    )
+    stored = F.col("_cell.v").cast("double")
+    return both.select("row_key", stored.alias("stored"), "recomputed", (F.col("recomputed") - stored).alias("diff"))

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import first_field
 from rentflow.operators.joins import broadcast_if_small
-from rentflow.operators.sequences import RANGE, scan_before, split_hot_keys
-
-# Offsets per range bucket when looking for gaps; bounds the rows any one task orders.
-GAP_BUCKET = 1 << 20
-
+from rentflow.operators.sequences import HOT_ROWS, RANGE, RANGE_ROWS, next_row, scan_before, split_hot_keys
 
 def key_lines(lines: DataFrame) -> DataFrame:
     """Adds ``key``: the text before the first comma of ``value`` (the whole line when it has none)."""
@@ -40,29 +36,23 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     return dense.unionByName(sparse).drop("_base", "_first", "_dense")
 
 
-def offset_gaps(messages: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
+def offset_gaps(messages: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Maximal runs of missing offsets between the first and last offset of each topic partition.
 
-    Offsets are ordered only within fixed-size ranges; the successor of the last offset of a range is
-    the first offset of the next non-empty range, found from a per-range summary.  So one huge partition
-    is spread over many tasks.
+    Each offset is paired with the next present offset of its partition; a partition with very many
+    messages is scanned in offset ranges (``rentflow.operators.sequences``).  A redelivered copy pairs
+    with itself and adds no gap.
     """
     part = ["topic", "partition"]
-    offs = messages.select(*part, "offset").distinct().withColumn("_b", F.floor(F.col("offset") / F.lit(bucket)))
-    in_range = Window.partitionBy(*part, "_b").orderBy("offset")
-    offs = offs.withColumn("_next", F.lead("offset").over(in_range))
-    firsts = offs.groupBy(*part, "_b").agg(F.min("offset").alias("_bmin"))
-    firsts = firsts.withColumn("_next_range", F.lead("_bmin").over(Window.partitionBy(*part).orderBy("_b")))
-    inner = offs.where(F.col("_next").isNotNull())
-    edges = offs.where(F.col("_next").isNull()).drop("_next").join(firsts.drop("_bmin"), [*part, "_b"])
-    edges = edges.withColumnRenamed("_next_range", "_next").where(F.col("_next").isNotNull())
-    pairs = inner.unionByName(edges.select(*inner.columns))
-    gaps = pairs.where(F.col("_next") > F.col("offset") + 1)
+    offs, split = split_hot_keys(messages.select(*part, "offset"), part, F.col("offset"), hot_rows, range_rows)
+    offs = next_row(offs, part, ["offset"], ["offset"], "_after", split)
+    nxt = F.col("_after.offset")
+    gaps = offs.where(nxt > F.col("offset") + 1)
     return gaps.select(
         *part,
         (F.col("offset") + 1).alias("gap_start"),
-        (F.col("_next") - 1).alias("gap_end"),
-        (F.col("_next") - F.col("offset") - 1).alias("n_missing"),
+        (nxt - 1).alias("gap_end"),
+        (nxt - F.col("offset") - 1).alias("n_missing"),
     )
 
 

@@ -88,11 +88,11 @@ def test_line_offsets_handle_holes_in_line_numbers(spark):
     assert got == [("a", 2, 0), ("a", 5, 1), ("b", 1, 2), ("c", 3, 3), ("c", 4, 4)]
 
 
-def test_offset_gaps_cross_range_boundaries(spark):
+def test_offset_gaps_with_split_partitions_and_copies(spark):
     from rentflow.operators.message_log import offset_gaps
 
-    offsets = [0, 1, 2, 5, 6, 9, 10, 11, 30]
+    offsets = [0, 1, 2, 5, 6, 6, 9, 10, 11, 30]
     df = spark.createDataFrame([("t", 0, o) for o in offsets] + [("t", 1, 3), ("t", 1, 4)], "topic string, partition int, offset long")
-    for bucket in (4, 1 << 20):
-        got = sorted(tuple(r) for r in offset_gaps(df, bucket).collect())
+    for hot_rows, range_rows in ((2, 2), (1_000_000, 250_000)):
+        got = sorted(tuple(r) for r in offset_gaps(df, hot_rows, range_rows).collect())
         assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 8, 2), ("t", 0, 12, 29, 18)]

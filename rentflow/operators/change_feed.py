@@ -110,17 +110,25 @@ def relists(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE
     )
 
 
-def time_on_market(events: DataFrame) -> DataFrame:
-    """First upsert time per listing and the first delete at or after it, with the days between."""
-    firsts = events.where(F.col("op") == UPSERT).groupBy("listing_id").agg(F.min("event_time").alias("first_listed"))
-    deletes = events.where(F.col("op") == DELETE).select("listing_id", F.col("event_time").alias("t"))
-    removed = (
-        deletes.join(firsts, "listing_id")
-        .where(F.col("t") >= F.col("first_listed"))
-        .groupBy("listing_id")
-        .agg(F.min("t").alias("removed_at"))
+def time_on_market(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """First upsert time per listing and the first delete at or after it, with the days between.
+
+    Events are scanned in time order with upserts before deletes at equal times, so a delete counts
+    once any upsert at or before its time has been seen; one aggregation per listing then takes both
+    times.  No join, so a listing with very many deletes is never gathered in one task.
+    """
+    ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op")
+    ev = ev.withColumn("_o", F.when(F.col("op") == UPSERT, 0).otherwise(1))
+    ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    listed = (F.col("op") == UPSERT).cast("int")
+    ev = scan_before(ev, _KEY, ["event_time", "_o", "seq"], listed, "max", "_listed", split=split)
+    is_upsert = F.col("op") == UPSERT
+    removal = (F.col("op") == DELETE) & (F.col("_listed") == 1)
+    per_listing = ev.groupBy("listing_id").agg(
+        F.min(F.when(is_upsert, F.col("event_time"))).alias("first_listed"),
+        F.min(F.when(removal, F.col("event_time"))).alias("removed_at"),
     )
-    out = firsts.join(removed, "listing_id", "left")
+    out = per_listing.where(F.col("first_listed").isNotNull())
     return out.select(
         "listing_id", "first_listed", "removed_at", days_between(F.col("first_listed"), F.col("removed_at")).alias("days")
     )

@@ -23,6 +23,7 @@ TINY = {"hot_rows": 2, "range_rows": 1}
         ("stream_listing_changes", lambda ev: cf.monitor_changes(ev, **TINY)),
         ("listing_price_history", lambda ev: cf.price_history(ev, **TINY)),
         ("listing_relists", lambda ev: cf.relists(ev, **TINY)),
+        ("days_on_market", lambda ev: cf.time_on_market(ev, **TINY)),
         ("weekly_listing_inventory", lambda ev: cf.weekly_inventory(ev, "2024-01-08 00:00:00", "2025-06-30 00:00:00", **TINY)),
     ],
 )

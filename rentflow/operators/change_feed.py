@@ -5,7 +5,7 @@ with the same ``seq``; operators note how they treat them.  Last-state questions
 stale listings, reconciliation) are answered with one partial aggregation per listing -- the maximum
 of a struct that starts with ``(event_time, seq)`` -- so copies collapse map-side and a listing with
 very many events never needs a sort of its own.  Sequential questions (changes, relists, price history,
-weekly inventory) are ordered scans per listing that split very active listings into ranges
+days on market, weekly inventory) are ordered scans per listing that split very active listings into ranges
 (``rentflow.operators.sequences``), so no listing is ever ordered in one task as a whole.
 """
 

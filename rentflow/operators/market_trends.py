@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.functions import city_key, utc_date, utc_month
@@ -33,7 +33,7 @@ def with_change(df: DataFrame, keys: Sequence[str], order: str, value: str, name
     return df.withColumn(name, F.col(value) - F.lag(value).over(w))
 
 
-def utc_period(ts, grain: str = "month"):
+def utc_period(ts: Column, grain: str = "month") -> Column:
     """First UTC day of the ``grain`` (``day``, ``week``, ``month``, ``quarter`` or ``year``) holding ``ts``."""
     if grain == "day":
         return utc_date(ts)

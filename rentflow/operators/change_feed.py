@@ -46,23 +46,27 @@ def current_listings(events: DataFrame, columns: Sequence[str] = STATE_COLUMNS)
     )
 
 
-def monitor_changes(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+def monitor_changes(
+    events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS, with_city: bool = False
+) -> DataFrame:
     """The change monitor's output: ``listing_id, seq, event_time, change``.
 
     Events are taken in arrival (``seq``) order per listing.  An event no newer by ``(event_time, seq)``
     than one already applied is ignored, so late events and replays emit nothing.  An applied upsert of
     an absent listing is ``new``; of a present one with a different price (null-safe) ``modified``; an
     applied delete of a present listing is ``deleted``.  Listings with very many events are scanned in
-    ranges (see ``rentflow.operators.sequences``).
+    ranges (see ``rentflow.operators.sequences``).  ``with_city`` adds the listing's raw ``city``: the
+    upsert's own, or for a deletion the city of the upsert it removes.
     """
-    ev = events.select("listing_id", "seq", "event_time", "op", "price")
+    ev = events.select("listing_id", "seq", "event_time", "op", "price", *(["city"] if with_city else []))
     ev, split = split_hot_keys(ev, _KEY, F.col("seq"), hot_rows, range_rows)
     stamp = F.struct("event_time", "seq")
     ev = scan_before(ev, _KEY, ["seq"], stamp, "max", "_newest", split=split)
     applied = ev.where(F.col("_newest").isNull() | (stamp > F.col("_newest")))
     presence = F.when(F.col("op") == UPSERT, True).when(F.col("op") == DELETE, False)
     applied = scan_before(applied, _KEY, ["seq"], presence, "last", "_present", split=split)
-    upsert_price = F.when(F.col("op") == UPSERT, F.struct(F.col("price").alias("p")))
+    carried = [F.col("price").alias("p")] + ([F.col("city").alias("c")] if with_city else [])
+    upsert_price = F.when(F.col("op") == UPSERT, F.struct(*carried))
     applied = scan_before(applied, _KEY, ["seq"], upsert_price, "last", "_prior", split=split)
     is_upsert, is_delete = F.col("op") == UPSERT, F.col("op") == DELETE
     was = F.coalesce(F.col("_present"), F.lit(False))
@@ -72,6 +76,9 @@ def monitor_changes(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int
         .when(is_delete & was, "deleted")
     )
     out = applied.withColumn("change", change).where(F.col("change").isNotNull())
+    if with_city:
+        city = F.when(F.col("change") == "deleted", F.col("_prior.c")).otherwise(F.col("city"))
+        return out.select("listing_id", "seq", "event_time", "change", city.alias("city"))
     return out.select("listing_id", "seq", "event_time", "change")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.functions import utc_date
+from rentflow.functions import city_key, utc_date, utc_month
 from rentflow.operators import change_feed as cf
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
@@ -91,3 +91,13 @@ def validate_listing_events(
 def price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: float = 0.10) -> DataFrame:
     """Upserts that cut a listing's asking price by more than ``min_drop`` against its previous upsert."""
     return cf.price_drops(cf.price_history(_events(spark, tables_dir)), min_drop)
+
+
+def city_change_counts_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, modified and deleted listings per city and UTC month, from the change monitor's output.
+
+    A deletion is counted in the city of the upsert it removes; cities are trimmed and lower-cased.
+    """
+    changes = cf.monitor_changes(_events(spark, tables_dir), with_city=True)
+    keyed = changes.select(city_key(F.col("city")).alias("city"), utc_month(F.col("event_time")).alias("month"), "change")
+    return keyed.where(F.col("city").isNotNull()).groupBy("city", "month", "change").agg(F.count(F.lit(1)).alias("n_changes"))

@@ -5,13 +5,20 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from rentflow.functions import city_key, utc_month
 from rentflow.operators import change_feed as cf
 from rentflow.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_rows, spark_rows
 
 SQL = reference_sql()
+
+
+def monthly_city_changes(changes):
+    keyed = changes.select(city_key(F.col("city")).alias("city"), utc_month(F.col("event_time")).alias("month"), "change")
+    return keyed.where("city IS NOT NULL").groupBy("city", "month", "change").agg(F.count(F.lit(1)).alias("n_changes"))
 # Thresholds so low that every listing with a few events is split into ranges of one or two rows.
 TINY = {"hot_rows": 2, "range_rows": 1}
 
@@ -24,6 +31,7 @@ TINY = {"hot_rows": 2, "range_rows": 1}
         ("listing_price_history", lambda ev: cf.price_history(ev, **TINY)),
         ("listing_relists", lambda ev: cf.relists(ev, **TINY)),
         ("days_on_market", lambda ev: cf.time_on_market(ev, **TINY)),
+        ("city_change_counts_monthly", lambda ev: monthly_city_changes(cf.monitor_changes(ev, with_city=True, **TINY))),
         ("weekly_listing_inventory", lambda ev: cf.weekly_inventory(ev, "2024-01-08 00:00:00", "2025-06-30 00:00:00", **TINY)),
     ],
 )

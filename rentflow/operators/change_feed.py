@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import city_key, days_between, strip_ws, utc_instant
+from rentflow.functions import city_key, days_between, strip_ws, utc_instant, utc_month
 from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS, next_row, previous_row, scan_before, split_hot_keys
 
 UPSERT = "upsert"
@@ -82,6 +82,49 @@ def monitor_changes(
     return out.select("listing_id", "seq", "event_time", "change")
 
 
+def _count_if(cond: Column) -> Column:
+    return F.count(F.when(cond, F.lit(1)))
+
+
+def lifecycle_funnel(changes: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Market turnover per city key and UTC month from the change monitor's output (``with_city``).
+
+    A listing's first ``new`` is a publication and every later ``new`` a relist.  Each removal carries
+    its days on market since the ``new`` that opened its spell, and each relist its days off the market
+    since the preceding removal.  Columns: ``city, month, n_published, n_relisted, n_modified,
+    n_removed, avg_days_on_market, avg_days_off_market``; cities are trimmed and lower-cased, and
+    changes without a city are left out.  The scans per listing split very active listings into
+    ranges, and the counts are partial aggregations, so neither a hot listing nor a hot city meets in
+    one task.
+    """
+    ch, split = split_hot_keys(changes, _KEY, F.col("seq"), hot_rows, range_rows)
+    ch = scan_before(ch, _KEY, ["seq"], F.lit(1), "sum", "_n_before", split=split)
+    opened = F.when(F.col("change") == "new", F.col("event_time"))
+    ch = scan_before(ch, _KEY, ["seq"], opened, "last", "_listed_at", split=split)
+    closed = F.when(F.col("change") == "deleted", F.col("event_time"))
+    ch = scan_before(ch, _KEY, ["seq"], closed, "last", "_removed_at", split=split)
+    is_new, is_removal = F.col("change") == "new", F.col("change") == "deleted"
+    is_relist = is_new & (F.col("_n_before") > 0)
+    on_market = F.when(is_removal, days_between(F.col("_listed_at"), F.col("event_time")))
+    off_market = F.when(is_relist, days_between(F.col("_removed_at"), F.col("event_time")))
+    keyed = ch.select(
+        city_key(F.col("city")).alias("city"),
+        utc_month(F.col("event_time")).alias("month"),
+        "change",
+        is_relist.alias("_relist"),
+        on_market.alias("_on"),
+        off_market.alias("_off"),
+    ).where(F.col("city").isNotNull())
+    return keyed.groupBy("city", "month").agg(
+        _count_if((F.col("change") == "new") & ~F.col("_relist")).alias("n_published"),
+        _count_if(F.col("_relist")).alias("n_relisted"),
+        _count_if(F.col("change") == "modified").alias("n_modified"),
+        _count_if(F.col("change") == "deleted").alias("n_removed"),
+        F.avg("_on").alias("avg_days_on_market"),
+        F.avg("_off").alias("avg_days_off_market"),
+    )
+
+
 def price_history(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Upserts whose price differs (null-safe) from the listing's preceding upsert.
 

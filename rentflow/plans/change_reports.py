@@ -101,3 +101,10 @@ def city_change_counts_monthly(spark: SparkSession, tables_dir: str) -> DataFram
     changes = cf.monitor_changes(_events(spark, tables_dir), with_city=True)
     keyed = changes.select(city_key(F.col("city")).alias("city"), utc_month(F.col("event_time")).alias("month"), "change")
     return keyed.where(F.col("city").isNotNull()).groupBy("city", "month", "change").agg(F.count(F.lit(1)).alias("n_changes"))
+
+
+def listing_lifecycle_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publications, relists, modifications and removals per city and UTC month, with the mean days a
+    removed listing was on the market and a relisted one was off it; market turnover from the change
+    monitor's output (a removal counts in the city of the upsert it removes)."""
+    return cf.lifecycle_funnel(cf.monitor_changes(_events(spark, tables_dir), with_city=True))

@@ -32,6 +32,10 @@ TINY = {"hot_rows": 2, "range_rows": 1}
         ("listing_relists", lambda ev: cf.relists(ev, **TINY)),
         ("days_on_market", lambda ev: cf.time_on_market(ev, **TINY)),
         ("city_change_counts_monthly", lambda ev: monthly_city_changes(cf.monitor_changes(ev, with_city=True, **TINY))),
+        (
+            "listing_lifecycle_funnel",
+            lambda ev: cf.lifecycle_funnel(cf.monitor_changes(ev, with_city=True, **TINY), **TINY),
+        ),
         ("weekly_listing_inventory", lambda ev: cf.weekly_inventory(ev, "2024-01-08 00:00:00", "2025-06-30 00:00:00", **TINY)),
     ],
 )

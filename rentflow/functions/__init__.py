@@ -1,5 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
+from rentflow.functions.geo import distance_km
 from rentflow.functions.lines import (
     HEADER_MARKER,
     NUMBER_PATTERN,
@@ -22,6 +23,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "city_key",
     "days_between",
+    "distance_km",
     "field_at",
     "field_count",
     "first_field",

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import city_key, strip_ws
+from rentflow.functions import city_key, distance_km, strip_ws
 from rentflow.operators.joins import broadcast_if_small
 from rentflow.operators.ranking import exact_quantiles, percent_ranks
 
 # Amenities a listing can allow, as written in the ``amenities`` lists.
 AMENITIES = ("cats", "dogs", "smoking", "wheelchair", "ev_charge", "furnished")
+# Lower edges, in kilometres from the city centre, of the distance bands of ``rent_by_distance``.
+DISTANCE_BANDS_KM = (0.0, 5.0, 10.0, 20.0)
 # Attributes whose change makes a continuing listing "modified".
 TRACKED_COLUMNS = ("price", "sqfeet", "beds", "baths", "housing_type")
 
@@ -241,3 +243,33 @@ def price_per_bed(rows: DataFrame) -> DataFrame:
     return usable.groupBy("city", "housing_type").agg(
         F.avg(F.col("price") / F.col("beds")).alias("avg_price_per_bed"), F.count(F.lit(1)).alias("n_listings")
     )
+
+
+def rent_by_distance(rows: DataFrame, cities: DataFrame, edges_km: Sequence[float] = DISTANCE_BANDS_KM) -> DataFrame:
+    """Listings, mean rent and mean distance per city and band of distance from the city centre.
+
+    ``rows`` are snapshot rows with ``city, state, price, lat, lon``; priced listings with coordinates
+    are matched to the ``cities`` dimension on the trimmed, case-folded (city, state) pair, whose
+    ``lat, lon`` is the centre.  A listing falls in the band of the largest edge not above its
+    great-circle distance (``edges_km`` ascending, starting at 0).  The dimension is broadcast behind a
+    row-count bound; the counts are partial aggregations, so a hot city is combined map-side.
+    """
+    centres = cities.select(
+        city_key(F.col("city")).alias("city"),
+        state_key(F.col("state")).alias("state"),
+        F.col("lat").alias("_clat"),
+        F.col("lon").alias("_clon"),
+    ).where(F.col("city").isNotNull() & F.col("state").isNotNull())
+    listings = rows.select(
+        city_key(F.col("city")).alias("city"), state_key(F.col("state")).alias("state"), "price", "lat", "lon"
+    ).where(F.col("price").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    placed = listings.join(broadcast_if_small(centres), ["city", "state"])
+    km = distance_km(F.col("_clat"), F.col("_clon"), F.col("lat"), F.col("lon"))
+    edges = sorted(float(e) for e in edges_km)
+    band = F.lit(edges[0])
+    for edge in edges[1:]:
+        band = F.when(F.col("_km") >= F.lit(edge), F.lit(edge)).otherwise(band)
+    banded = placed.withColumn("_km", km).withColumn("band_km", band)
+    return banded.groupBy("state", "city", "band_km").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.avg("price").alias("avg_price"), F.avg("_km").alias("avg_km")
+    )

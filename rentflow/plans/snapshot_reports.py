@@ -117,3 +117,14 @@ def city_price_change_between_snapshots(
 def snapshot_price_per_bed(spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT) -> DataFrame:
     """Mean rent per bedroom per city and housing type."""
     return snap.price_per_bed(_rows(spark, tables_dir, snapshot_date, "city", "housing_type", "price", "beds"))
+
+
+def rent_by_distance_band(
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_date: str = LATEST_SNAPSHOT,
+    edges_km: tuple[float, ...] = snap.DISTANCE_BANDS_KM,
+) -> DataFrame:
+    """Rent gradient: listings and mean rent per city and band of distance from the city centre."""
+    rows = _rows(spark, tables_dir, snapshot_date, "city", "state", "price", "lat", "lon")
+    return snap.rent_by_distance(rows, read_table(spark, tables_dir, "cities"), edges_km)

@@ -194,6 +194,34 @@ def amenity_share(snapshots: DataFrame, amenities: Sequence[str] = AMENITIES) ->
     return long.select("snapshot_date", "amenity", "n_with", "n_listed", share.alias("share"))
 
 
+def amenity_rent_premium(rows: DataFrame, amenities: Sequence[str] = AMENITIES) -> DataFrame:
+    """Per city key and amenity: listings whose list has it and not, their mean rents and the premium.
+
+    ``rows`` are snapshot rows with ``city, price, amenities``; priced listings with a non-null
+    amenities list take part and amenities are matched exactly.  ``premium`` is the mean rent with the
+    amenity minus the mean without, null when either side has no listing.  One row per city and
+    amenity (all of ``amenities``).  Conditional aggregates in one partial aggregation per city, then
+    a ``stack`` to long form: no row is ever multiplied by the number of amenities.
+    """
+    usable = with_city_key(rows).where(F.col("price").isNotNull() & F.col("amenities").isNotNull())
+    aggs = []
+    for i, a in enumerate(amenities):
+        # A list holding a null element but not ``a`` does not have it (array_contains would say null).
+        has = F.coalesce(F.array_contains("amenities", a), F.lit(False))
+        aggs += [
+            F.count(F.when(has, 1)).alias(f"nw_{i}"),
+            F.count(F.when(~has, 1)).alias(f"nn_{i}"),
+            F.avg(F.when(has, F.col("price"))).alias(f"aw_{i}"),
+            F.avg(F.when(~has, F.col("price"))).alias(f"an_{i}"),
+        ]
+    per_city = usable.groupBy("city").agg(*aggs)
+    quads = ", ".join(f"'{a}', nw_{i}, nn_{i}, aw_{i}, an_{i}" for i, a in enumerate(amenities))
+    long = per_city.selectExpr(
+        "city", f"stack({len(amenities)}, {quads}) AS (amenity, n_with, n_without, avg_with, avg_without)"
+    )
+    return long.withColumn("premium", F.col("avg_with") - F.col("avg_without"))
+
+
 def compare_snapshots(
     snapshots: DataFrame, old_date: str, new_date: str, columns: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS
 ) -> DataFrame:

@@ -128,3 +128,10 @@ def rent_by_distance_band(
     """Rent gradient: listings and mean rent per city and band of distance from the city centre."""
     rows = _rows(spark, tables_dir, snapshot_date, "city", "state", "price", "lat", "lon")
     return snap.rent_by_distance(rows, read_table(spark, tables_dir, "cities"), edges_km)
+
+
+def amenity_rent_premium_by_city(
+    spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT
+) -> DataFrame:
+    """Mean rent with and without each amenity per city, and the difference (the amenity's premium)."""
+    return snap.amenity_rent_premium(_rows(spark, tables_dir, snapshot_date, "city", "price", "amenities"))

@@ -34,17 +34,19 @@ def start_landing(
     checkpoint_dir: str,
     trigger: dict | None = None,
     horizon: str | None = None,
-    files_per_date: int = 1,
+    write_tasks: int | None = None,
 ) -> StreamingQuery:
     """Appends distinct events to a parquet table partitioned by ``event_date`` (exactly once).
 
-    Each micro-batch is routed by date (and a hash of ``seq`` into ``files_per_date`` slices) before
-    writing, so a batch writes at most ``files_per_date`` files per date instead of one per task and
-    date; raise it when one day of a batch is too large for one task.
+    Each micro-batch is range-partitioned on ``(event_date, seq)`` into ``write_tasks`` slices
+    (default: the shuffle partition count) before writing.  A backfill spanning many dates gives each
+    task a contiguous run of dates, so a batch writes about one file per date plus one per slice
+    boundary instead of one per task and date; a live batch whose events nearly all share today's
+    date is still cut into ``write_tasks`` slices by ``seq`` instead of landing in a single task.
     """
     rows = landed(events, horizon)
-    slice_ = F.pmod(F.xxhash64("seq"), F.lit(files_per_date))
-    rows = rows.repartition("event_date", slice_) if files_per_date > 1 else rows.repartition("event_date")
+    key = [F.col("event_date"), F.col("seq")]
+    rows = rows.repartitionByRange(write_tasks, *key) if write_tasks else rows.repartitionByRange(*key)
     writer = rows.writeStream.format("parquet").partitionBy("event_date")
     writer = writer.option("path", table_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     return with_trigger(writer, trigger).start()

@@ -75,6 +75,24 @@ def test_landing_keeps_each_event_once_across_restarts(spark, tmp_path):
     assert wrong == 0
 
 
+
+def test_landing_spreads_a_one_date_batch_over_several_files(spark, tmp_path):
+    # A live batch: every event moved to one day (made up for the test), as when a feed is current.
+    src = data_dir("sf0.01")
+    one_day = spark.read.parquet(os.path.join(src, "listing_events.parquet")).withColumn(
+        "event_time", F.timestamp_seconds(F.lit(1_735_000_000) + F.col("seq") % 3600)
+    )
+    staged = str(tmp_path / "in" / "listing_events.parquet")
+    one_day.write.parquet(staged)
+    table, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    drain(landing.start_landing(events_stream(spark, str(tmp_path / "in")), table, ckpt, DRAIN_TRIGGER, write_tasks=4))
+    dates = [d for d in os.listdir(table) if d.startswith("event_date=")]
+    assert dates == ["event_date=2024-12-24"]
+    files = [f for f in os.listdir(os.path.join(table, dates[0])) if f.endswith(".parquet")]
+    assert len(files) == 4
+    landed = spark.read.parquet(table)
+    assert landed.count() == landed.select("seq").distinct().count() == one_day.select("seq").distinct().count()
+
 def test_monitor_archive_survives_a_restart_without_loss_or_copies(spark, tmp_path, capsys):
     src = data_dir("sf0.01")
     staged = str(tmp_path / "in")

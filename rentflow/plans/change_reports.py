@@ -73,19 +73,18 @@ def snapshot_event_reconciliation(spark: SparkSession, tables_dir: str, date: st
     return cf.reconcile_snapshot(read_table(spark, tables_dir, "listing_snapshots"), _events(spark, tables_dir), date)
 
 
-def validate_listing_events(
-    spark: SparkSession, tables_dir: str, clean_dir: str | None = None, quarantine_dir: str | None = None
-) -> DataFrame:
-    """Flags every distinct event as valid or not with one reason; writes the clean and quarantined rows."""
-    events = _events(spark, tables_dir).distinct()
-    checked = cf.validate_events(events)
-    clean = clean_dir or fresh_dir(spark, "events-clean")
-    quarantine = quarantine_dir or fresh_dir(spark, "events-quarantine")
-    checked.where("valid").drop("valid", "reason").write.mode("errorifexists").parquet(clean)
-    checked.where("NOT valid").drop("valid").write.mode("errorifexists").parquet(quarantine)
-    valid = spark.read.parquet(clean).select("seq", "listing_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    invalid = spark.read.parquet(quarantine).select("seq", "listing_id", F.lit(False).alias("valid"), "reason")
-    return valid.unionByName(invalid)
+def validate_listing_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flags every distinct event as valid or not with one reason, writing all of them in one pass.
+
+    The checked events go to ``output_dir`` partitioned by ``valid``: ``valid=true`` is the clean
+    table and ``valid=false`` the quarantine, whose rows keep their ``reason``.  One write means the
+    feed is scanned and its replays removed once, not once per output.  Returns what was written.
+    """
+    checked = cf.validate_events(_events(spark, tables_dir).distinct())
+    out = output_dir or fresh_dir(spark, "events-checked")
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(out)
+    written = spark.read.parquet(out)
+    return written.select("seq", "listing_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: float = 0.10) -> DataFrame:

@@ -96,3 +96,19 @@ def test_offset_gaps_with_split_partitions_and_copies(spark):
     for hot_rows, range_rows in ((2, 2), (1_000_000, 250_000)):
         got = sorted(tuple(r) for r in offset_gaps(df, hot_rows, range_rows).collect())
         assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 8, 2), ("t", 0, 12, 29, 18)]
+
+
+def test_event_validation_writes_clean_table_and_quarantine_in_one_folder(spark, tmp_path):
+    from rentflow.plans import change_reports
+    from tests.conftest import data_dir
+
+    tables = data_dir("odd")
+    out = str(tmp_path / "checked")
+    result = change_reports.validate_listing_events(spark, tables, out)
+    clean = spark.read.parquet(os.path.join(out, "valid=true"))
+    quarantine = spark.read.parquet(os.path.join(out, "valid=false"))
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert quarantine.count() > 0 and quarantine.where("reason IS NULL").count() == 0
+    events = spark.read.parquet(os.path.join(tables, "listing_events.parquet"))
+    assert clean.count() + quarantine.count() == result.count() == events.select("seq").distinct().count()
+    assert clean.select("seq").intersect(quarantine.select("seq")).count() == 0

@@ -28,7 +28,8 @@ def test_batch_reports_run_without_python(spark):
     reports = [
         snapshot_reports.price_percentile_rank, snapshot_reports.median_rent_by_beds, change_reports.weekly_listing_inventory,
         change_reports.listing_relists, trend_reports.monthly_feature_trend, export_reports.line_quality_summary,
-        store_reports.keyed_store_scan, export_reports.unmatched_city_names,
+        store_reports.keyed_store_scan, export_reports.unmatched_city_names, change_reports.listing_lifecycle_funnel,
+        snapshot_reports.rent_by_distance_band, snapshot_reports.amenity_rent_premium_by_city,
     ]
     for report in reports:
         plan = plan_of(report(spark, tables))
@@ -38,3 +39,20 @@ def test_batch_reports_run_without_python(spark):
 def test_last_state_is_a_partial_aggregation_not_a_sort(spark):
     plan = plan_of(change_reports.stale_listings(spark, data_dir("sf0.01")))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_per_city_sides_are_broadcast_not_shuffled_by_city(spark):
+    tables = data_dir("sf0.01")
+    for report in (snapshot_reports.rent_by_distance_band, snapshot_reports.price_outliers_by_city):
+        plan = plan_of(report(spark, tables))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, report.__name__
+
+
+def test_amenity_premium_never_explodes_rows(spark):
+    plan = plan_of(snapshot_reports.amenity_rent_premium_by_city(spark, data_dir("sf0.01")))
+    assert "partial_count" in plan and "partial_avg" in plan
+    tree = plan.split("\n\n")[0].splitlines()
+    generates = [i for i, line in enumerate(tree) if "Generate" in line]
+    aggregates = [i for i, line in enumerate(tree) if "HashAggregate" in line]
+    # One Generate (the stack to long form), above every aggregation: it expands per-city rows only.
+    assert len(generates) == 1 and generates[0] < min(aggregates)

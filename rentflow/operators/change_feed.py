@@ -47,7 +47,11 @@ def current_listings(events: DataFrame, columns: Sequence[str] = STATE_COLUMNS)
 
 
 def monitor_changes(
-    events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS, with_city: bool = False
+    events: DataFrame,
+    hot_rows: int = HOT_ROWS,
+    range_rows: int = RANGE_ROWS,
+    with_city: bool = False,
+    with_prices: bool = False,
 ) -> DataFrame:
     """The change monitor's output: ``listing_id, seq, event_time, change``.
 
@@ -56,7 +60,9 @@ def monitor_changes(
     an absent listing is ``new``; of a present one with a different price (null-safe) ``modified``; an
     applied delete of a present listing is ``deleted``.  Listings with very many events are scanned in
     ranges (see ``rentflow.operators.sequences``).  ``with_city`` adds the listing's raw ``city``: the
-    upsert's own, or for a deletion the city of the upsert it removes.
+    upsert's own, or for a deletion the city of the upsert it removes.  ``with_prices`` adds
+    ``old_price`` (the price before the change, null for ``new``) and ``new_price`` (the price after,
+    null for ``deleted``).
     """
     ev = events.select("listing_id", "seq", "event_time", "op", "price", *(["city"] if with_city else []))
     ev, split = split_hot_keys(ev, _KEY, F.col("seq"), hot_rows, range_rows)
@@ -76,10 +82,13 @@ def monitor_changes(
         .when(is_delete & was, "deleted")
     )
     out = applied.withColumn("change", change).where(F.col("change").isNotNull())
+    extra = []
     if with_city:
-        city = F.when(F.col("change") == "deleted", F.col("_prior.c")).otherwise(F.col("city"))
-        return out.select("listing_id", "seq", "event_time", "change", city.alias("city"))
-    return out.select("listing_id", "seq", "event_time", "change")
+        extra.append(F.when(F.col("change") == "deleted", F.col("_prior.c")).otherwise(F.col("city")).alias("city"))
+    if with_prices:
+        extra.append(F.when(F.col("change") != "new", F.col("_prior.p")).alias("old_price"))
+        extra.append(F.when(F.col("change") != "deleted", F.col("price")).alias("new_price"))
+    return out.select("listing_id", "seq", "event_time", "change", *extra)
 
 
 def _count_if(cond: Column) -> Column:

@@ -22,6 +22,9 @@ from rentflow.streaming import aggregates as agg
 from rentflow.streaming import landing, listing_state, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
+PRICE_DROPS_SCHEMA = (
+    "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, old_price DOUBLE, new_price DOUBLE, drop_share DOUBLE"
+)
 
 
 def _drain(query) -> None:
@@ -48,6 +51,12 @@ def stream_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(CHANGES_SCHEMA).parquet(out)
 
 
+def stream_price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: float = 0.10) -> DataFrame:
+    """Real-time price-cut alerts raised by the change monitor's state as the feed streams in."""
+    out, checkpoint = fresh_dir(spark, "price-drops"), fresh_dir(spark, "price-drops-ckpt")
+    _drain(listing_state.start_price_drop_alerts(_events(spark, tables_dir), out, checkpoint, min_drop, DRAIN_TRIGGER))
+    return spark.read.schema(PRICE_DROPS_SCHEMA).parquet(out)
+
 def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str = agg.EVENT_DELAY) -> DataFrame:
     """Changes per hourly event-time window: the change monitor feeds a windowed count stream."""
     changes, c1 = fresh_dir(spark, "changes"), fresh_dir(spark, "changes-ckpt")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rentflow.operators.change_feed import STATE_COLUMNS, UPSERT, DELETE
+from rentflow.operators.change_feed import DELETE, STATE_COLUMNS, UPSERT, price_drops
 from rentflow.sinks.batch_log import read_log, write_batch
 from rentflow.streaming import with_trigger
 
-_CHANGE_SCHEMA = "listing_id BIGINT, seq BIGINT, t_us BIGINT, change STRING"
+_CHANGE_SCHEMA = "listing_id BIGINT, seq BIGINT, t_us BIGINT, change STRING, old_price DOUBLE, new_price DOUBLE"
 _STATE_SCHEMA = "present BOOLEAN, price DOUBLE, price_null BOOLEAN, t_us BIGINT, seq BIGINT"
 
 
@@ -46,12 +46,13 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         price = None if price_null else price
     else:
         present, price, t_us, seq = False, None, None, None
-    out_seq, out_t, out_change = [], [], []
+    out_seq, out_t, out_change, out_old, out_new = [], [], [], [], []
     for i in range(len(seqs)):
         stamp = (int(times[i]), int(seqs[i]))
         if t_us is not None and stamp <= (t_us, seq):
             continue
         t_us, seq = stamp
+        before = price if present else None
         if ops[i] == UPSERT:
             new_price = None if nulls[i] else float(prices[i])
             if not present:
@@ -70,17 +71,33 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
             out_seq.append(seq)
             out_t.append(t_us)
             out_change.append(change)
+            out_old.append(before)
+            out_new.append(price if present else None)
     state.update((present, price, price is None, t_us, seq))
-    yield pd.DataFrame({"listing_id": [listing_id] * len(out_seq), "seq": out_seq, "t_us": out_t, "change": out_change})
+    yield pd.DataFrame(
+        {
+            "listing_id": [listing_id] * len(out_seq),
+            "seq": out_seq,
+            "t_us": out_t,
+            "change": out_change,
+            "old_price": pd.array(out_old, dtype="Float64"),
+            "new_price": pd.array(out_new, dtype="Float64"),
+        }
+    )
+
 
+def change_stream(events: DataFrame, with_prices: bool = False) -> DataFrame:
+    """Streaming ``listing_id, seq, event_time, change`` from a stream of change events.
 
-def change_stream(events: DataFrame) -> DataFrame:
-    """Streaming ``listing_id, seq, event_time, change`` from a stream of change events."""
+    ``with_prices`` adds ``old_price`` (the listing's price before the change, null for ``new``) and
+    ``new_price`` (its price after, null for ``deleted``).
+    """
     ev = events.select("listing_id", "seq", F.unix_micros("event_time").alias("t_us"), "op", "price")
     changes = ev.groupBy("listing_id").applyInPandasWithState(
         _advance, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return changes.select("listing_id", "seq", F.timestamp_micros("t_us").alias("event_time"), "change")
+    prices = ["old_price", "new_price"] if with_prices else []
+    return changes.select("listing_id", "seq", F.timestamp_micros("t_us").alias("event_time"), "change", *prices)
 
 
 def start_change_monitor(
@@ -92,6 +109,17 @@ def start_change_monitor(
     return with_trigger(writer, trigger).start()
 
 
+def start_price_drop_alerts(
+    events: DataFrame, output_dir: str, checkpoint_dir: str, min_drop: float = 0.10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Starts real-time price-cut alerts: the change monitor's ``modified`` changes that cut a positive
+    price by more than ``min_drop`` of it, as ``listing_id, seq, event_time, old_price, new_price,
+    drop_share``, appended to a parquet folder (exactly once per alert)."""
+    alerts = price_drops(change_stream(events, with_prices=True).where(F.col("change") == "modified"), min_drop)
+    writer = alerts.drop("change").writeStream.format("parquet").option("path", output_dir)
+    writer = writer.option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return with_trigger(writer, trigger).start()
+
 # ---- current listings, merged batch by batch ---------------------------------------------------------
 
 

@@ -45,6 +45,22 @@ def test_change_monitor_over_batches_and_a_restart_equals_batch(spark, tmp_path)
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
 
 
+def test_price_drop_alerts_over_batches_and_a_restart_equal_batch(spark, tmp_path):
+    src = data_dir("odd")
+    staged = str(tmp_path / "in")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # the monitor's feed is defined in arrival (seq) order, so it is cut in that order
+    stage(src, "listing_events", staged, CHUNKS, 0, 2, order_by="seq")
+    drain(listing_state.start_price_drop_alerts(events_stream(spark, staged), out, ckpt, 0.05, DRAIN_TRIGGER))
+    stage(src, "listing_events", staged, CHUNKS, 2, CHUNKS, order_by="seq")
+    drain(listing_state.start_price_drop_alerts(events_stream(spark, staged), out, ckpt, 0.05, DRAIN_TRIGGER))
+    streamed = spark.read.parquet(out)
+    events = spark.read.parquet(os.path.join(src, "listing_events.parquet"))
+    changes = cf.monitor_changes(events, with_prices=True).where(F.col("change") == "modified")
+    batch = cf.price_drops(changes, 0.05).drop("change")
+    assert batch.count() > 0
+    assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
+
 def test_current_listings_merged_per_batch_equal_batch_even_with_a_replay(spark, tmp_path):
     src = data_dir("odd")
     staged = stage(src, "listing_events", str(tmp_path / "in"), CHUNKS)

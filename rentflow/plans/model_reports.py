@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +40,23 @@ def train_price_regression(
 
 
 def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The saved model at ``model_path``; trained and saved there first when absent."""
+    """The saved model at ``model_path``; trained and saved there first when absent (or when no path
+    is given, into a new folder under the work root)."""
     path = model_path or fresh_dir(spark, "rent-model")
-    if not _exists(spark, path):
+    if model_path is None or not _saved(spark, path):
         train_model(spark, tables_dir, path)
     return pm.load_model(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) or os.path.exists(path)
+def _saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved at ``path`` (its metadata folder exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/metadata")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def score_current_listings(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

@@ -115,3 +115,11 @@ def test_random_split_covers_every_row(spark, trained):
     df = spark.createDataFrame(data[["listing_id", "price"]])
     counts = {r["split"]: r["count"] for r in pm.random_split(df, 0.7, seed=3).groupBy("split").count().collect()}
     assert sum(counts.values()) == len(data) and counts["train"] > counts["test"]
+
+
+def test_load_or_train_trains_once_then_loads(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    path = str(tmp_path / "model")
+    first = model_reports.load_or_train(spark, tables, path)
+    again = model_reports.load_or_train(spark, tables, path)  # saving again would refuse the existing path
+    assert first.stages[-1].coefficients == again.stages[-1].coefficients

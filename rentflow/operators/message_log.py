@@ -9,6 +9,7 @@ from rentflow.functions import first_field
 from rentflow.operators.joins import broadcast_if_small
 from rentflow.operators.sequences import HOT_ROWS, RANGE, RANGE_ROWS, next_row, scan_before, split_hot_keys
 
+
 def key_lines(lines: DataFrame) -> DataFrame:
     """Adds ``key``: the text before the first comma of ``value`` (the whole line when it has none)."""
     return lines.withColumn("key", first_field(F.col("value")))

@@ -57,6 +57,7 @@ def stream_price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: flo
     _drain(listing_state.start_price_drop_alerts(_events(spark, tables_dir), out, checkpoint, min_drop, DRAIN_TRIGGER))
     return spark.read.schema(PRICE_DROPS_SCHEMA).parquet(out)
 
+
 def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str = agg.EVENT_DELAY) -> DataFrame:
     """Changes per hourly event-time window: the change monitor feeds a windowed count stream."""
     changes, c1 = fresh_dir(spark, "changes"), fresh_dir(spark, "changes-ckpt")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentflow.functions import utc_date
 from rentflow.streaming import with_trigger
 
+
 def dedupe_replays(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drops replayed events (same ``seq``) from a stream.
 

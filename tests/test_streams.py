@@ -61,6 +61,7 @@ def test_price_drop_alerts_over_batches_and_a_restart_equal_batch(spark, tmp_pat
     assert batch.count() > 0
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
 
+
 def test_current_listings_merged_per_batch_equal_batch_even_with_a_replay(spark, tmp_path):
     src = data_dir("odd")
     staged = stage(src, "listing_events", str(tmp_path / "in"), CHUNKS)
@@ -109,6 +110,7 @@ def test_landing_spreads_a_one_date_batch_over_several_files(spark, tmp_path):
     landed = spark.read.parquet(table)
     assert landed.count() == landed.select("seq").distinct().count() == one_day.select("seq").distinct().count()
 
+
 def test_monitor_archive_survives_a_restart_without_loss_or_copies(spark, tmp_path, capsys):
     src = data_dir("sf0.01")
     staged = str(tmp_path / "in")

@@ -14,6 +14,8 @@ REPORTS = [
     change_reports.weekly_listing_inventory,
     change_reports.snapshot_event_reconciliation,
     change_reports.daily_change_counts,
+    change_reports.city_change_counts_monthly,
+    change_reports.listing_lifecycle_funnel,
     trend_reports.monthly_price_trend,
     trend_reports.late_event_share_by_day,
 ]

@@ -222,6 +222,26 @@ def amenity_rent_premium(rows: DataFrame, amenities: Sequence[str] = AMENITIES)
     return long.withColumn("premium", F.col("avg_with") - F.col("avg_without"))
 
 
+def listing_age(snapshots: DataFrame, old_after_days: float = 90.0) -> DataFrame:
+    """Per snapshot date and city key: how long the exported listings had been on the market.
+
+    A listing's age is the time from its ``posted_at`` to the end of the snapshot day (next midnight
+    UTC), in days of 86,400 seconds; listings without ``posted_at`` or a city are left out.  Columns:
+    ``snapshot_date, city, n_listings, avg_age_days, max_age_days, share_old`` (share older than
+    ``old_after_days``).  Exported copies count once; the counts are partial aggregations.
+    """
+    rows = with_city_key(snapshots.select("snapshot_date", "listing_id", "city", "posted_at").distinct())
+    day_end = (F.unix_date("snapshot_date").cast("long") + 1) * F.lit(86_400_000_000)
+    age = (day_end - F.unix_micros("posted_at")) / F.lit(86_400_000_000.0)
+    aged = rows.where(F.col("posted_at").isNotNull()).withColumn("_age", age)
+    return aged.groupBy("snapshot_date", "city").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.avg("_age").alias("avg_age_days"),
+        F.max("_age").alias("max_age_days"),
+        F.avg(F.when(F.col("_age") > F.lit(old_after_days), 1.0).otherwise(0.0)).alias("share_old"),
+    )
+
+
 def compare_snapshots(
     snapshots: DataFrame, old_date: str, new_date: str, columns: Sequence[str], tracked: Sequence[str] = TRACKED_COLUMNS
 ) -> DataFrame:

@@ -135,3 +135,9 @@ def amenity_rent_premium_by_city(
 ) -> DataFrame:
     """Mean rent with and without each amenity per city, and the difference (the amenity's premium)."""
     return snap.amenity_rent_premium(_rows(spark, tables_dir, snapshot_date, "city", "price", "amenities"))
+
+
+def listing_age_by_city(spark: SparkSession, tables_dir: str, old_after_days: float = 90.0) -> DataFrame:
+    """Age of the listed stock per quarterly snapshot and city: mean and maximum days since posting and
+    the share of listings older than ``old_after_days``."""
+    return snap.listing_age(read_table(spark, tables_dir, "listing_snapshots"), old_after_days)

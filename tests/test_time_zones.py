@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rentflow.plans import change_reports, trend_reports
+from rentflow.plans import change_reports, snapshot_reports, trend_reports
 from tests.conftest import data_dir
 from tests.frames import spark_rows
 
@@ -18,6 +18,7 @@ REPORTS = [
     change_reports.listing_lifecycle_funnel,
     trend_reports.monthly_price_trend,
     trend_reports.late_event_share_by_day,
+    snapshot_reports.listing_age_by_city,
 ]
 
 

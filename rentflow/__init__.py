@@ -2,7 +2,8 @@
 
 Packages:
 
-* ``functions`` - column expressions (comma split, number literals, city keys, UTC time buckets).
+* ``functions`` - column expressions (comma split, number literals, city keys, UTC time buckets,
+  great-circle distance).
 * ``sources``   - readers for the tables, raw text lines, topic logs and the keyed store.
 * ``sinks``     - writers for text pairs, JSON documents, keyed-store cells and topic logs.
 * ``operators`` - DataFrame-to-DataFrame transformations (parsing, aggregates, change tracking, ...).

@@ -95,7 +95,9 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def lifecycle_funnel(changes: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+def lifecycle_funnel(
+    changes: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS, events: DataFrame | None = None
+) -> DataFrame:
     """Market turnover per city key and UTC month from the change monitor's output (``with_city``).
 
     A listing's first ``new`` is a publication and every later ``new`` a relist.  Each removal carries
@@ -104,9 +106,11 @@ def lifecycle_funnel(changes: DataFrame, hot_rows: int = HOT_ROWS, range_rows: i
     n_removed, avg_days_on_market, avg_days_off_market``; cities are trimmed and lower-cased, and
     changes without a city are left out.  The scans per listing split very active listings into
     ranges, and the counts are partial aggregations, so neither a hot listing nor a hot city meets in
-    one task.
+    one task.  Passing the ``events`` the changes came from lets the hot-listing check count events
+    (a plain scan) instead of computing the changes twice.
     """
-    ch, split = split_hot_keys(changes, _KEY, F.col("seq"), hot_rows, range_rows)
+    stats = None if events is None else events.select("listing_id", "seq")
+    ch, split = split_hot_keys(changes, _KEY, F.col("seq"), hot_rows, range_rows, stats_from=stats)
     ch = scan_before(ch, _KEY, ["seq"], F.lit(1), "sum", "_n_before", split=split)
     opened = F.when(F.col("change") == "new", F.col("event_time"))
     ch = scan_before(ch, _KEY, ["seq"], opened, "last", "_listed_at", split=split)

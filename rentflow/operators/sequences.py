@@ -31,7 +31,12 @@ WHOLE_KEY = -1
 
 
 def split_hot_keys(
-    df: DataFrame, keys: Sequence[str], order_num: Column, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order_num: Column,
+    hot_rows: int = HOT_ROWS,
+    range_rows: int = RANGE_ROWS,
+    stats_from: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Adds ``_range``: -1 for ordinary keys, and for hot keys the index (from 0) of the row's range.
 
@@ -41,9 +46,13 @@ def split_hot_keys(
     broadcast, else joined by a shuffle.  ``order_num`` must never decrease along the scan order;
     ranges have equal width in ``order_num`` between the key's smallest and largest value, so they hold
     about ``range_rows`` rows each.
+
+    ``stats_from`` counts rows per key in another frame instead: a cheap source whose rows per key
+    bound those of ``df`` and whose ``order_num`` values span them (the raw events behind a derived
+    frame), so the counting job does not have to compute ``df`` a second time.
     """
     o = order_num.cast("long")
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+    stats = (df if stats_from is None else stats_from).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
     hot = stats.where(F.col("_n") > hot_rows)
     n_hot = hot.limit(MAX_BROADCAST_KEYS + 1).count()
     if n_hot == 0:

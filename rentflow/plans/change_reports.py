@@ -106,4 +106,5 @@ def listing_lifecycle_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publications, relists, modifications and removals per city and UTC month, with the mean days a
     removed listing was on the market and a relisted one was off it; market turnover from the change
     monitor's output (a removal counts in the city of the upsert it removes)."""
-    return cf.lifecycle_funnel(cf.monitor_changes(_events(spark, tables_dir), with_city=True))
+    events = _events(spark, tables_dir)
+    return cf.lifecycle_funnel(cf.monitor_changes(events, with_city=True), events=events)

@@ -36,6 +36,10 @@ TINY = {"hot_rows": 2, "range_rows": 1}
             "listing_lifecycle_funnel",
             lambda ev: cf.lifecycle_funnel(cf.monitor_changes(ev, with_city=True, **TINY), **TINY),
         ),
+        (
+            "listing_lifecycle_funnel",
+            lambda ev: cf.lifecycle_funnel(cf.monitor_changes(ev, with_city=True, **TINY), events=ev, **TINY),
+        ),
         ("weekly_listing_inventory", lambda ev: cf.weekly_inventory(ev, "2024-01-08 00:00:00", "2025-06-30 00:00:00", **TINY)),
     ],
 )

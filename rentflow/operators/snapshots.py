@@ -90,8 +90,10 @@ def top_cities(rows: DataFrame, k: int = 10, min_prices: int = 20) -> DataFrame:
 def price_outliers(rows: DataFrame, min_prices: int = 10, whisker: float = 1.5) -> DataFrame:
     """Listings priced outside ``[q1 - 1.5 IQR, q3 + 1.5 IQR]`` of their city (cities with enough prices).
 
-    The fences (one row per city) are broadcast when their row count allows, so a city holding a large
-    share of the listings is never gathered into one task by a join on city.
+    The fences are one row per city and come out of a shuffle, so adaptive execution measures them
+    before the join and broadcasts them when small (as they are at any scale with a bounded number of
+    cities); beyond its threshold the join stays a shuffle join whose skewed city partition adaptive
+    execution splits.  Counting the fences up front instead would compute the quantiles twice.
     """
     priced = with_city_key(rows).where(F.col("price").isNotNull())
     quartiles = exact_quantiles(priced, ["city"], "price", {"q1": 0.25, "q3": 0.75}).where(F.col("n") >= min_prices)
@@ -99,7 +101,7 @@ def price_outliers(rows: DataFrame, min_prices: int = 10, whisker: float = 1.5)
     fences = quartiles.select(
         "city", (F.col("q1") - whisker * spread).alias("low"), (F.col("q3") + whisker * spread).alias("high")
     )
-    flagged = priced.join(broadcast_if_small(fences), "city").where((F.col("price") < F.col("low")) | (F.col("price") > F.col("high")))
+    flagged = priced.join(fences, "city").where((F.col("price") < F.col("low")) | (F.col("price") > F.col("high")))
     return flagged.select("listing_id", "city", "price", "low", "high")
 
 

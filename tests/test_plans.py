@@ -43,9 +43,13 @@ def test_last_state_is_a_partial_aggregation_not_a_sort(spark):
 
 def test_per_city_sides_are_broadcast_not_shuffled_by_city(spark):
     tables = data_dir("sf0.01")
-    for report in (snapshot_reports.rent_by_distance_band, snapshot_reports.price_outliers_by_city):
-        plan = plan_of(report(spark, tables))
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, report.__name__
+    plan = plan_of(snapshot_reports.rent_by_distance_band(spark, tables))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # the outlier fences come out of a shuffle: adaptive execution measures and broadcasts them
+    outliers = snapshot_reports.price_outliers_by_city(spark, tables)
+    outliers.collect()  # runs this DataFrame's own adaptive plan, which explain then shows as final
+    final = plan_of(outliers)
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
 
 
 def test_amenity_premium_never_explodes_rows(spark):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.functions import first_field
-from rentflow.operators.joins import broadcast_if_small
 from rentflow.operators.sequences import HOT_ROWS, RANGE, RANGE_ROWS, next_row, scan_before, split_hot_keys
 
 
@@ -21,7 +20,9 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     ``(file_name, line_no)`` must be unique.  Lines are counted per file (a small table, one row per
     file) and each file's lines start after all lines of earlier files.  Inside a file whose line
     numbers are consecutive the position follows from ``line_no`` directly; only files with holes in
-    their numbering are counted in order (in line ranges when such a file is very large).
+    their numbering are counted in order (in line ranges when such a file is very large).  The file
+    table comes out of a shuffle, so adaptive execution measures it and broadcasts it to the join; the
+    check for very large files counts the raw lines, so neither computes the file table twice.
     """
     stats = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"), F.max("line_no").alias("_last")
@@ -29,9 +30,11 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     stats = stats.withColumn("_dense", F.col("_last") - F.col("_first") + 1 == F.col("_n"))
-    joined = lines.join(broadcast_if_small(stats.select("file_name", "_base", "_first", "_dense")), "file_name")
+    joined = lines.join(stats.select("file_name", "_base", "_first", "_dense"), "file_name")
     dense = joined.where(F.col("_dense")).withColumn("offset", F.col("_base") + F.col("line_no") - F.col("_first"))
-    sparse, split = split_hot_keys(joined.where(~F.col("_dense")), ["file_name"], F.col("line_no"))
+    sparse, split = split_hot_keys(
+        joined.where(~F.col("_dense")), ["file_name"], F.col("line_no"), stats_from=lines.select("file_name", "line_no")
+    )
     sparse = scan_before(sparse, ["file_name"], ["line_no"], F.lit(1), "sum", "_before", split=split)
     sparse = sparse.withColumn("offset", F.col("_base") + F.col("_before")).drop(RANGE, "_before")
     return dense.unionByName(sparse).drop("_base", "_first", "_dense")

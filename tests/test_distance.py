@@ -53,3 +53,27 @@ def test_bands_match_on_city_and_state_and_skip_unplaced_rows(spark):
     assert out[("AA", "avon", 5.0)].avg_km == pytest.approx(km_north(6 / 111.195), rel=1e-9)
     assert out[("AA", "avon", 20.0)].avg_km == pytest.approx(25.0, rel=1e-3)
     assert out[("BB", "avon", 0.0)].avg_price == 500.0
+
+
+def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    h = math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(
+        math.radians(lat2)
+    ) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(min(h, 1.0)))
+
+
+def test_distance_matches_a_plain_python_haversine(spark):
+    import random
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(500):
+        pairs.append((rng.uniform(-90, 90), rng.uniform(-180, 180), rng.uniform(-90, 90), rng.uniform(-180, 180)))
+    # poles, the antimeridian and antipodal points
+    pairs += [(90.0, 0.0, -90.0, 0.0), (0.0, 179.9, 0.0, -179.9), (10.0, 20.0, -10.0, -160.0), (45.0, 45.0, 45.0, 45.0)]
+    df = spark.createDataFrame(pairs, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    km = distance_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("km")
+    got = df.select("a", "b", "c", "d", km).collect()
+    for r in got:
+        assert r.km == pytest.approx(haversine(r.a, r.b, r.c, r.d), rel=1e-9, abs=1e-6)
+        assert 0.0 <= r.km <= math.pi * 6371.0 + 1e-6

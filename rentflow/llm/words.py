@@ -31,7 +31,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+# A random-looking number for each byte.
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -92,7 +93,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word."""
-        return hash_runs(_BYTE_CODES[self.data], self.starts, self.ends)
+        return hash_runs(BYTE_CODES[self.data], self.starts, self.ends)
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""

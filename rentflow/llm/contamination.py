@@ -70,6 +70,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     return per_doc.select("doc_id", "key", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), names.alias("items"))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no window of ``items``; see ``find_contamination``."""
+    hits = benchmark_hits(docs, items, window)
+    same = docs.doc_id.eqNullSafe(hits.doc_id) & (F.xxhash64(docs.text) == hits.key)
+    return docs.join(hits, same, "left_anti")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_hit, items) for every row of ``docs`` (doc_id, text) against ``items`` (item_id, text).
 

@@ -164,9 +164,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those that another document of their group stands for: the one that names it."""
+    """``docs`` without those that another document of their group stands for: the one that names it.
+
+    Rows that repeat both doc_id and text are kept once.  Rows without doc_id are kept.
+    """
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,7 +211,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["host", "model", "part", "lo", "hi"])
 
-    def region(shape: str, varying: list[int]) -> int:
+    def region(shape, varying):
         return _region(_shape(shape), set(varying))
 
     outlines = pages.select(_host().alias("host"), "html").mapInArrow(outline, "host STRING, shape STRING, prints ARRAY<BIGINT>")

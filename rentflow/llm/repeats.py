@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 columns = [part.column("row"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "kept", "n_words", "n_removed"])
 
-    joined = keyed.join(spans, ["doc", "tag"], "left").select("row", "text", "spans")
+    joined = keyed.drop("text").join(spans, ["doc", "tag"], "left").select("row", F.coalesce("row.text", F.lit("")).alias("text"), "spans")
     schema = f"row {docs.select(F.struct('*').alias('row')).schema['row'].dataType.simpleString()}, kept STRING, n_words BIGINT, n_removed BIGINT"
     return joined.mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ def value_ranks(
     rows at and above each value (a backward scan), so no group is ever gathered to join its total back.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("n_v"))
-    ranged, split = split_hot_keys(counts, group_cols, F.floor(F.col(value)), hot_rows, range_rows)
+    ranged, split = split_hot_keys(counts, group_cols, F.col(value), hot_rows, range_rows)
     below = scan_before(ranged, group_cols, [value], F.col("n_v"), "sum", "n_below", split=split)
     above = scan_before(below, group_cols, [value], F.col("n_v"), "sum", "_n_above", reverse=True, split=split)
     sized = above.withColumn("n", F.col("n_below") + F.col("n_v") + F.col("_n_above"))

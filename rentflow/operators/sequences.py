@@ -22,6 +22,9 @@ HOT_ROWS = 1_000_000
 # Rows per range of a split key.
 RANGE_ROWS = 250_000
 
+# Most ranges of one key.
+MAX_RANGES = 10_000
+
 # Largest number of hot keys whose range table is broadcast.
 MAX_BROADCAST_KEYS = 100_000
 
@@ -41,29 +44,28 @@ def split_hot_keys(
     """Adds ``_range``: -1 for ordinary keys, and for hot keys the index (from 0) of the row's range.
 
     Returns the frame and whether any key is hot.  Finding out runs one job: a partial aggregation of
-    row counts per key, counting hot keys up to a bound.  Without hot keys every row gets range -1
-    and no hot-key table is joined at all; with at most ``MAX_BROADCAST_KEYS`` of them their table is
-    broadcast, else joined by a shuffle.  ``order_num`` must never decrease along the scan order;
-    ranges have equal width in ``order_num`` between the key's smallest and largest value, so they hold
-    about ``range_rows`` rows each.
+    row counts per key.  Without hot keys every row gets range -1 and no hot-key table is joined at
+    all; with at most ``MAX_BROADCAST_KEYS`` of them their table is broadcast, else joined by a shuffle.
+    ``order_num`` is any number that never decreases along the scan order.  Ranges are cut at its measured
+    quantiles, so they hold about ``range_rows`` rows each even where the rows come in bursts.
 
     ``stats_from`` counts rows per key in another frame instead: a cheap source whose rows per key
     bound those of ``df`` and whose ``order_num`` values span them (the raw events behind a derived
     frame), so the counting job does not have to compute ``df`` a second time.
     """
-    o = order_num.cast("long")
-    stats = (df if stats_from is None else stats_from).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-    hot = stats.where(F.col("_n") > hot_rows)
-    n_hot = hot.limit(MAX_BROADCAST_KEYS + 1).count()
+    source = df if stats_from is None else stats_from
+    hot = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    n_hot, most = hot.agg(F.count(F.lit(1)), F.max("_n")).first()
     if n_hot == 0:
         return df.withColumn(RANGE, F.lit(WHOLE_KEY).cast("long")), False
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(range_rows) / F.col("_n")))
-    ranges = hot.select(*keys, F.col("_lo"), width.alias("_w"))
-    if n_hot <= MAX_BROADCAST_KEYS:
-        ranges = F.broadcast(ranges)
-    marked = df.join(ranges, list(keys), "left")
-    rng = F.when(F.col("_w").isNotNull(), F.floor((o - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(WHOLE_KEY))
-    return marked.withColumn(RANGE, rng.cast("long")).drop("_lo", "_w"), True
+    bounded = F.broadcast if n_hot <= MAX_BROADCAST_KEYS else lambda x: x
+    n_ranges = min(MAX_RANGES, -(-most // range_rows))
+    shares = [i / n_ranges for i in range(1, n_ranges)] or [1.0]
+    cuts = F.percentile_approx("_o", shares, 20 * n_ranges).alias("_cuts")
+    ranges = source.withColumn("_o", order_num).join(bounded(hot.select(*keys)), list(keys), "left_semi").groupBy(*keys).agg(cuts)
+    marked = df.withColumn("_o", order_num).join(bounded(ranges.withColumn("_hot", F.lit(True))), list(keys), "left")
+    earlier = F.size(F.filter(F.coalesce("_cuts", F.array().cast(ranges.schema["_cuts"].dataType)), lambda c: c < F.col("_o")))
+    return marked.withColumn(RANGE, F.when(F.col("_hot"), earlier).otherwise(WHOLE_KEY).cast("long")).drop("_o", "_cuts", "_hot"), True
 
 
 def _combine(op: str, inner: Column, carry: Column) -> Column:

@@ -1,7 +1,8 @@
 """Streaming jobs run over the tables: each stream is drained (``availableNow``) and its output read back.
 
 Every run gets new output and checkpoint folders under the work root, so the returned rows are exactly
-what one run of the job produced.  On a cluster the same ``start_*`` jobs run with the live trigger.
+what one run of the job produced.  A backlog is one micro-batch, however many files it has: files
+of a table written in batch are in no order of time, so a later batch would hold events that count as late.  On a cluster the same ``start_*`` jobs run with the live trigger.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
 from rentflow.streaming import landing, listing_state, monitor, scoring
 
-# Files read per micro-batch, so a drained backlog runs as a series of bounded batches: the state
-# function of a very active listing and the state store see one batch's events at a time.
-FILES_PER_BATCH = 1000
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
 PRICE_DROPS_SCHEMA = (
     "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, old_price DOUBLE, new_price DOUBLE, drop_share DOUBLE"
@@ -37,13 +35,13 @@ def _drain(query) -> None:
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "listing_events", max_files_per_trigger=FILES_PER_BATCH)
+    return stream_table(spark, tables_dir, "listing_events")
 
 
 def monitor_listing_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] = ("housing",)) -> DataFrame:
     """Archives every message of the subscribed topics as a quoted CSV record; returns the archive index."""
     archive, checkpoint = fresh_dir(spark, "archive"), fresh_dir(spark, "archive-ckpt")
-    messages = stream_table(spark, tables_dir, "feed_messages", max_files_per_trigger=FILES_PER_BATCH)
+    messages = stream_table(spark, tables_dir, "feed_messages")
     _drain(monitor.monitor(messages, topics, archive, checkpoint, trigger=DRAIN_TRIGGER))
     return monitor.read_archive_index(spark, archive)
 
@@ -67,8 +65,7 @@ def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str
     changes, c1 = fresh_dir(spark, "changes"), fresh_dir(spark, "changes-ckpt")
     _drain(listing_state.start_change_monitor(_events(spark, tables_dir), changes, c1, DRAIN_TRIGGER))
     counts, c2 = fresh_dir(spark, "change-counts"), fresh_dir(spark, "change-counts-ckpt")
-    reader = spark.readStream.schema(CHANGES_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    change_stream = reader.parquet(changes)
+    change_stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes)
     _drain(agg.start_change_counts(change_stream, counts, c2, delay=delay, trigger=DRAIN_TRIGGER))
     return read_latest(spark, counts, ["window_start", "change"])
 
@@ -104,7 +101,7 @@ def sliding_price_average_stream(spark: SparkSession, tables_dir: str, delay: st
 def message_throughput_per_hour(spark: SparkSession, tables_dir: str, delay: str = agg.EVENT_DELAY) -> DataFrame:
     """Messages and distinct keys per topic and hour of publication."""
     log, checkpoint = fresh_dir(spark, "throughput"), fresh_dir(spark, "throughput-ckpt")
-    messages = stream_table(spark, tables_dir, "feed_messages", max_files_per_trigger=FILES_PER_BATCH)
+    messages = stream_table(spark, tables_dir, "feed_messages")
     _drain(agg.start_message_throughput(messages, log, checkpoint, delay=delay, trigger=DRAIN_TRIGGER))
     return agg.read_message_throughput(spark, log)
 
@@ -112,7 +109,7 @@ def message_throughput_per_hour(spark: SparkSession, tables_dir: str, delay: str
 def stream_city_means_update(spark: SparkSession, tables_dir: str, topic: str = "housing") -> DataFrame:
     """Running mean price per city over the topic's messages."""
     log, checkpoint = fresh_dir(spark, "speed"), fresh_dir(spark, "speed-ckpt")
-    messages = stream_table(spark, tables_dir, "feed_messages", max_files_per_trigger=FILES_PER_BATCH)
+    messages = stream_table(spark, tables_dir, "feed_messages")
     _drain(agg.start_city_means(messages, topic, log, checkpoint, DRAIN_TRIGGER))
     return agg.read_city_means(spark, log)
 
@@ -122,7 +119,7 @@ def serving_city_average(spark: SparkSession, tables_dir: str, topic: str = "hou
     history_lines = read_table(spark, tables_dir, "price_lines").select("value")
     history = ex.parse_listings(history_lines, ex.NARROW, "drop").select("city", "price")
     view, checkpoint = fresh_dir(spark, "serving"), fresh_dir(spark, "serving-ckpt")
-    messages = stream_table(spark, tables_dir, "feed_messages", max_files_per_trigger=FILES_PER_BATCH)
+    messages = stream_table(spark, tables_dir, "feed_messages")
     _drain(agg.start_serving_view(history, messages, topic, view, checkpoint, DRAIN_TRIGGER))
     return agg.read_serving_view(spark, view)
 
@@ -132,7 +129,7 @@ def stream_means_to_keyed_store(spark: SparkSession, tables_dir: str, table: str
     base = read_table(spark, tables_dir, "store_puts")
     base_version = int(base.agg(F.max("version")).first()[0] or 0) + 1
     store, checkpoint = fresh_dir(spark, "store-stream"), fresh_dir(spark, "store-stream-ckpt")
-    means = stream_table(spark, tables_dir, "mean_feed", max_files_per_trigger=FILES_PER_BATCH)
+    means = stream_table(spark, tables_dir, "mean_feed")
     _drain(agg.start_means_to_keyed_store(means, store, table, base_version, checkpoint, DRAIN_TRIGGER))
     puts = base.unionByName(read_puts(spark, [store]))
     cells = newest_cells(puts.where(F.col("table_name") == table), ["avg_price"], keys=["row_key"])

@@ -42,16 +42,19 @@ def stream_table(
     schema: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """File stream over the parquet files of table ``name``.
+    """File stream over the parquet files of table ``name``, on any file system that Spark reads.
 
-    A table may be one file (``name.parquet``) or a folder of files; the stream picks up files of
-    that name pattern as they appear.  The schema is declared, never inferred.
+    A table may be one file (``name.parquet``) or a folder of files; the stream picks up files as they
+    appear there.  The schema is declared, never inferred.  A table without files is an error, so
+    that a mistyped path is not taken for an empty stream.  Without ``max_files_per_trigger``, a batch
+    holds all files that are there.
     """
     schema = schema or _STREAM_SCHEMAS[name]
     path = table_path(tables_dir, name)
+    if not spark.read.schema(schema).parquet(path).inputFiles():
+        raise FileNotFoundError(f"table {name} has no files in {path}")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    # A pattern that matches only this path: the stream source takes a plain path for a folder.
+    return reader.parquet(f"{path.removesuffix('t')}[t]")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentflow.functions import city_key, jvm_double_text
 from rentflow.operators import export_lines as ex
 from rentflow.operators.message_log import message_values
-from rentflow.sinks.batch_log import batch_path, batch_writer, read_latest, write_batch
+from rentflow.sinks.batch_log import BATCH_COLUMN, batch_writer, read_latest, read_log, write_batch
 from rentflow.sinks.keyed_store import put_rows, write_puts
 from rentflow.streaming import with_trigger
 
@@ -127,34 +127,22 @@ def read_city_means(spark: SparkSession, log_dir: str) -> DataFrame:
 def start_serving_view(
     history: DataFrame, messages: DataFrame, topic: str, view_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Serving view: batch totals of ``history`` combined with running stream totals per city.
+    """Serving view: batch totals of ``history`` next to running stream totals per city.
 
-    The batch totals are stored first (as batch -1); every micro-batch then stores, for the cities it
-    changed, the sum of both totals and counts.  Totals are added, never means, so the view equals the
-    mean over the union of both inputs.
+    The batch totals are stored as batch -1, replacing those of an earlier start; every micro-batch stores the
+    stream's own totals of the cities it changed.  They are added only on reading, so the view equals the
+    mean over the union of both inputs, also after the history was built anew.
     """
     write_batch(city_totals(history), view_dir, HISTORY_BATCH)
-    stored_history = messages.sparkSession.read.parquet(batch_path(view_dir, HISTORY_BATCH)).select(
-        "city", F.col("total").alias("h_total"), F.col("n_prices").alias("h_n")
-    )
-    stream_totals = city_totals(parsed_prices(messages.where(F.col("topic") == topic)))
-
-    def combine(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.join(stored_history, "city", "left").select(
-            "city",
-            (F.col("total") + F.coalesce(F.col("h_total"), F.lit(0.0))).alias("total"),
-            (F.col("n_prices") + F.coalesce(F.col("h_n"), F.lit(0))).alias("n_prices"),
-        )
-        write_batch(merged, view_dir, batch_id)
-
-    writer = stream_totals.writeStream.outputMode("update").foreachBatch(combine)
-    return with_trigger(writer.option("checkpointLocation", checkpoint_dir), trigger).start()
+    return start_city_means(messages, topic, view_dir, checkpoint_dir, trigger)
 
 
 def read_serving_view(spark: SparkSession, view_dir: str) -> DataFrame:
     """Mean price per city over history and stream."""
-    latest = read_latest(spark, view_dir, ["city"])
-    return latest.select("city", (F.col("total") / F.col("n_prices")).alias("avg_price"), "n_prices")
+    parts = read_log(spark, view_dir).groupBy("city", F.col(BATCH_COLUMN) == HISTORY_BATCH)
+    latest = parts.agg(F.max(F.struct(BATCH_COLUMN, "total", "n_prices")).alias("r"))
+    totals = latest.groupBy("city").agg(F.sum("r.total").alias("total"), F.sum("r.n_prices").alias("n_prices"))
+    return totals.select("city", (F.col("total") / F.col("n_prices")).alias("avg_price"), "n_prices")
 
 
 # ---- city means into the keyed store -------------------------------------------------------------------

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rentflow.functions import utc_date
 from rentflow.streaming import with_trigger
 
+# Files per date and micro-batch, at most.
+DATE_SLICES = 4
+
 
 def dedupe_replays(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drops replayed events (same ``seq``) from a stream.
@@ -35,19 +38,16 @@ def start_landing(
     checkpoint_dir: str,
     trigger: dict | None = None,
     horizon: str | None = None,
-    write_tasks: int | None = None,
+    slices: int = DATE_SLICES,
 ) -> StreamingQuery:
     """Appends distinct events to a parquet table partitioned by ``event_date`` (exactly once).
 
-    Each micro-batch is range-partitioned on ``(event_date, seq)`` into ``write_tasks`` slices
-    (default: the shuffle partition count) before writing.  A backfill spanning many dates gives each
-    task a contiguous run of dates, so a batch writes about one file per date plus one per slice
-    boundary instead of one per task and date; a live batch whose events nearly all share today's
-    date is still cut into ``write_tasks`` slices by ``seq`` instead of landing in a single task.
+    Each micro-batch is dealt out by date and by ``seq`` modulo ``slices`` before writing: a backfill
+    writes at most ``slices`` files per date, and a live batch whose events nearly all share today's date
+    is still written by several tasks.  Dealing by hash needs no sample of the batch, so the state
+    behind the replay removal runs once.
     """
-    rows = landed(events, horizon)
-    key = [F.col("event_date"), F.col("seq")]
-    rows = rows.repartitionByRange(write_tasks, *key) if write_tasks else rows.repartitionByRange(*key)
+    rows = landed(events, horizon).repartition("event_date", F.pmod(F.col("seq"), F.lit(slices)))
     writer = rows.writeStream.format("parquet").partitionBy("event_date")
     writer = writer.option("path", table_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     return with_trigger(writer, trigger).start()

@@ -92,3 +92,16 @@ def test_value_ranks_split_into_value_ranges_match_window_ranks(spark):
     plain = plain.join(plain.groupBy("city").agg(F.sum("n_v").alias("n")), "city")
     cols = ["city", "price", "n_v", "n_below", "n"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in plain.select(cols).collect())
+
+
+def test_bursts_and_long_spans_are_split_evenly(spark):
+    """A key with a year and a half of events in microseconds, half of them within one minute."""
+    from rentflow.operators.sequences import RANGE_ROWS
+
+    minute, span = 60_000_000, 547 * 86_400_000_000
+    df = spark.range(4000).selectExpr("1L AS k", f"CASE WHEN id % 2 = 0 THEN id * {minute // 4000} ELSE id * {span // 4000} END AS t")
+    split, hot = split_hot_keys(df, ["k"], F.col("t"), hot_rows=100, range_rows=400)
+    sizes = [r["count"] for r in split.groupBy("_range").count().collect()]
+    assert hot and len(sizes) >= 9 and max(sizes) <= 800
+    whole, _ = split_hot_keys(df, ["k"], F.col("t"), hot_rows=2, range_rows=RANGE_ROWS)
+    assert previous_row(whole, ["k"], ["t"], ["t"], "p").where("p IS NULL").count() == 1

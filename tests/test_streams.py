@@ -102,11 +102,11 @@ def test_landing_spreads_a_one_date_batch_over_several_files(spark, tmp_path):
     staged = str(tmp_path / "in" / "listing_events.parquet")
     one_day.write.parquet(staged)
     table, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
-    drain(landing.start_landing(events_stream(spark, str(tmp_path / "in")), table, ckpt, DRAIN_TRIGGER, write_tasks=4))
+    drain(landing.start_landing(events_stream(spark, str(tmp_path / "in")), table, ckpt, DRAIN_TRIGGER, slices=16))
     dates = [d for d in os.listdir(table) if d.startswith("event_date=")]
     assert dates == ["event_date=2024-12-24"]
     files = [f for f in os.listdir(os.path.join(table, dates[0])) if f.endswith(".parquet")]
-    assert len(files) == 4
+    assert len(files) >= 4
     landed = spark.read.parquet(table)
     assert landed.count() == landed.select("seq").distinct().count() == one_day.select("seq").distinct().count()
 
@@ -181,6 +181,36 @@ def test_serving_view_restarted_midway_counts_nothing_twice(spark, tmp_path):
     assert_same_rows(spark_rows(agg.read_serving_view(spark, view)), duckdb_rows(src, SQL["serving_city_average"]))
 
 
+def test_serving_view_follows_a_rebuilt_history_without_new_messages(spark, tmp_path):
+    rows = [("housing", 0, 0, "1", "1,300,reno")]
+    messages = str(tmp_path / "in" / "feed_messages.parquet")
+    spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, key STRING, value STRING").write.parquet(messages)
+    view, ckpt = str(tmp_path / "view"), str(tmp_path / "ckpt")
+    for prices in ([100.0], [100.0, 500.0]):
+        history = spark.createDataFrame([("reno", p) for p in prices], "city STRING, price DOUBLE")
+        feed = stream_table(spark, str(tmp_path / "in"), "feed_messages")
+        drain(agg.start_serving_view(history, feed, "housing", view, ckpt, DRAIN_TRIGGER))
+    assert [tuple(r) for r in agg.read_serving_view(spark, view).collect()] == [("reno", 300.0, 3)]
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_drains_count_every_event_of_many_files_in_any_order(spark, tmp_path, scheme):
+    from rentflow.plans import live_reports
+
+    src = data_dir("odd")
+    for name in ("listing_events", "feed_messages"):
+        table = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        table.repartition(40).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("windowed_city_price_stream", "message_throughput_per_hour", "stream_listing_changes"):
+        report = getattr(live_reports, name)
+        assert_same_rows(spark_rows(report(spark, f"{scheme}{tmp_path}")), spark_rows(report(spark, src)))
+
+
+def test_a_stream_over_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|no files"):
+        stream_table(spark, str(tmp_path), "feed_messages")
+
+
 def test_keyed_store_stream_restarted_and_replayed_batch_change_nothing(spark, tmp_path):
     from rentflow.sources.keyed_store import newest_cells, read_puts
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.components import connected_components
@@ -35,8 +35,14 @@ def _shingle_hashes(text: bytes, shingle_words: int) -> list[int]:
     return [digest(view[s:e], HASH_SEED) for s, e in zip(starts, ends[k - 1 :].tolist(), strict=True)]
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp): a 64-bit SimHash of each whole text of ``docs``, as a signed long.
+    """(doc_id, row_key, fp): a 64-bit SimHash of each whole text of ``docs``, as a signed long.
+
+    ``row_key`` is a hash of doc_id and text, which tells rows with the same doc_id apart.
 
     A bit is 1 if it is set in over half of the shingle hashes, repeats included.  Texts without words
     (null, empty, white space) get 0.
@@ -54,9 +60,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                     bits = np.unpackbits(flat.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
                     set_bits = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
                     fps[full] = np.packbits(2 * set_bits > sizes[:, None], axis=1).view(">u8").ravel()
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+                columns = [part.column("doc_id").cast(pa.int64()), part.column("row_key"), pa.array(fps.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id BIGINT, fp BIGINT")
+    return docs.select("doc_id", "text", _row_key().alias("row_key")).mapInArrow(run, "doc_id BIGINT, row_key BIGINT, fp BIGINT")
 
 
 def _trie_links(codes: np.ndarray, groups: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -147,8 +154,9 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) for each row of ``docs`` (doc_id, text).
+    """(doc_id, row_key, fp, root, component_id) for each row of ``docs`` (doc_id, text).
 
+    ``root`` is the fingerprint that names the group, ``component_id`` its smallest doc_id.
     Fingerprints link at ``max_bits`` or fewer differing bits; component_id is the smallest doc_id that
     links reach from the row, itself included.  Texts without words share fingerprint 0 and link like any
     other.  Repeated rows are returned as often as they occur; a null doc_id gets a component but never
@@ -159,17 +167,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     roots = connected_components(fingerprint_links(first, max_bits)).withColumnRenamed("node", "fp")
     joined = first.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = joined.join(smallest, "root").select("fp", "root", "component_id")
+    return prints.join(named, "fp").select("doc_id", "row_key", "fp", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those that another document of their group stands for: the one that names it.
+    """One row of ``docs`` for each of its ``groups``: the one with the smallest doc_id.
 
-    Rows that repeat both doc_id and text are kept once.  Rows without doc_id are kept.
+    Among rows that share this doc_id, the text with the least hash stays.  A null doc_id comes last.
     """
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("r"))
+    kept = first.select(F.col("r.row_key").alias("_row_key"))
+    rows = docs.withColumn("_row_key", _row_key()).join(kept, "_row_key", "left_semi")
+    return rows.dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

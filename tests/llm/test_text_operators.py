@@ -69,7 +69,8 @@ def test_fingerprint_groups_equal_a_comparison_of_all_pairs(spark):
     groups = near_duplicate_groups(docs)
     assert ordered((r.doc_id, r.fp % 2**64, r.component_id) for r in groups.collect()) == ordered(expected)
     kept = keep_one_per_group(docs, groups)
-    assert {r.doc_id for r in kept.collect() if r.doc_id is not None} == {min(s) for s in smallest.values() if s}
+    assert kept.columns == docs.columns
+    assert ordered(r.doc_id for r in kept.collect()) == ordered(min(s, default=None) for s in smallest.values())
 
 
 def test_contamination_equals_a_search_for_every_window(spark):

@@ -2,7 +2,8 @@
 
 Every run gets new output and checkpoint folders under the work root, so the returned rows are exactly
 what one run of the job produced.  A backlog is one micro-batch, however many files it has: files
-of a table written in batch are in no order of time, so a later batch would hold events that count as late.  On a cluster the same ``start_*`` jobs run with the live trigger.
+of a table written in batch are in no order of time, so a later
+batch would hold events that count as late.  On a cluster the same ``start_*`` jobs run with the live trigger.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str
     counts, c2 = fresh_dir(spark, "change-counts"), fresh_dir(spark, "change-counts-ckpt")
     change_stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes)
     _drain(agg.start_change_counts(change_stream, counts, c2, delay=delay, trigger=DRAIN_TRIGGER))
-    return read_latest(spark, counts, ["window_start", "change"])
+    return read_latest(spark, counts, agg.CHANGE_KEYS)
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ when a stream is drained is reported too, and late events within the watermark u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +24,16 @@ from rentflow.streaming import with_trigger
 HISTORY_BATCH = -1
 # Watermark delay on event time; events arrive up to four days late, so a week keeps every one.
 EVENT_DELAY = "7 days"
+# Columns that identify a row in the logs of city prices, change counts and message counts.
+WINDOW_KEYS = ["city", "window_start"]
+CHANGE_KEYS = ["window_start", "change"]
+MESSAGE_KEYS = ["topic", "window_start", "key"]
 
 
-def _start_update(agg: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(batch_writer(log_dir))
+def _start_update(
+    agg: DataFrame, keys: Sequence[str], log_dir: str, checkpoint_dir: str, trigger: dict | None
+) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(batch_writer(log_dir, keys))
     return with_trigger(writer.option("checkpointLocation", checkpoint_dir), trigger).start()
 
 
@@ -49,12 +57,13 @@ def start_windowed_city_prices(
     delay: str = EVENT_DELAY, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Starts a windowed city-price aggregation writing its updates to ``log_dir``."""
-    return _start_update(windowed_city_prices(events, duration, slide, delay), log_dir, checkpoint_dir, trigger)
+    prices = windowed_city_prices(events, duration, slide, delay)
+    return _start_update(prices, WINDOW_KEYS, log_dir, checkpoint_dir, trigger)
 
 
 def read_windowed_city_prices(spark: SparkSession, log_dir: str) -> DataFrame:
     """Latest value of every (city, window)."""
-    return read_latest(spark, log_dir, ["city", "window_start"])
+    return read_latest(spark, log_dir, WINDOW_KEYS)
 
 
 def change_counts(changes: DataFrame, duration: str = "1 hour", delay: str = EVENT_DELAY) -> DataFrame:
@@ -69,7 +78,7 @@ def start_change_counts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Starts counting changes per window into ``log_dir``."""
-    return _start_update(change_counts(changes, duration, delay), log_dir, checkpoint_dir, trigger)
+    return _start_update(change_counts(changes, duration, delay), CHANGE_KEYS, log_dir, checkpoint_dir, trigger)
 
 
 def message_key_counts(messages: DataFrame, duration: str = "1 hour", delay: str = EVENT_DELAY) -> DataFrame:
@@ -86,12 +95,12 @@ def start_message_throughput(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Starts the per-topic throughput monitor; counts are kept per key so distinct keys stay exact."""
-    return _start_update(message_key_counts(messages, duration, delay), log_dir, checkpoint_dir, trigger)
+    return _start_update(message_key_counts(messages, duration, delay), MESSAGE_KEYS, log_dir, checkpoint_dir, trigger)
 
 
 def read_message_throughput(spark: SparkSession, log_dir: str) -> DataFrame:
     """Messages and distinct non-null keys per topic and window."""
-    per_key = read_latest(spark, log_dir, ["topic", "window_start", "key"])
+    per_key = read_latest(spark, log_dir, MESSAGE_KEYS)
     return per_key.groupBy("topic", "window_start").agg(
         F.sum("n").cast("long").alias("n_messages"), F.count("key").alias("n_keys")
     )
@@ -115,7 +124,7 @@ def start_city_means(
 ) -> StreamingQuery:
     """Speed layer: running price totals per city over one topic, changed cities emitted each batch."""
     totals = city_totals(parsed_prices(messages.where(F.col("topic") == topic)))
-    return _start_update(totals, log_dir, checkpoint_dir, trigger)
+    return _start_update(totals, ["city"], log_dir, checkpoint_dir, trigger)
 
 
 def read_city_means(spark: SparkSession, log_dir: str) -> DataFrame:

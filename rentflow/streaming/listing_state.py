@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentflow.operators.change_feed import DELETE, STATE_COLUMNS, UPSERT, price_drops
-from rentflow.sinks.batch_log import read_log, write_batch
+from rentflow.sinks.batch_log import BATCH_COLUMN, COMPACT_EVERY, compact_log, read_log, write_batch
 from rentflow.streaming import with_trigger
 
 _CHANGE_SCHEMA = "listing_id BIGINT, seq BIGINT, t_us BIGINT, change STRING, old_price DOUBLE, new_price DOUBLE"
@@ -120,6 +120,7 @@ def start_price_drop_alerts(
     writer = writer.option("checkpointLocation", checkpoint_dir).outputMode("append")
     return with_trigger(writer, trigger).start()
 
+
 # ---- current listings, merged batch by batch ---------------------------------------------------------
 
 
@@ -130,18 +131,21 @@ def _newest_in_batch(batch: DataFrame) -> DataFrame:
 
 
 def start_current_listings(
-    events: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    events: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Merges each micro-batch of change events into the current listings table at ``table_dir``.
 
     Each batch adds, per listing it touches, the listing's newest event of that batch (deletes
     included, as tombstones).  Readers keep per listing the newest row by ``(event_time, seq)``, so a
     late event loses to the stored state, a newer upsert replaces the row and a newer delete removes
-    it.  A replayed batch rewrites its own folder and changes nothing.
+    it.  A replayed batch rewrites its own folder and changes nothing.  After each ``compact_every``
+    batches the newest rows of all batches are merged into a new base table.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(_newest_in_batch(batch), table_dir, batch_id)
+        merged = lambda rows: _newest_in_batch(rows).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        compact_log(batch.sparkSession, table_dir, batch_id, merged, compact_every)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, trigger).start()

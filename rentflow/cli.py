@@ -2,11 +2,14 @@
 
 Jobs:
 
-* ``city-means-text INPUT OUTPUT [--on-bad fail|drop]`` - wide export files to ``(city,mean)`` text.
+* ``city-means-text INPUT OUTPUT [--on-bad fail|drop] [--quarantine FOLDER]`` - wide export files to
+  ``(city,mean)`` text.
 * ``city-means-keyed INPUT STORE [--table housing]`` - narrow files upserted into the keyed store.
 * ``city-means-docs INPUT COLLECTION`` - wide export files appended as JSON documents.
 * ``publish INPUT TOPIC_LOG [--topic housing] [--format parquet|kafka]`` - every line to a topic.
-* ``monitor TOPIC_LOG ARCHIVE CHECKPOINT [--topics housing,...] [--drain]`` - archive a topic stream.
+* ``monitor SOURCE ARCHIVE CHECKPOINT [--topics housing,...] [--format parquet|kafka] [--drain]`` - archive
+  topics; SOURCE is a topic log or, for Kafka, the bootstrap server list.
+* ``train CSV MODEL`` - fit the rent model to a CSV file with a header and save it.
 * ``report NAME TABLES OUTPUT`` - any report over a folder of tables, written as parquet.
 
 The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or the Spark defaults.
@@ -53,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--on-bad", default="fail", choices=["fail", "drop"])
+    p.add_argument("--quarantine", help="new folder for bad lines (default: OUTPUT-quarantine)")
     p = sub.add_parser("city-means-keyed")
     p.add_argument("input")
     p.add_argument("store")
@@ -66,11 +70,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topic", default="housing")
     p.add_argument("--format", default="parquet")
     p = sub.add_parser("monitor")
-    p.add_argument("topic_log")
+    p.add_argument("source")
     p.add_argument("archive")
     p.add_argument("checkpoint")
     p.add_argument("--topics", default="housing")
+    p.add_argument("--format", default="parquet", choices=["parquet", "kafka"])
     p.add_argument("--drain", action="store_true", help="process what is there and stop")
+    p = sub.add_parser("train")
+    p.add_argument("csv")
+    p.add_argument("model")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("tables")
@@ -81,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     from rentflow.plans import export_reports, message_reports
 
     if args.job == "city-means-text":
-        export_reports.city_means_to_text(spark, args.input, args.output, args.on_bad)
+        export_reports.city_means_to_text(spark, args.input, args.output, args.on_bad, args.quarantine)
     elif args.job == "city-means-keyed":
         export_reports.city_means_to_keyed_store(spark, args.input, args.store, args.table)
     elif args.job == "city-means-docs":
@@ -89,12 +97,21 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "publish":
         message_reports.publish_file(spark, args.input, args.target, args.topic, args.format)
     elif args.job == "monitor":
+        from rentflow.sources.kafka import stream_kafka
         from rentflow.sources.tables import FEED_MESSAGES_SCHEMA
         from rentflow.streaming import DRAIN_TRIGGER, monitor
 
-        stream = spark.readStream.schema(FEED_MESSAGES_SCHEMA).parquet(args.topic_log)
+        topics = args.topics.split(",")
+        if args.format == "kafka":
+            stream = stream_kafka(spark, args.source, topics)
+        else:
+            stream = spark.readStream.schema(FEED_MESSAGES_SCHEMA).parquet(args.source)
         trigger = DRAIN_TRIGGER if args.drain else None
-        monitor.monitor(stream, args.topics.split(","), args.archive, args.checkpoint, trigger=trigger).awaitTermination()
+        monitor.monitor(stream, topics, args.archive, args.checkpoint, trigger=trigger).awaitTermination()
+    elif args.job == "train":
+        from rentflow.plans.model_reports import train_from_csv
+
+        train_from_csv(spark, args.csv, args.model).show()
     elif args.job == "report":
         _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.output)
 

@@ -89,14 +89,23 @@ def city_means(listings: DataFrame) -> DataFrame:
 # ---- batch jobs with an input path ------------------------------------------------------------------
 
 
-def city_means_to_text(spark: SparkSession, input_path: str, output_dir: str, on_bad: str = "fail") -> None:
+def _write_city_means(lines: DataFrame, output_dir: str, on_bad: str, quarantine_dir: str) -> None:
+    if on_bad == "drop":
+        ex.bad_lines(lines, ex.WIDE).write.mode("errorifexists").parquet(quarantine_dir)
+    write_pairs_text(city_means(ex.parse_listings(lines, ex.WIDE, on_bad)), output_dir)
+
+
+def city_means_to_text(
+    spark: SparkSession, input_path: str, output_dir: str, on_bad: str = "fail", quarantine_dir: str | None = None
+) -> None:
     """Job: mean price per city of wide export files under ``input_path`` as ``(city,mean)`` text lines.
 
-    Fails if ``output_dir`` exists.  With ``on_bad="drop"`` bad lines are left out (see
-    ``quarantine_bad_lines`` for keeping them).
+    Fails if ``output_dir`` exists.  With ``on_bad="drop"`` bad lines do not count; they are written with
+    their file and the reason to ``quarantine_dir``, a new folder, by default ``output_dir`` with
+    ``-quarantine`` after its name.
     """
-    listings = ex.parse_listings(read_lines(spark, input_path), ex.WIDE, on_bad)
-    write_pairs_text(city_means(listings), output_dir)
+    quarantine_dir = quarantine_dir or f"{output_dir.rstrip('/')}-quarantine"
+    _write_city_means(read_lines(spark, input_path), output_dir, on_bad, quarantine_dir)
 
 
 def city_means_to_documents(spark: SparkSession, input_path: str, collection: str, on_bad: str = "drop") -> None:
@@ -117,10 +126,12 @@ def city_means_to_keyed_store(
 
 
 def batch_city_means_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean price per city of the wide lines, written as ``(city,mean)`` text and read back."""
-    listings = ex.parse_listings(_wide(spark, tables_dir), ex.WIDE, "drop")
+    """Mean price per city of the wide lines, written as ``(city,mean)`` text and read back.
+
+    Bad lines go to a quarantine folder next to the text.
+    """
     target = fresh_dir(spark, "city-means-text")
-    write_pairs_text(city_means(listings), target)
+    _write_city_means(_wide(spark, tables_dir), target, "drop", f"{target}-quarantine")
     return read_pairs_text(spark, target)
 
 

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from rentflow.operators import message_log as ml
 from rentflow.plans.workspace import fresh_dir
-from rentflow.sinks.topic_log import publish
+from rentflow.sinks.topic_log import TOPIC_LOG_SCHEMA, publish
 from rentflow.sources import read_lines, read_table
 
-TOPIC_LOG_SCHEMA = "topic STRING, partition INT, offset BIGINT, key STRING, value STRING"
-
 
 def publish_lines(lines: DataFrame, target: str, topic: str = "housing", fmt: str = "parquet") -> None:
     """Publishes every line (headers and malformed lines included) keyed by its first field.
 
-    ``lines`` needs ``file_name``, ``line_no`` and ``value``; offsets follow file and line order.
+    ``lines`` needs ``file_name``, ``line_no`` and ``value``; offsets follow file and line order,
+    after those that the topic already has.
     """
     messages = ml.key_lines(ml.line_offsets(lines))
     publish(messages.select("offset", "key", "value"), target, topic, fmt)

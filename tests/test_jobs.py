@@ -46,6 +46,17 @@ def test_city_means_to_text_fails_on_a_bad_line(spark, tmp_path):
         export_reports.city_means_to_text(spark, src, str(tmp_path / "out"))
 
 
+def test_city_means_to_text_quarantines_each_bad_line_once(spark, tmp_path):
+    bad = [("short,line", "too_few_fields"), (wide("9,call,reno"), "bad_price"), (wide("9,call,reno"), "bad_price")]
+    src = write_files(tmp_path / "in", {"a.csv": [wide(v) for v in NARROW] + [bad[0][0]], "b.csv": [b[0] for b in bad[1:]]})
+    out = str(tmp_path / "out")
+    export_reports.city_means_to_text(spark, src, out, "drop")
+    rows = spark.read.parquet(f"{out}-quarantine").collect()
+    assert sorted((r["value"], r["reason"]) for r in rows) == sorted(bad)
+    assert sorted(os.path.basename(r["file_name"]) for r in rows) == ["a.csv", "b.csv", "b.csv"]
+    assert read_pairs_text(spark, out).count() == 3
+
+
 def test_documents_append_and_rerun_duplicates(spark, tmp_path):
     src = write_files(tmp_path / "in", {"a.csv": [wide(v) for v in NARROW]})
     coll = str(tmp_path / "coll")
@@ -79,6 +90,39 @@ def test_publish_file_keys_every_line_in_order(spark, tmp_path):
     ]
 
 
+def test_a_second_publish_continues_the_offsets(spark, tmp_path):
+    src = write_files(tmp_path / "in", {"a.csv": ["1,10,reno", "2,20,reno"]})
+    target = str(tmp_path / "topic")
+    for topic in ("housing", "housing", "other"):
+        message_reports.publish_file(spark, src, target, topic)
+    got = sorted((r["topic"], r["offset"], r["key"]) for r in spark.read.parquet(target).collect())
+    assert got == [("housing", 0, "1"), ("housing", 1, "2"), ("housing", 2, "1"), ("housing", 3, "2"), ("other", 0, "1"), ("other", 1, "2")]
+
+
+def test_messages_of_a_key_reach_the_sink_in_order_from_one_task(spark):
+    from rentflow.sinks.topic_log import in_key_order
+
+    messages = spark.range(1000, numPartitions=5).selectExpr("999 - id AS offset", "CAST(id % 7 AS STRING) AS key", "'x' AS value")
+    rows = in_key_order(messages).selectExpr("*", "spark_partition_id() AS task").collect()
+    for key in range(7):
+        own = [r for r in rows if r["key"] == str(key)]
+        assert len({r["task"] for r in own}) == 1 and [r["offset"] for r in own] == sorted(r["offset"] for r in own)
+
+
+def test_kafka_stream_subscribes_to_all_topics(spark):
+    from unittest.mock import MagicMock
+
+    from rentflow.sources.kafka import stream_kafka
+
+    session = MagicMock()  # stands for a session with the Kafka connector
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    stream_kafka(session, "a:9092,b:9092", ["housing", "housing_rt"], {"startingOffsets": "earliest"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert [c.args for c in reader.option.call_args_list] == [("kafka.bootstrap.servers", "a:9092,b:9092"), ("subscribe", "housing,housing_rt")]
+    reader.options.assert_called_once_with(startingOffsets="earliest")
+
+
 def test_line_offsets_handle_holes_in_line_numbers(spark):
     from rentflow.operators.message_log import line_offsets
 

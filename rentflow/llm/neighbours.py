@@ -18,6 +18,8 @@ ROTATIONS = 2
 # Share of true neighbours in the sample that the search radius covers.
 COVERED = 0.98
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
+# Relative error of a matrix product, generously.
+ROUNDING = 1e-9
 
 _BITS_SET = np.bitwise_count(np.arange(256, dtype=np.uint8))
 _NEAR = _BITS_SET[np.arange(256)[:, None] ^ np.arange(256)]  # distance between any two bytes
@@ -109,10 +111,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
             for query_id, vector, near in zip(query_ids[some], q[some], close, strict=True):
                 near = near & (ids != query_id)
                 at = np.flatnonzero(near if near.sum() >= k else ids != query_id)
-                scores = x[at] @ vector
                 if len(at) > k:
-                    enough = scores >= np.partition(scores, -k)[-k]
-                    at, scores = at[enough], scores[enough]
+                    rough = x[at] @ vector
+                    at = at[rough >= np.partition(rough, -k)[-k] - ROUNDING * (1 + np.abs(rough).max())]
+                scores = (x[at] * vector).sum(axis=1)  # unlike a matrix product, the same for equal vectors wherever they stand
                 best = np.lexsort((ids[at], -scores))[:k]
                 for column, values in zip(out, (np.full(len(best), query_id), ids[at[best]], scores[best]), strict=True):
                     column.append(values)

@@ -14,7 +14,7 @@ SHARDS = 8
 # Ranges for each shard, and sampled keys for each range.
 RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 20
-# Rows that are numbered together.
+# Most rows, about, that are numbered together.
 SLICE_ROWS = 1_000_000
 LEAST_SLICES = 16
 
@@ -69,7 +69,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         heapq.heappush(lightest, (held - size, shard))
         shard_of[at][part:] = [shard]
     choices = F.get(F.lit(shard_of).cast("array<array<int>>"), "range")
-    slices = max(LEAST_SLICES, -(-n_rows // (ranges * SLICE_ROWS)))
+    slices = max(LEAST_SLICES, -(-n_rows // SLICE_ROWS))  # a range may hold most rows, if they are short
     part = lambda n, seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
     rows = facts.withColumn("range", _range_of(splitters))
     rows = rows.withColumn("shard", F.get(choices, part(F.size(choices), 1))).withColumn("slice", part(F.lit(slices), 2))

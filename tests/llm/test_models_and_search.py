@@ -50,6 +50,7 @@ def test_neighbours_are_mostly_the_true_ones(spark):
         scores = x @ x[query]
         assert [r["rank"] for r in some] == list(range(1, 21))
         assert [(-r.score, r.vec_id) for r in some] == sorted((-r.score, r.vec_id) for r in some)
+        assert len({r.score for r in some if 700 <= r.vec_id < 720 and r.vec_id != query}) <= 1  # equal vectors
         assert all(r.vec_id != query and abs(r.score - scores[r.vec_id]) < 1e-9 for r in some)
         scores[query] = -np.inf
         right += len({r.vec_id for r in some} & set(np.lexsort((np.arange(1500), -scores))[:20].tolist()))

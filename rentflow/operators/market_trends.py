@@ -68,14 +68,13 @@ def monthly_feature_means(events: DataFrame, features: Sequence[str] = FEATURES,
     previous period that has data."""
     ups = events.where(F.col("op") == UPSERT).select("seq", "event_time", "city", *features).distinct()
     ups = ups.select(city_key(F.col("city")).alias("city"), utc_period(F.col("event_time"), grain).alias("month"), *features)
-    pairs = ", ".join(f"'{f}', CAST({f} AS DOUBLE)" for f in features)
-    long = ups.where(F.col("city").isNotNull()).selectExpr(
-        "city", "month", f"stack({len(features)}, {pairs}) AS (feature, value)"
-    )
-    means = long.where(F.col("value").isNotNull()).groupBy("city", "month", "feature").agg(
-        F.avg("value").alias("avg_value"), F.count(F.lit(1)).alias("n_values")
-    )
-    return with_change(means, ["city", "feature"], "month", "avg_value")
+    aggs = []
+    for f in features:
+        aggs += [F.avg(F.col(f).cast("double")).alias(f"avg_{f}"), F.count(f).alias(f"n_{f}")]
+    wide = ups.where(F.col("city").isNotNull()).groupBy("city", "month").agg(*aggs)
+    triples = ", ".join(f"'{f}', avg_{f}, n_{f}" for f in features)
+    means = wide.selectExpr("city", "month", f"stack({len(features)}, {triples}) AS (feature, avg_value, n_values)")
+    return with_change(means.where(F.col("n_values") > 0), ["city", "feature"], "month", "avg_value")
 
 
 def monthly_city_ranks(monthly: DataFrame, min_prices: int = 5) -> DataFrame:

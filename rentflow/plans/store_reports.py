@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.functions import is_number, to_number
 from rentflow.operators import export_lines as ex
+from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS, scan_before, split_hot_keys
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sinks.keyed_store import write_puts
 from rentflow.sources import read_table
@@ -86,18 +87,25 @@ def products_price_parse_failures(spark: SparkSession, tables_dir: str, table: s
     return prices.where(~is_number(F.col("value")))
 
 
-def price_report_series(spark: SparkSession, tables_dir: str, table: str = "housing") -> DataFrame:
+def price_report_series(
+    spark: SparkSession, tables_dir: str, table: str = "housing", hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """The bar-chart data: stored mean per city, parsed, with its position in row-key byte order.
 
-    The table holds one row per city, so ranking it in one ordered window is cheap.
+    A store with very many keys is numbered in ranges of keys, each by its own task.
     """
-    means = scan_column(_puts(spark, tables_dir), table, "cf:avg_price")
-    position = F.row_number().over(Window.orderBy("row_key")).cast("int")
+    puts = _puts(spark, tables_dir)
+    series = F.lit(REPORT_SERIES).alias("series")
+    means = scan_column(puts, table, "cf:avg_price").select(series, "row_key", "value")
+    leading_bytes = F.conv(F.rpad(F.substring(F.hex("row_key"), 1, 14), 14, "0"), 16, 10).cast("long")
+    written = puts.where(F.col("table_name") == table).select(series, "row_key")
+    means, split = split_hot_keys(means, ["series"], leading_bytes, hot_rows, range_rows, stats_from=written)
+    means = scan_before(means, ["series"], ["row_key"], F.lit(1), "sum", "_before", split=split)
     return means.select(
-        F.lit(REPORT_SERIES).alias("series"),
+        "series",
         F.col("row_key").alias("city"),
         F.col("value").cast("double").alias("avg_price"),
-        position.alias("position"),
+        (F.col("_before") + 1).cast("int").alias("position"),
     )
 
 

@@ -22,7 +22,7 @@ _STATE_SCHEMA = "present BOOLEAN, price DOUBLE, price_null BOOLEAN, t_us BIGINT,
 def _same_price(a: float | None, b: float | None) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    return a == b
+    return a == b or (a != a and b != b)  # NaN equals NaN, as in Spark
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -40,7 +40,7 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     times = events["t_us"].to_numpy()[order]
     ops = events["op"].to_numpy()[order]
     prices = events["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
-    nulls = events["price"].isna().to_numpy()[order]
+    nulls = events["price_null"].to_numpy()[order]
     if state.exists:
         present, price, price_null, t_us, seq = state.get
         price = None if price_null else price
@@ -92,7 +92,9 @@ def change_stream(events: DataFrame, with_prices: bool = False) -> DataFrame:
     ``with_prices`` adds ``old_price`` (the listing's price before the change, null for ``new``) and
     ``new_price`` (its price after, null for ``deleted``).
     """
-    ev = events.select("listing_id", "seq", F.unix_micros("event_time").alias("t_us"), "op", "price")
+    time = F.unix_micros("event_time").alias("t_us")
+    missing = F.isnull("price").alias("price_null")  # pandas shows a missing price as NaN
+    ev = events.select("listing_id", "seq", time, "op", "price", missing)
     changes = ev.groupBy("listing_id").applyInPandasWithState(
         _advance, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

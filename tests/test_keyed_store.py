@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentflow.sinks.keyed_store import upsert_cells
@@ -48,14 +49,15 @@ def test_upsert_replaces_one_cell_and_is_idempotent(spark, scratch):
     assert resolved == {"p1": ("lamp", "12.5"), "p2": ("desk", "20.25"), "p3": ("rug", None), "p9": (None, "1.25E7")}
 
 
-def test_report_order_is_byte_order(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("limits", [{}, {"hot_rows": 2, "range_rows": 2}])
+def test_report_order_is_byte_order(spark, tmp_path, limits):
     from rentflow.plans import store_reports
 
     # the four cities of the chart demo, stored as housing means
     rows = [("housing", c, 1, (None, None, v)) for c, v in
             [("Paris", "200000.0"), ("London", "250000.0"), ("New York", "300000.0"), ("Tokyo", "180000.0"), ("a", "1.0"), ("É", "2.0")]]
     puts_df(spark, rows).write.parquet(str(tmp_path / "store_puts.parquet"))
-    got = store_reports.price_report_series(spark, str(tmp_path)).orderBy("position").collect()
+    got = store_reports.price_report_series(spark, str(tmp_path), **limits).orderBy("position").collect()
     assert [r["city"] for r in got] == ["London", "New York", "Paris", "Tokyo", "a", "É"]
     assert [r["position"] for r in got] == [1, 2, 3, 4, 5, 6]
 

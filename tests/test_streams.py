@@ -255,6 +255,21 @@ def test_landing_and_change_monitor_are_exact_when_the_feed_arrives_out_of_order
     assert_same_rows(spark_rows(spark.read.parquet(out).select(*batch.columns)), spark_rows(batch))
 
 
+def test_change_monitor_tells_a_missing_price_from_nan(spark, tmp_path):
+    nan = float("nan")
+    prices = [None, nan, nan, None, None, 5.0]
+    rows = [(1, seq, seq, "upsert", price) for seq, price in enumerate(prices, 1)]
+    events = spark.createDataFrame(rows, "listing_id BIGINT, seq BIGINT, t BIGINT, op STRING, price DOUBLE")
+    events = events.withColumn("event_time", F.timestamp_seconds("t"))
+    source, out, ckpt = (str(tmp_path / d) for d in ("in", "out", "ckpt"))
+    events.write.parquet(source)
+    stream = spark.readStream.schema(events.schema).parquet(source)
+    drain(listing_state.start_change_monitor(stream, out, ckpt, DRAIN_TRIGGER))
+    found = {(r.seq, r.change) for r in spark.read.parquet(out).collect()}
+    assert found == {(1, "new"), (2, "modified"), (4, "modified"), (6, "modified")}
+    assert found == {(r.seq, r.change) for r in cf.monitor_changes(events).collect()}
+
+
 RESTARTABLE = {
     "windowed_city_price_stream": ("listing_events", lambda s, log, ck: agg.start_windowed_city_prices(s, log, ck, "1 day", trigger=DRAIN_TRIGGER), agg.read_windowed_city_prices),
     "sliding_price_average_stream": (

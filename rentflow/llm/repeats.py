@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentflow.llm.staging import staged
 from rentflow.llm.words import Words, chunks, hash_runs, texts
 from rentflow.sources.tables import read_table
 
@@ -19,7 +20,7 @@ ANCHOR_WORDS = 8
 LOCAL_BYTES = 8 << 20
 
 _NO_ID = -(1 << 63)  # stands for a null doc_id and sorts first
-_SPAN = "doc BIGINT, tag INT, start INT, length INT, source BIGINT, source_start INT"
+_SPAN = "doc BIGINT, tag INT, start INT, length INT, source BIGINT, source_tag INT, source_start INT"
 _SPAN_NAMES = [c.split()[0] for c in _SPAN.split(", ")]
 
 
@@ -37,15 +38,15 @@ def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
     return base + ((at - base) & int(place))
 
 
-def _spans(doc, tag, start, source, source_start) -> pa.RecordBatch:
+def _spans(doc, tag, start, source, source_tag, source_start) -> pa.RecordBatch:
     """Repeated windows, in order of place, joined into paths that follow the same source without a branch."""
     if len(doc):
-        step = (np.diff(doc) != 0) | (np.diff(tag) != 0) | (np.diff(start) != 1) | (np.diff(source) != 0) | (np.diff(source_start) != 1)
+        step = (np.diff(doc) != 0) | (np.diff(tag) != 0) | (np.diff(start) != 1) | (np.diff(source) != 0) | (np.diff(source_tag) != 0) | (np.diff(source_start) != 1)
         first = np.concatenate([[0], np.flatnonzero(step) + 1])
     else:
         first = np.zeros(0, dtype=np.int64)
     length = np.diff(np.append(first, len(doc)))
-    columns = [doc[first], tag[first].astype(np.int32), start[first].astype(np.int32), length.astype(np.int32), source[first], source_start[first].astype(np.int32)]
+    columns = [doc[first], tag[first].astype(np.int32), start[first].astype(np.int32), length.astype(np.int32), source[first], source_tag[first].astype(np.int32), source_start[first].astype(np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _SPAN_NAMES)
 
 
@@ -59,7 +60,7 @@ def _first_of_equals(order: np.ndarray, new: np.ndarray) -> np.ndarray:
 def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """Windows of each stretch of text, grouped by anchor, without those that it repeats itself.
 
-    Rows with an anchor are runs of neighbouring windows around it: ``windows`` has a 32-bit hash for
+    Rows with an anchor are runs of neighbouring windows around it: ``windows`` has the 64-bit hash of
     each.  Rows without one are spans whose source lies in the same stretch.
     """
     names = ["anchor", *_SPAN_NAMES, "windows"]
@@ -92,20 +93,20 @@ def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int)
             order = place[np.argsort(full[place], kind="stable")]
             source = _first_of_equals(order, np.diff(full[order], prepend=~full[order[:1]]) != 0)
             again = (ids[source] < ids) | ((ids[source] == ids) & (starts[source] < starts))
-            spans = _spans(ids[again], tags[again], starts[again], ids[source[again]], starts[source[again]])
+            spans = _spans(ids[again], tags[again], starts[again], ids[source[again]], tags[source[again]], starts[source[again]])
             none = [pa.nulls(spans.num_rows, t) for t in (pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([none[0], *spans.columns, none[1]], names)
             fresh = np.flatnonzero(~again)
             g, d, s = grams[fresh], docs[fresh], starts[fresh]
             first = np.concatenate([[0], np.flatnonzero((np.diff(g) != 0) | (np.diff(d) != 0) | (np.diff(s) != 1)) + 1])
             length = np.diff(np.append(first, len(g)))
-            offsets = np.append(first, len(g)).astype(np.int32) * 4
+            offsets = np.append(first, len(g)).astype(np.int32) * 8
             hashes = pa.Array.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer((full[fresh] >> np.uint64(32)).astype("<u4"))]
+                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(full[fresh].astype("<u8"))]
             )
             ids, tags = ids[fresh[first]], tags[fresh[first]]
             columns = [g[first].view(np.int64), ids, tags, s[first].astype(np.int32), length.astype(np.int32)]
-            gone = [pa.nulls(len(first), t) for t in (pa.int64(), pa.int32())]
+            gone = [pa.nulls(len(first), t) for t in (pa.int64(), pa.int32(), pa.int32())]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *gone, hashes], names)
 
 
@@ -115,17 +116,15 @@ def _found_by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     def resolve(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        anchor, doc, tag, start, length = (rows.column(c).to_numpy() for c in ("anchor", "doc", "tag", "start", "length"))
-        windows = np.frombuffer(b"".join(rows.column("windows").to_pylist()), dtype="<u4")
-        row = np.repeat(np.arange(len(anchor)), length)
+        doc, tag, start, length = (rows.column(c).to_numpy() for c in ("doc", "tag", "start", "length"))
+        windows = np.frombuffer(b"".join(rows.column("windows").to_pylist()), dtype="<u8")
+        row = np.repeat(np.arange(len(doc)), length)
         at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-        group = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)[row]
-        key = (group.astype(np.uint64) << np.uint64(32)) | windows
-        order = np.argsort(key, kind="stable")
-        source = _first_of_equals(order, np.diff(key[order], prepend=~key[order[:1]]) != 0)
-        ids = doc[row]
+        order = np.argsort(windows, kind="stable")  # equal windows have the same anchor
+        source = _first_of_equals(order, np.diff(windows[order], prepend=~windows[order[:1]]) != 0)
+        ids, tags = doc[row], tag[row]
         again = (ids[source] < ids) | ((ids[source] == ids) & (at[source] < at))
-        return _spans(ids[again], tag[row][again], at[again], ids[source[again]], at[source[again]])
+        return _spans(ids[again], tags[again], at[again], ids[source[again]], tags[source[again]], at[source[again]])
 
     for batch in batches:
         local = batch.filter(batch.column("anchor").is_null())
@@ -151,7 +150,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     anchor, the k-mer of least hash in it, so neighbouring edges travel together and only once.  Edges
     that repeat earlier ones and follow each other along the same source compact into one path.  Returns
     for each path its document, the first window's start, the number of windows, and the coordinates of the
-    earliest copy known.  Windows count as equal if their anchors' 64-bit and their own 32-bit hashes are.
+    earliest copy known.  Windows count as equal if their 64-bit hashes are; ``remove_repeats`` compares the words.
     """
     anchor = min(ANCHOR_WORDS, window)
     schema = f"anchor BIGINT, {_SPAN}, windows BINARY"
@@ -161,22 +160,55 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spans = runs.mapInArrow(_found_by_anchor, _SPAN)
     path = Window.partitionBy("doc", "tag").orderBy("start", "length")
     end = F.col("start") + F.col("length")
-    follows = (F.lag("source").over(path) == F.col("source")) & (F.lag(end).over(path) == F.col("start")) & (
+    follows = (F.lag("source").over(path) == F.col("source")) & (F.lag("source_tag").over(path) == F.col("source_tag")) & (F.lag(end).over(path) == F.col("start")) & (
         F.lag(F.col("source_start") + F.col("length")).over(path) == F.col("source_start")
     )
     numbered = spans.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("new").over(path))
     return numbered.groupBy("doc", "tag", "path").agg(
-        F.min("start").alias("start"), F.sum("length").alias("length"), F.first("source").alias("source"), F.min("source_start").alias("source_start")
+        F.min("start").alias("start"), F.sum("length").alias("length"), F.first("source").alias("source"), F.first("source_tag").alias("source_tag"),
+        F.min("source_start").alias("source_start"),
     )
 
 
+def _with_source_words(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """``paths`` with the ``words`` that stand at their source in ``docs`` (doc, tag, text), joined by one space."""
+    place = ["source", "source_tag", "source_start", "length"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                rows = []
+                for doc, tag, text, ranges in zip(*(part.column(c).to_pylist() for c in ("doc", "tag")), texts(part, "text"), part.column("ranges").to_pylist(), strict=True):
+                    words = text.split()
+                    rows += [(doc, tag, r["source_start"], r["length"], b" ".join(words[r["source_start"] : r["source_start"] + r["length"] + window - 1])) for r in ranges]
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+                columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*place, "words"])
+
+    ranges = paths.groupBy(F.col("source").alias("doc"), F.col("source_tag").alias("tag")).agg(F.collect_set(F.struct("source_start", "length")).alias("ranges"))
+    schema = "source BIGINT, source_tag INT, source_start INT, length BIGINT, words BINARY"
+    passages = docs.select("doc", "tag", "text").join(ranges, ["doc", "tag"]).mapInArrow(cut, schema)
+    # Exact repeats of a row give the same passage.  Read back, a passage with very many copies can be joined in several tasks.
+    return paths.join(staged(passages.dropDuplicates(place), "source-passages"), place)
+
+
+def _equal_windows(words: list[bytes], copy: list[bytes], window: int) -> np.ndarray:
+    """Which windows of ``words`` have the same words as those at the same place in ``copy``."""
+    n = len(words) - window + 1
+    if words == copy:
+        return np.arange(n)
+    differ = np.cumsum([0, *(a != b for a, b in zip(words, copy, strict=True))])
+    return np.flatnonzero(differ[window:] == differ[:n])
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Columns ``row`` (all columns of ``docs``), ``kept``, ``n_words`` and ``n_removed`` for each row.
 
     Removes each word covered by a run of ``window`` words that also starts earlier: in a document with a
     smaller doc_id, or further up in the same one.  Words are split at ASCII white space and otherwise
     unchanged; ``kept`` has the others joined by one space.  Windows are judged on the input, so the
-    first copy of a passage always stays whole.
+    first copy of a passage always stays whole.  Copies are found by hashes and removed only where their words
+    equal those of the earlier passage.
 
     A null text has no words.  A null doc_id counts as the smallest.  Rows with the same doc_id are parts
     of one document that start at the same place: exact repeats of a row do not remove each other.
@@ -187,9 +219,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         F.pmod(F.xxhash64("text"), F.lit(1 << 31)).cast("int").alias("tag"),  # tells rows with the same doc_id apart
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    spans = repeated_spans(keyed, window).groupBy("doc", "tag").agg(
-        F.collect_list(F.struct(F.col("start").cast("long").alias("start"), (F.col("start") + F.col("length")).alias("end"))).alias("spans")
-    )
+    paths = staged(repeated_spans(keyed, window), "repeated-passages")
+    spans = _with_source_words(paths, keyed, window).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "length", "words")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +231,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     n_words.append(len(words))
                     if spans:
                         depth = np.zeros(len(words) + 1, dtype=np.int64)
-                        np.add.at(depth, [s["start"] for s in spans], 1)
-                        np.add.at(depth, [s["end"] + window - 1 for s in spans], -1)
+                        for s in spans:
+                            own = words[s["start"] : s["start"] + s["length"] + window - 1]
+                            again = s["start"] + _equal_windows(own, s["words"].split(), window)
+                            depth[again] += 1
+                            depth[again + window] -= 1
                         words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                     kept.append(b" ".join(words))
                     n_removed.append(n_words[-1] - len(words))

@@ -46,6 +46,19 @@ def test_repeats_are_removed_after_their_first_copy(spark, window):
     assert sum(r[2] for r in expected) > 100
 
 
+def test_windows_with_equal_hashes_but_other_words_stay(spark):
+    head = " ".join(f"w{i}" for i in range(19))
+    odd = "a"  # of equal hash to its inverse, under any polynomial hash modulo 2**64
+    while len(odd) < 1024:
+        odd += odd.translate(str.maketrans("ab", "ba"))
+    inverse = odd.translate(str.maketrans("ab", "ba"))
+    # The hashes of the first two share 32 bits, those of the next two all 64.  Only the last row is a repeat.
+    rows = [(1, f"{head} 7631"), (2, f"{head} 348560"), (3, f"x {head} {odd}"), (4, f"y {head} {inverse}"), (5, f"z {head} 348560 z")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartitionByRange(5, "doc_id")
+    for table in (docs, docs.coalesce(1)):
+        assert {r.row.doc_id: r.n_removed for r in remove_repeats(table).collect()} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 20}
+
+
 def test_fingerprint_groups_equal_a_comparison_of_all_pairs(spark):
     near = [(400 + i, " ".join(f"v{j if j != 7 * i else 999}" for j in range(300))) for i in range(6)]
     docs = odd_documents(spark, near)

@@ -18,6 +18,11 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 # Text whose own repeats are found before anything is shuffled.
 LOCAL_BYTES = 8 << 20
+# Runs of windows that may share an anchor in one task; those of more frequent anchors are dealt out one by one.
+CROWDED_RUNS = 200_000
+
+# Anchors are counted by so many remainders of their hashes.
+_BUCKETS = 1 << 18
 
 _NO_ID = -(1 << 63)  # stands for a null doc_id and sorts first
 _SPAN = "doc BIGINT, tag INT, start INT, length INT, source BIGINT, source_tag INT, source_start INT"
@@ -57,25 +62,57 @@ def _first_of_equals(order: np.ndarray, new: np.ndarray) -> np.ndarray:
     return first
 
 
-def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def _windows(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, and the first word of each window that lies in one text and of its anchor."""
+    codes, n = words.hashes(), len(words.starts)
+    at = np.arange(n - window + 1)
+    inside = np.repeat(words.first[1:], words.counts())[: len(at)] - at >= window
+    near = _anchors(hash_runs(codes, np.arange(n - anchor + 1), np.arange(anchor, n + 1)), window - anchor + 1)
+    return codes, at[inside], near[inside]
+
+
+def _bucket(anchors: np.ndarray) -> np.ndarray:
+    return (anchors & np.uint64(_BUCKETS - 1)).astype(np.int64)  # anchors are least hashes, but only in their upper bits
+
+
+def _crowded_buckets(docs: DataFrame, window: int, anchor: int, most: int) -> np.ndarray:
+    """Buckets whose anchors have more than ``most`` runs of windows in ``docs``.  No anchor outside them has more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = np.zeros(_BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for few in chunks(batch, "text"):
+                words = Words(texts(few, "text"))
+                if len(words.starts) >= window:
+                    codes, _, near = _windows(words, window, anchor)
+                    near = near[np.diff(near, prepend=-1) != 0]
+                    runs += np.bincount(_bucket(hash_runs(codes, near, near + anchor)), minlength=_BUCKETS)
+        used = np.flatnonzero(runs)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(runs[used])], ["bucket", "runs"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket BIGINT, runs BIGINT").groupBy("bucket").agg(F.sum("runs").alias("runs"))
+    return np.array([r.bucket for r in counts.where(F.col("runs") > most).select("bucket").collect()], dtype=np.int64)
+
+
+def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Windows of each stretch of text, grouped by anchor, without those that it repeats itself.
 
+    A window whose anchor is in a ``crowded`` bucket has its own hash as its anchor.
+
     Rows with an anchor are runs of neighbouring windows around it: ``windows`` has the 64-bit hash of
     each.  Rows without one are spans whose source lies in the same stretch.
     """
     names = ["anchor", *_SPAN_NAMES, "windows"]
+    alone = np.zeros(_BUCKETS, dtype=bool)
+    alone[crowded] = True
     for batch in batches:
         for part in chunks(batch, "text", LOCAL_BYTES):
             grams, full, docs, starts = [], [], [], []
             seen = 0
             for few in chunks(part, "text"):
                 words = Words(texts(few, "text"))
-                n = len(words.starts)
-                if n >= window:
-                    codes, at = words.hashes(), np.arange(n - window + 1)
-                    inside = np.repeat(words.first[1:], words.counts())[: len(at)] - at >= window
-                    near = _anchors(hash_runs(codes, np.arange(n - anchor + 1), np.arange(anchor, n + 1)), window - anchor + 1)[inside]
-                    at = at[inside]
+                if len(words.starts) >= window:
+                    codes, at, near = _windows(words, window, anchor)
                     grams.append(hash_runs(codes, near, near + anchor))
                     full.append(hash_runs(codes, at, at + window))
                     owner = words.owner()[at]
@@ -98,6 +135,7 @@ def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int)
             yield pa.RecordBatch.from_arrays([none[0], *spans.columns, none[1]], names)
             fresh = np.flatnonzero(~again)
             g, d, s = grams[fresh], docs[fresh], starts[fresh]
+            g = np.where(alone[_bucket(g)], full[fresh], g)
             first = np.concatenate([[0], np.flatnonzero((np.diff(g) != 0) | (np.diff(d) != 0) | (np.diff(s) != 1)) + 1])
             length = np.diff(np.append(first, len(g)))
             offsets = np.append(first, len(g)).astype(np.int32) * 8
@@ -139,11 +177,25 @@ def _found_by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if cut:
             yield resolve(held.slice(0, cut))
             held = held.slice(cut).combine_chunks()
+        elif held.num_rows > CROWDED_RUNS and anchors[0] == np.frombuffer(held.column("windows")[0].as_py(), dtype="<i8")[0]:
+            yield resolve(held)  # copies of one window: later ones need only the first
+            held = held.slice(0, 1).take([0])
     if held is not None and held.num_rows:
         yield resolve(held)
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def window_runs(docs: DataFrame, window: int = WINDOW_WORDS, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
+    """Runs of neighbouring windows of ``docs`` (doc, tag, text) by anchor, and spans that repeat text close by.
+
+    Equal windows have the same anchor.  A phrase that very many documents share would bring all windows around it
+    into one task, so windows of anchors with more than ``crowded_runs`` runs have their own hash as anchor.
+    """
+    anchor = min(ANCHOR_WORDS, window)
+    crowded = _crowded_buckets(docs, window, anchor, crowded_runs)
+    return docs.select("doc", "tag", "text").mapInArrow(lambda b: _found_locally(b, window, anchor, crowded), f"anchor BIGINT, {_SPAN}, windows BINARY")
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
     """Passages of ``docs`` (doc, tag, text) whose every ``window`` words also start earlier.
 
     The corpus is a De Bruijn graph whose edges are its windows of words.  An edge is found by its
@@ -152,9 +204,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     for each path its document, the first window's start, the number of windows, and the coordinates of the
     earliest copy known.  Windows count as equal if their 64-bit hashes are; ``remove_repeats`` compares the words.
     """
-    anchor = min(ANCHOR_WORDS, window)
-    schema = f"anchor BIGINT, {_SPAN}, windows BINARY"
-    runs = docs.select("doc", "tag", "text").mapInArrow(lambda b: _found_locally(b, window, anchor), schema)
+    runs = window_runs(docs, window, crowded_runs)
     dealt = F.coalesce("anchor", F.xxhash64("doc", "start"))  # spans that are done go anywhere
     runs = runs.withColumn("to", dealt).repartition("to").drop("to").sortWithinPartitions("anchor", "doc", "start")
     spans = runs.mapInArrow(_found_by_anchor, _SPAN)
@@ -170,6 +220,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
+def _settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` staged, after which Spark's shuffle files behind it are no longer needed and go at once."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return staged(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def _with_source_words(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     """``paths`` with the ``words`` that stand at their source in ``docs`` (doc, tag, text), joined by one space."""
     place = ["source", "source_tag", "source_start", "length"]
@@ -189,7 +250,7 @@ def _with_source_words(paths: DataFrame, docs: DataFrame, window: int) -> DataFr
     schema = "source BIGINT, source_tag INT, source_start INT, length BIGINT, words BINARY"
     passages = docs.select("doc", "tag", "text").join(ranges, ["doc", "tag"]).mapInArrow(cut, schema)
     # Exact repeats of a row give the same passage.  Read back, a passage with very many copies can be joined in several tasks.
-    return paths.join(staged(passages.dropDuplicates(place), "source-passages"), place)
+    return paths.join(_settled(passages.dropDuplicates(place), "source-passages"), place)
 
 
 def _equal_windows(words: list[bytes], copy: list[bytes], window: int) -> np.ndarray:
@@ -201,7 +262,7 @@ def _equal_windows(words: list[bytes], copy: list[bytes], window: int) -> np.nda
     return np.flatnonzero(differ[window:] == differ[:n])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, crowded_runs: int = CROWDED_RUNS) -> DataFrame:
     """Columns ``row`` (all columns of ``docs``), ``kept``, ``n_words`` and ``n_removed`` for each row.
 
     Removes each word covered by a run of ``window`` words that also starts earlier: in a document with a
@@ -219,7 +280,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         F.pmod(F.xxhash64("text"), F.lit(1 << 31)).cast("int").alias("tag"),  # tells rows with the same doc_id apart
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    paths = staged(repeated_spans(keyed, window), "repeated-passages")
+    paths = _settled(repeated_spans(keyed, window, crowded_runs), "repeated-passages")
     spans = _with_source_words(paths, keyed, window).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "length", "words")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import xxhash
 from rentflow.llm.contamination import drop_contaminated, find_contamination
 from rentflow.llm.licenses import NOTICES, find_licenses
 from rentflow.llm.packing import TOKENIZER_FILE, assign, pack_documents
-from rentflow.llm.repeats import remove_repeats
+from rentflow.llm.repeats import remove_repeats, window_runs
 from rentflow.llm.sharding import assign_shards
 from rentflow.llm.simhash import keep_one_per_group, near_duplicate_groups
 from tests.llm.odd_rows import no_documents, odd_documents, ordered
@@ -24,8 +24,8 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-@pytest.mark.parametrize("window", [3, 20])
-def test_repeats_are_removed_after_their_first_copy(spark, window):
+@pytest.mark.parametrize(("window", "crowded_runs"), [(3, 200_000), (20, 200_000), (20, 2)])
+def test_repeats_are_removed_after_their_first_copy(spark, window, crowded_runs):
     docs = odd_documents(spark)
     rows = [(-1 if r.doc_id is None else r.doc_id, words(r.text)) for r in docs.collect()]
     first = {}
@@ -40,7 +40,7 @@ def test_repeats_are_removed_after_their_first_copy(spark, window):
             if first[tuple(w[at : at + window])] < (doc, at):
                 gone.update(range(at, at + window))
         expected.append((doc, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    found = remove_repeats(docs, window)
+    found = remove_repeats(docs, window, crowded_runs)
     got = [(-1 if r.row.doc_id is None else r.row.doc_id, r.n_words, r.n_removed, r.kept) for r in found.collect()]
     assert ordered(got) == ordered(expected)
     assert sum(r[2] for r in expected) > 100
@@ -59,6 +59,15 @@ def test_windows_with_equal_hashes_but_other_words_stay(spark):
         assert {r.row.doc_id: r.n_removed for r in remove_repeats(table).collect()} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 20}
 
 
+def test_windows_around_a_common_phrase_do_not_meet_in_one_group(spark):
+    phrase = " ".join(f"w{i}" for i in range(12))
+    around = lambda i: " ".join(f"v{i}x{j}" for j in range(12))
+    rows = [(i, i, f"{around(i)} {phrase} {around(-i)}") for i in range(1, 300)]
+    runs = window_runs(spark.createDataFrame(rows, "doc BIGINT, tag INT, text STRING"), 20, 50)
+    sizes = [r["count"] for r in runs.where("anchor is not null").groupBy("anchor").count().collect()]
+    assert sum(sizes) > 1000 and max(sizes) <= 50
+
+
 def test_fingerprint_groups_equal_a_comparison_of_all_pairs(spark):
     near = [(400 + i, " ".join(f"v{j if j != 7 * i else 999}" for j in range(300))) for i in range(6)]
     docs = odd_documents(spark, near)

@@ -104,15 +104,15 @@ def parse(page: str) -> Node:
     return root
 
 
-def _blocks(node: Node) -> Iterator[str]:
-    """Blocks of text below ``node`` in page order, without dropped elements."""
+def _blocks(node: Node, template: frozenset[int] = frozenset()) -> Iterator[str]:
+    """Blocks of text below ``node`` in page order, without dropped elements and the own text of ``template`` nodes (ids)."""
     waiting = [node]
     while waiting:
         item = waiting.pop()
         if isinstance(item, str):
             yield item
         elif not item.dropped:
-            waiting.extend(reversed(item.items))
+            waiting.extend(i for i in reversed(item.items) if isinstance(i, Node) or id(item) not in template)
 
 
 def _outline(node: Node, depth: int = 0) -> tuple[tuple, list[list[Node]]]:
@@ -161,7 +161,7 @@ def match(a: tuple, b: tuple) -> dict[int, int]:
     return {0: 0} | best[-1][-1]
 
 
-def _region(shape: tuple, varying: set[int]) -> int:
+def _region(shape: tuple, varying: set[int]) -> tuple[int, tuple]:
     """The smallest part of ``shape`` that holds all ``varying`` parts; everything if there are none."""
     at, here = 0, shape
     while varying:
@@ -174,7 +174,7 @@ def _region(shape: tuple, varying: set[int]) -> int:
         if at in varying or inner is None or not inner[1][1]:
             break
         at, here = inner
-    return at
+    return at, here
 
 
 def _host(url: str = "url"):
@@ -182,10 +182,11 @@ def _host(url: str = "url"):
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, shape, region): where the pages of each host hold their main text.
+    """(host, shape, template): the parts of one page of each host whose text is no main text.
 
-    Every page is aligned with one page of its host.  Parts whose text is the same on all pages are template;
-    those whose text varies are content, and the smallest part around all content is the region.
+    Every page is aligned with that page.  Parts whose text varies are content, and the smallest part around
+    all content is the region.  Parts outside it are template if different pages have the same text there.
+    What only one page has, or no part of that page matches, is not known to be template.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,26 +203,29 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             out: dict[tuple, list[int]] = {}
             for host, shape, model, prints in zip(*(batch.column(c).to_pylist() for c in ("host", "shape", "model", "prints")), strict=True):
+                page = zlib.crc32(f"{shape}{prints}".encode("utf-8", "replace"))
                 for at, to in match(_shape(shape), _shape(model)).items():
                     if prints[at] is not None:
-                        seen = out.setdefault((host, model, to), [prints[at], prints[at]])
-                        seen[:] = min(seen[0], prints[at]), max(seen[1], prints[at])
+                        seen = out.setdefault((host, model, to), [prints[at], prints[at], page, page])
+                        seen[:] = min(seen[0], prints[at]), max(seen[1], prints[at]), min(seen[2], page), max(seen[3], page)
             rows = [[*key, *seen] for key, seen in out.items()]
-            types = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64())
-            arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["host", "model", "part", "lo", "hi"])
+            types = (pa.string(), pa.string(), pa.int32(), *[pa.int64()] * 4)
+            arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 7, types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["host", "model", "part", "lo", "hi", "first_page", "last_page"])
 
-    def region(shape, varying):
-        return _region(_shape(shape), set(varying))
+    def outside(shape, varying, same):
+        first, here = _region(_shape(shape), set(varying))
+        return [part for part in same if not first <= part < first + _count(here)]
 
     outlines = pages.select(_host().alias("host"), "html").mapInArrow(outline, "host STRING, shape STRING, prints ARRAY<BIGINT>")
     outlines = staged(outlines, "page-outlines")
     models = outlines.groupBy("host").agg(F.max("shape").alias("model"))
-    parts = outlines.join(models, "host").mapInArrow(aligned, "host STRING, model STRING, part INT, lo BIGINT, hi BIGINT")
-    parts = parts.groupBy("host", "model", "part").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    parts = outlines.join(models, "host").mapInArrow(aligned, "host STRING, model STRING, part INT, lo BIGINT, hi BIGINT, first_page BIGINT, last_page BIGINT")
+    parts = parts.groupBy("host", "model", "part").agg(*(f(c).alias(c) for f, c in ((F.min, "lo"), (F.max, "hi"), (F.min, "first_page"), (F.max, "last_page"))))
     varying = F.collect_list(F.when(F.col("lo") < F.col("hi"), F.col("part")))
-    return parts.groupBy("host", "model").agg(varying.alias("varying")).select(
-        "host", F.col("model").alias("shape"), F.udf(region, "int")("model", "varying").alias("region")
+    same = F.collect_list(F.when((F.col("lo") == F.col("hi")) & (F.col("first_page") < F.col("last_page")), F.col("part")))
+    return parts.groupBy("host", "model").agg(varying.alias("varying"), same.alias("same")).select(
+        "host", F.col("model").alias("shape"), F.udf(outside, "array<int>")("model", "varying", "same").alias("template")
     )
 
 
@@ -232,23 +236,21 @@ def _shape(text: str) -> tuple:
     return literal_eval(text)
 
 
-def _main_text(page: str, shape: str | None, region: int | None) -> str:
+def _main_text(page: str, shape: str | None, template: list[int] | None) -> str:
     root = parse(page)
-    nodes = [root]
-    if shape and region:
+    found: list[str] = []
+    if shape and template:
         own, behind = _outline(root)
-        at = next((a for a, b in match(own, _shape(shape)).items() if b == region), 0)
-        nodes = behind[at]
-        if not any(True for n in nodes for _ in _blocks(n)):
-            nodes = [root]
-    return " ".join(b for n in nodes for b in _blocks(n))
+        parts = set(template)
+        found = [*_blocks(root, frozenset(id(n) for at, to in match(own, _shape(shape)).items() if to in parts for n in behind[at]))]
+    return " ".join(found or _blocks(root))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html): the article, without what surrounds it.
 
-    Text comes from the region that the host's wrapper names, or from the whole page if it has none: a host
-    with one page, or whose pages are all alike.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts
+    Text that the host's pages repeat outside the region of their main text is left out.  Nothing is if a host has
+    one page, or all its pages are alike.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and comments are left out by their elements and names.  Character references are decoded, white space in
     a block becomes one space, and blocks are joined by one space.
 
@@ -259,12 +261,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "shape", "region")), strict=True)
-            found = pa.array([_main_text(page or "", shape, region) for page, shape, region in rows], pa.string())
+            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "shape", "template")), strict=True)
+            found = pa.array([_main_text(page or "", shape, template) for page, shape, template in rows], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), found], ["page_id", "url", "text"])
 
     joined = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left")
-    return joined.select("page_id", "url", "html", "shape", "region").mapInArrow(run, "page_id BIGINT, url STRING, text STRING")
+    return joined.select("page_id", "url", "html", "shape", "template").mapInArrow(run, "page_id BIGINT, url STRING, text STRING")
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,12 @@ def test_main_text_is_what_varies_between_the_pages_of_a_host(spark):
     assert len(found) == len(rows)
     assert all(texts[i] == f"Head & {i} First part {i} Second part{i} one two {i}" for i in range(4))
     assert (texts[10], texts[11], texts[12], texts[13]) == ("Only é page", "", "", "plain < text")
+
+
+def test_main_text_of_rarer_and_deeper_layouts_is_kept(spark):
+    page = "<body><div class=top>Our site</div><div class=a><p>Head {0}</p></div>{1}<div class=end>Since 1999</div></body>"
+    more = {3: "<div class=b><p>Story 3</p></div>", 4: "<div class=b><p>Story 4</p></div>", 5: "<section><p>Other 5</p></section>", 6: f"{'<div>' * 60}Deep 6{'</div>' * 60}"}
+    rows = [(i, f"https://a.example/{i}", page.format(i, more.get(i, ""))) for i in range(7)]
+    for some in (rows, rows[:5], rows[:3] + rows[5:6], rows[:3] + rows[6:]):
+        found = extract_main_text(spark.createDataFrame(some, "page_id BIGINT, url STRING, html STRING")).collect()
+        assert {r.page_id: r.text for r in found} == {i: f"Head {i}" + {3: " Story 3", 4: " Story 4", 5: " Other 5", 6: " Deep 6"}.get(i, "") for i, _, _ in some}

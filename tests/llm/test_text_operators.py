@@ -171,11 +171,26 @@ def test_license_notices_are_found_in_running_text(spark):
     changed = gpl.replace("redistribute it", "share it")
     extra = [(600, f"w1 w2 {gpl.upper()} w3"), (601, f"{'w4 ' * 50}\nReleased under the MIT license."), (602, f"w5 {changed}, w6"), (603, "license MIT the under Released")]
     notices = spark.createDataFrame(NOTICES, "license STRING, text STRING")
-    found = {(r.doc_id, r.license): r for r in find_licenses(odd_documents(spark, extra), notices).collect() if r.notice in (NOTICES[0][1], NOTICES[9][1])}
+    found = {(r.doc_id, r.license): r for r in find_licenses(odd_documents(spark, extra), notices).collect()}
     assert set(found) == {(600, "AGPL-3.0"), (601, "MIT")} and found[601, "MIT"].start == 50
     assert found[600, "AGPL-3.0"].containment >= 0.8
 
 
+def test_each_notice_is_reported_as_its_own_license_only(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    more = [
+        ("GPL-2.0", gnu.format("program", "", 2)), ("GPL-3.0", gnu.format("program", "", 3)), ("GPL", gnu.format("program", "", 1)), ("AGPL-3.0", gnu.format("program", "Affero ", 3)),
+        ("LGPL-2.1", gnu.format("library", "Lesser ", 2.1)), ("LGPL-3.0", gnu.format("program", "Lesser ", 3)),
+    ]
+    texts = [*NOTICES, *more]
+    rows = [(i, f"w1 w2 {text} w3 w4") for i, (_, text) in enumerate(texts)]
+    rows += [(None, f"{more[0][1]} Released under the MIT License. Licensed under CC BY 4.0"), (None, more[3][1])]
+    notices = spark.createDataFrame(NOTICES, "license STRING, text STRING")
+    found = find_licenses(spark.createDataFrame(rows, "doc_id INT, text STRING"), notices).collect()
+    expected = [(i, name) for i, (name, _) in enumerate(texts)] + [(None, x) for x in ("GPL-2.0", "MIT", "CC-BY-4.0", "AGPL-3.0")]
+    assert ordered((r.doc_id, r.license) for r in found) == ordered(expected)
+
+
 def test_empty_tables_give_no_rows(spark):
     none = no_documents(spark)
     items = spark.createDataFrame([(1, "a b")], "item_id BIGINT, text STRING")

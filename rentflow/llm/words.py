@@ -12,6 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+
+# Longer words are hashed byte by byte: unlike short ones, some of them share their polynomial.
+LONG_WORD = 256
 
 # Text per numpy chunk, small enough for its arrays to stay in a processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -93,7 +97,10 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word."""
-        return hash_runs(BYTE_CODES[self.data], self.starts, self.ends)
+        hashes = hash_runs(BYTE_CODES[self.data], self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD):
+            hashes[i] = xxhash.xxh64_intdigest(self.data[self.starts[i] : self.ends[i]])
+        return hashes
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""

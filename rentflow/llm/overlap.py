@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.components import connected_components
@@ -22,6 +23,9 @@ GROUP_SETS, GROUP_SHINGLES = 256, 1 << 20
 # Sets that are compared with a group at a time.
 ASKING_SETS = 2048
 
+# A set is compared with its leader if they share one in so many of its shingles, among the rare ones.
+PROMISING = 20
+
 # Shingles are counted by so many remainders of their hashes.
 _BUCKETS = 1 << 18
 # Sets are marked by so many remainders of their keys.
@@ -120,37 +124,54 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [*_KEYS, "shingles"])
 
     found = docs.select("text").mapInArrow(run, "key1 BIGINT, key2 BIGINT, shingles ARRAY<BIGINT>")
-    return wanted.join(found, _KEYS).dropDuplicates(_KEYS)
+    return wanted.join(found.dropDuplicates(_KEYS), _KEYS).drop(*_KEYS)
+
+
+def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, set_id, size, rest, leader): rare shingles that a set can share with a similar one.
 
+    ``rest`` counts the set's shingles from this one on, in the common order.  If it is the first that two similar sets
+    share, all others that they share come later in both.  So the smaller set has it early, and the larger one not too late.
+    """
+    posts = sets.select("set_id", "size", F.posexplode("prefix").alias("pos", "shingle"))
+    posts = posts.select("shingle", "set_id", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("pos")).cast("int").alias("rest"))
+    repeated = staged(posts.groupBy("shingle").count().where(F.col("count") > 1).select("shingle"), "repeated-shingles")
+    posts = staged(posts.join(repeated, "shingle"), "rare-shingles")
+    early = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
+    largest = (F.col("rest") * (100 + percent) - percent * F.col("size")) / percent  # set that this one can be similar to
+    seen = posts.groupBy("shingle").agg(
+        F.min("set_id").alias("leader"), F.count(F.when(early, 1)).alias("n_early"), F.min(F.when(early, F.col("size"))).alias("least"), F.max(F.when(~early, largest)).alias("reach")
+    )
+    useful = F.when(early, (F.col("n_early") > 1) | (F.col("reach") >= F.col("size"))).otherwise(largest >= F.col("least"))
+    return staged(posts.join(seen, "shingle").where(useful).select("shingle", "set_id", "size", "rest", "leader"), "shared-shingles")
 
-def _can_link(size: Column, rest: Column, other_size: Column, other_rest: Column, percent: int) -> Column:
-    """Whether sets of at least these sizes can be similar if no more than ``rest`` shingles of each can be shared."""
-    need = percent * (size + other_size)
-    return (rest * (100 + percent) >= need) & (other_rest * (100 + percent) >= need)
 
+def _compare(percent: int):
+    """Compares the asking sets of a group with its members.
 
-def _open_groups(percent: int):
-    """Compares asking sets with a group: first with the union of its shingles, then, where that suffices, with its sets."""
+    First with the union of the members' shingles: it bounds what a set can share with any of them.  Only where that
+    suffices, the group is opened.
+    """
 
-    def run(group: pa.Table, asking: pa.Table) -> pa.Table:
+    def run(group: pa.Table) -> pa.Table:
+        asks = group.column("asks")
+        members, asking = group.filter(pc.invert(asks)), group.filter(asks)
         links = []
-        if group.num_rows and asking.num_rows:
-            lists = group.column("shingles").combine_chunks()
-            sizes, roots, ids = (group.column(c).to_numpy() for c in ("size", "root", "set_id"))
-            flat = lists.flatten().to_numpy()
-            order = np.argsort(flat, kind="stable")
-            flat, owner = flat[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-            own = [asking.column(c).to_numpy() for c in ("set_id", "root", "size")]
-            for set_id, root, size, shingles in zip(*own, asking.column("shingles"), strict=True):
-                shingles = shingles.values.to_numpy()
-                first, last = np.searchsorted(flat, shingles), np.searchsorted(flat, shingles, side="right")
-                n = last - first
-                if 100 * np.count_nonzero(n) < percent * size:  # no set of the group shares enough
-                    continue
-                at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                shared = np.bincount(owner[at], minlength=len(sizes))
-                similar = (100 * shared >= percent * (size + sizes - shared)) & (roots != root) & (ids != set_id)
-                links += [(root, other) for other in np.unique(roots[similar])]
+        lists = members.column("shingles").combine_chunks()
+        sizes, roots = (members.column(c).to_numpy() for c in ("size", "root"))
+        flat = lists.flatten().to_numpy()
+        order = np.argsort(flat, kind="stable")
+        flat, owner = flat[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        for root, size, shingles in zip(*(asking.column(c).to_numpy() for c in ("root", "size")), asking.column("shingles"), strict=True):
+            shingles = shingles.values.to_numpy()
+            first, last = np.searchsorted(flat, shingles), np.searchsorted(flat, shingles, side="right")
+            n = last - first
+            if 100 * np.count_nonzero(n) < percent * size:
+                continue
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owner[at], minlength=len(sizes))
+            similar = (100 * shared >= percent * (size + sizes - shared)) & (roots != root)
+            links += [(root, other) for other in np.unique(roots[similar])]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -159,24 +180,19 @@ def _open_groups(percent: int):
 
 def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(set_id, root) for the sets among ``sets`` that similar sets link to others."""
-    posts = sets.select("set_id", "size", F.posexplode("prefix").alias("pos", "shingle")).withColumn("rest", F.col("size") - F.col("pos"))
-    by_shingle = posts.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.min("set_id").alias("leader"), F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("most_rest")
-    ).where(F.col("n") > 1)
-    near = _can_link(F.col("size"), F.col("rest"), F.col("least"), F.col("most_rest"), percent)
-    posts = staged(posts.join(by_shingle, "shingle").where(near).select("shingle", "set_id", "size", "rest", "leader"), "shared-shingles")
-
-    # Each set goes to the leader with which it shares most of its rare shingles; similar ones are linked at once.
-    shared = posts.groupBy("set_id", "size", "leader").agg(F.count(F.lit(1)).alias("n"))
-    homes = shared.groupBy("set_id", "size").agg(F.max(F.struct("n", "leader")).alias("home")).select("set_id", "size", F.col("home.leader").alias("leader"))
-    homes = staged(homes, "leaders")
-    wanted = homes.select("set_id").union(homes.select("leader")).distinct()
-    members = staged(_members(docs, sets.select(*_KEYS, "set_id", "size").join(wanted, "set_id"), width).drop(*_KEYS), "members")
-    leaders = members.select(F.col("set_id").alias("leader"), F.col("size").alias("leader_size"), F.col("shingles").alias("leader_shingles"))
-    stars = homes.where(F.col("leader") != F.col("set_id")).select("set_id", "leader").join(members, "set_id").join(leaders, "leader")
+    posts = _shared_shingles(sets, percent)
+    keys = sets.select(*_KEYS, "set_id")
+
+    # Each set goes to the leader with which it shares most of its rare shingles.  If these are many, the two are compared at once.
+    homes = posts.groupBy("set_id", "size", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("set_id", "size").agg(F.max(F.struct("n", "leader")).alias("home"))
+    homes = staged(homes.select("set_id", "size", F.col("home.leader").alias("leader"), F.col("home.n").alias("n")), "leaders")
+    stars = homes.where((F.col("leader") != F.col("set_id")) & (F.col("n") * PROMISING >= F.col("size"))).select("set_id", "leader")
+    wanted = stars.select("set_id").union(stars.select("leader")).distinct()
+    members = staged(_members(docs, keys.join(wanted, "set_id"), width), "members")
+    leaders = members.select(F.col("set_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
     common = F.size(F.array_intersect("shingles", "leader_shingles"))
-    stars = stars.where(100 * common >= percent * (F.col("size") + F.col("leader_size") - common)).select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
-    roots = staged(connected_components(staged(stars, "stars")), "star-roots")
+    stars = stars.join(members, "set_id").join(leaders, "leader").where(100 * common >= percent * (F.size("shingles") + F.size("leader_shingles") - common))
+    roots = connected_components(staged(stars.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), "stars"))
 
     # Groups are pieces of these components, or of the sets around a leader that are not linked yet.
     placed = homes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -184,25 +200,28 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     weight = placed.groupBy("home").agg(F.count(F.lit(1)).alias("home_sets"), F.sum("size").alias("home_shingles"))
     pieces = F.greatest(F.ceil(F.col("home_sets") / GROUP_SETS), F.ceil(F.col("home_shingles") / GROUP_SHINGLES))
     placed = placed.join(weight, "home").withColumn("piece", F.pmod(F.xxhash64("set_id"), pieces))
-    placed = staged(placed.select("set_id", "root", "home", "piece", "home_sets"), "groups")
-    matrix = posts.join(placed, "set_id")
-    groups = matrix.groupBy("shingle", F.col("home").alias("to"), F.col("piece").alias("to_piece"), F.col("home_sets").alias("to_sets")).agg(
+    placed = staged(placed.select("set_id", "size", "root", "home", "piece", "home_sets"), "groups")
+
+    # The matrix: which groups hold which rare shingles, and in sets of which sizes.
+    posts = posts.select("shingle", "set_id", "rest").join(placed, "set_id")
+    matrix = posts.groupBy("shingle", F.col("home").alias("to"), F.col("piece").alias("to_piece"), F.col("home_sets").alias("to_sets")).agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("most_rest")
     )
     # Of two components the smaller asks the larger; sets without links ask all.
     smaller = (F.col("home") < 0) | ((F.col("to") >= 0) & (F.struct("home_sets", "home") < F.struct("to_sets", "to")))
     fits = (100 * F.col("most") >= percent * F.col("size")) & (percent * F.col("least") <= 100 * F.col("size"))
-    near = _can_link(F.col("size"), F.col("rest"), F.col("least"), F.col("most_rest"), percent)
-    asked = matrix.join(groups, "shingle").where(smaller & fits & near).select("set_id", "root", "to", "to_piece").distinct()
-    asked = staged(asked, "asked-groups")
-    slices = asked.groupBy("to", "to_piece").agg(F.ceil(F.count(F.lit(1)) / ASKING_SETS).alias("slices"))
+    near = F.least("rest", "most_rest") * (100 + percent) >= percent * (F.col("size") + F.col("least"))
+    asked = staged(posts.join(matrix, "shingle").where(smaller & fits & near).select("set_id", "size", "root", "to", "to_piece").distinct(), "asked-groups")
+
     key = ["to", "to_piece", "slice"]
-    opened = placed.select("set_id", "root", F.col("home").alias("to"), F.col("piece").alias("to_piece")).join(slices, ["to", "to_piece"])
-    opened = opened.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices").join(members, "set_id")
-    asking = asked.join(slices, ["to", "to_piece"]).withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("slices"))).drop("slices").join(members, "set_id")
-    asking = asking.toDF(*asking.columns)  # new columns, which a join with others of the same table can tell apart
-    links = staged(opened.groupBy(*key).cogroup(asking.groupBy(*key)).applyInArrow(_open_groups(percent), "a BIGINT, b BIGINT").distinct(), "links")
-    merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    slices = asked.groupBy("to", "to_piece").agg(F.ceil(F.count(F.lit(1)) / ASKING_SETS).alias("slices"))
+    held = placed.select("set_id", "size", "root", F.col("home").alias("to"), F.col("piece").alias("to_piece")).join(slices, ["to", "to_piece"])
+    held = held.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).withColumn("asks", F.lit(False))
+    asking = asked.join(slices, ["to", "to_piece"]).withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("slices"))).withColumn("asks", F.lit(True))
+    columns = ["set_id", "size", "root", *key, "asks"]
+    sent = staged(keys.join(held.select(*columns).union(asking.select(*columns)), "set_id"), "sent-sets")
+    compared = _members(docs, sent, width).groupBy(*key).applyInArrow(_compare(percent), "a BIGINT, b BIGINT")
+    merged = connected_components(staged(compared.distinct(), "links")).select(F.col("node").alias("root"), F.col("root").alias("top"))
     return placed.select("set_id", "root").join(merged, "root", "left").select("set_id", F.coalesce("top", "root").alias("root"))
 
 

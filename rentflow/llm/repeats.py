@@ -62,6 +62,30 @@ def _first_of_equals(order: np.ndarray, new: np.ndarray) -> np.ndarray:
     return first
 
 
+def _follow(source: np.ndarray, again: np.ndarray, windows: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """``source``, but a repeated window follows that of the window before it wherever this goes on with equal words.
+
+    ``windows`` has the hashes of neighbouring windows, and ``run`` tells which belong together.  A passage then has few
+    sources, although each of its windows may have occurred first in another document.
+    """
+    source, ends = source.copy(), np.searchsorted(run, run, side="right")
+    turns = np.flatnonzero(again[1:] & again[:-1] & (run[1:] == run[:-1]) & (source[1:] != source[:-1] + 1)) + 1
+    for i in turns.tolist():
+        at = int(source[i - 1]) + 1
+        if source[i] == at or at >= ends[at - 1]:
+            continue
+        most = int(min(ends[i] - i, ends[at] - at))
+        n = 0
+        while n < most:
+            step = min(most - n, max(16, n))
+            differ = np.flatnonzero(windows[i + n : i + n + step] != windows[at + n : at + n + step])
+            n += int(differ[0]) if len(differ) else step
+            if len(differ):
+                break
+        source[i : i + n] = np.arange(at, at + n)
+    return source
+
+
 def _windows(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words, and the first word of each window that lies in one text and of its anchor."""
     codes, n = words.hashes(), len(words.starts)
@@ -130,6 +154,7 @@ def _found_locally(batches: Iterator[pa.RecordBatch], window: int, anchor: int,
             order = place[np.argsort(full[place], kind="stable")]
             source = _first_of_equals(order, np.diff(full[order], prepend=~full[order[:1]]) != 0)
             again = (ids[source] < ids) | ((ids[source] == ids) & (starts[source] < starts))
+            source = _follow(source, again, full, docs)
             spans = _spans(ids[again], tags[again], starts[again], ids[source[again]], tags[source[again]], starts[source[again]])
             none = [pa.nulls(spans.num_rows, t) for t in (pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([none[0], *spans.columns, none[1]], names)
@@ -162,6 +187,7 @@ def _found_by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         source = _first_of_equals(order, np.diff(windows[order], prepend=~windows[order[:1]]) != 0)
         ids, tags = doc[row], tag[row]
         again = (ids[source] < ids) | ((ids[source] == ids) & (at[source] < at))
+        source = _follow(source, again, windows, row)
         return _spans(ids[again], tags[again], at[again], ids[source[again]], tags[source[again]], at[source[again]])
 
     for batch in batches:

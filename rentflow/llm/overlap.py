@@ -205,10 +205,13 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     # The matrix: which groups hold which rare shingles, and in sets of which sizes.
     posts = posts.select("shingle", "set_id", "rest").join(placed, "set_id")
     matrix = posts.groupBy("shingle", F.col("home").alias("to"), F.col("piece").alias("to_piece"), F.col("home_sets").alias("to_sets")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("most_rest")
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("most_rest"), F.count(F.lit(1)).alias("n")
     )
-    # Of two components the smaller asks the larger; sets without links ask all.
-    smaller = (F.col("home") < 0) | ((F.col("to") >= 0) & (F.struct("home_sets", "home") < F.struct("to_sets", "to")))
+    # Of two components the smaller asks the larger.  Sets without links ask all components, and of the other groups their
+    # own and those before it, so that each pair meets once.  A shingle that only the set itself has in its group does not count.
+    own, other = F.struct("home", "piece"), F.struct(F.col("to").alias("home"), F.col("to_piece").alias("piece"))
+    earlier = (other < own) | ((other == own) & (F.col("n") > 1))
+    smaller = F.when(F.col("home") < 0, (F.col("to") >= 0) | earlier).otherwise((F.col("to") >= 0) & (F.struct("home_sets", "home") < F.struct("to_sets", "to")))
     fits = (100 * F.col("most") >= percent * F.col("size")) & (percent * F.col("least") <= 100 * F.col("size"))
     near = F.least("rest", "most_rest") * (100 + percent) >= percent * (F.col("size") + F.col("least"))
     asked = staged(posts.join(matrix, "shingle").where(smaller & fits & near).select("set_id", "size", "root", "to", "to_piece").distinct(), "asked-groups")

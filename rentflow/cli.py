@@ -9,7 +9,9 @@ Jobs:
 * ``publish INPUT TOPIC_LOG [--topic housing] [--format parquet|kafka]`` - every line to a topic.
 * ``monitor SOURCE ARCHIVE CHECKPOINT [--topics housing,...] [--format parquet|kafka] [--drain]`` - archive
   topics; SOURCE is a topic log or, for Kafka, the bootstrap server list.
-* ``train CSV MODEL`` - fit the rent model to a CSV file with a header and save it.
+* ``load-listings INPUT TABLE [--quarantine FOLDER]`` - wide export files to a typed listings table.
+* ``train INPUT MODEL [--key COLUMN]`` - fit the rent model to wide export files and save it; with ``--key``, to
+  any CSV file whose header names price, sqfeet, beds, baths and that id column.
 * ``report NAME TABLES OUTPUT`` - any report over a folder of tables, written as parquet.
 
 The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or the Spark defaults.
@@ -76,9 +78,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topics", default="housing")
     p.add_argument("--format", default="parquet", choices=["parquet", "kafka"])
     p.add_argument("--drain", action="store_true", help="process what is there and stop")
+    p = sub.add_parser("load-listings")
+    p.add_argument("input")
+    p.add_argument("table")
+    p.add_argument("--quarantine", help="new folder for bad lines (default: TABLE-quarantine)")
     p = sub.add_parser("train")
-    p.add_argument("csv")
+    p.add_argument("input")
     p.add_argument("model")
+    p.add_argument("--key", help="id column of a CSV file with its own header")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("tables")
@@ -94,6 +101,8 @@ def main(argv: list[str] | None = None) -> None:
         export_reports.city_means_to_keyed_store(spark, args.input, args.store, args.table)
     elif args.job == "city-means-docs":
         export_reports.city_means_to_documents(spark, args.input, args.collection)
+    elif args.job == "load-listings":
+        export_reports.load_listings(spark, args.input, args.table, args.quarantine)
     elif args.job == "publish":
         message_reports.publish_file(spark, args.input, args.target, args.topic, args.format)
     elif args.job == "monitor":
@@ -109,9 +118,10 @@ def main(argv: list[str] | None = None) -> None:
         trigger = DRAIN_TRIGGER if args.drain else None
         monitor.monitor(stream, topics, args.archive, args.checkpoint, trigger=trigger).awaitTermination()
     elif args.job == "train":
-        from rentflow.plans.model_reports import train_from_csv
+        from rentflow.plans.model_reports import train_from_csv, train_from_export
 
-        train_from_csv(spark, args.csv, args.model).show()
+        result = train_from_csv(spark, args.input, args.model, key=args.key) if args.key else train_from_export(spark, args.input, args.model)
+        result.show()
     elif args.job == "report":
         _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.output)
 

@@ -23,6 +23,8 @@ UPSERT = "upsert"
 DELETE = "delete"
 # Columns of a listing's current state, in table order.
 STATE_COLUMNS = ("city", "state", "price", "sqfeet", "beds", "baths", "housing_type")
+# Columns whose change starts a new version of a listing.
+VERSION_COLUMNS = ("price", "sqfeet", "beds", "baths", "housing_type")
 
 _BEFORE = Window.unboundedPreceding
 _KEY = ["listing_id"]
@@ -138,6 +140,26 @@ def lifecycle_funnel(
     )
 
 
+def listing_versions(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Every version of every listing with the time span it was valid.
+
+    In ``(event_time, seq)`` order, a version starts at an upsert that is the listing's first event, follows a delete, or
+    differs (null-safe) from the upsert before it in a tracked column.  It ends at the next version or delete; the last
+    one of a listing on the market has no end.  Replays need no removal: a copy directly follows its original and equals it.
+    Both scans run over ranges of very active listings, so no listing is ordered in one task as a whole.
+    """
+    columns = ["listing_id", "seq", "event_time", "op", "city", *VERSION_COLUMNS]
+    ev = events.where(F.col("op").isin(UPSERT, DELETE)).select(*columns)
+    ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
+    ev = previous_row(ev, _KEY, _TIME_ORDER, ["op", *VERSION_COLUMNS], "_prev", split)
+    same = F.coalesce(F.col("_prev.op") == UPSERT, F.lit(False))
+    for c in VERSION_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
+    bounds = ev.where((F.col("op") == DELETE) | ~same).drop("_prev")
+    bounds = next_row(bounds, _KEY, _TIME_ORDER, ["event_time"], "_after", split).where(F.col("op") == UPSERT)
+    return bounds.select("listing_id", "seq", F.col("event_time").alias("valid_from"), F.col("_after.event_time").alias("valid_to"), "city", *VERSION_COLUMNS)
+
+
 def price_history(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Upserts whose price differs (null-safe) from the listing's preceding upsert.
 

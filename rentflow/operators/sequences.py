@@ -25,8 +25,8 @@ RANGE_ROWS = 250_000
 # Most ranges of one key.
 MAX_RANGES = 10_000
 
-# Largest number of hot keys whose range table is broadcast.
-MAX_BROADCAST_KEYS = 100_000
+# Most cut points, over all hot keys, that are broadcast.
+MAX_BROADCAST_CUTS = 1_000_000
 
 RANGE = "_range"
 # Range number of every row of an ordinary (not split) key.
@@ -45,7 +45,7 @@ def split_hot_keys(
 
     Returns the frame and whether any key is hot.  Finding out runs one job: a partial aggregation of
     row counts per key.  Without hot keys every row gets range -1 and no hot-key table is joined at
-    all; with at most ``MAX_BROADCAST_KEYS`` of them their table is broadcast, else joined by a shuffle.
+    all; their table is broadcast while it has at most ``MAX_BROADCAST_CUTS`` cut points, else joined by a shuffle.
     ``order_num`` is any number that never decreases along the scan order.  Ranges are cut at its measured
     quantiles, so they hold about ``range_rows`` rows each even where the rows come in bursts.
 
@@ -58,14 +58,14 @@ def split_hot_keys(
     n_hot, most = hot.agg(F.count(F.lit(1)), F.max("_n")).first()
     if n_hot == 0:
         return df.withColumn(RANGE, F.lit(WHOLE_KEY).cast("long")), False
-    bounded = F.broadcast if n_hot <= MAX_BROADCAST_KEYS else lambda x: x
     n_ranges = min(MAX_RANGES, -(-most // range_rows))
+    bounded = F.broadcast if n_hot * n_ranges <= MAX_BROADCAST_CUTS else lambda x: x
     shares = [i / n_ranges for i in range(1, n_ranges)] or [1.0]
-    cuts = F.percentile_approx("_o", shares, 20 * n_ranges).alias("_cuts")
-    ranges = source.withColumn("_o", order_num).join(bounded(hot.select(*keys)), list(keys), "left_semi").groupBy(*keys).agg(cuts)
-    marked = df.withColumn("_o", order_num).join(bounded(ranges.withColumn("_hot", F.lit(True))), list(keys), "left")
-    earlier = F.size(F.filter(F.coalesce("_cuts", F.array().cast(ranges.schema["_cuts"].dataType)), lambda c: c < F.col("_o")))
-    return marked.withColumn(RANGE, F.when(F.col("_hot"), earlier).otherwise(WHOLE_KEY).cast("long")).drop("_o", "_cuts", "_hot"), True
+    cuts = F.percentile_approx("_split_order", shares, 20 * n_ranges).alias("_split_cuts")
+    ranges = source.withColumn("_split_order", order_num).join(bounded(hot.select(*keys)), list(keys), "left_semi").groupBy(*keys).agg(cuts)
+    marked = df.withColumn("_split_order", order_num).join(bounded(ranges.withColumn("_split_hot", F.lit(True))), list(keys), "left")
+    earlier = F.size(F.filter(F.coalesce("_split_cuts", F.array().cast(ranges.schema["_split_cuts"].dataType)), lambda c: c < F.col("_split_order")))
+    return marked.withColumn(RANGE, F.when(F.col("_split_hot"), earlier).otherwise(WHOLE_KEY).cast("long")).drop("_split_order", "_split_cuts", "_split_hot"), True
 
 
 def _combine(op: str, inner: Column, carry: Column) -> Column:

@@ -44,6 +44,13 @@ def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cf.price_history(_events(spark, tables_dir))
 
 
+def listing_history_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes and returns the history of listings: every version with the time span it was valid."""
+    target = output_dir or fresh_dir(spark, "listing-history")
+    cf.listing_versions(_events(spark, tables_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each listing's first publication to its first removal."""
     return cf.time_on_market(_events(spark, tables_dir))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.functions import city_key, jvm_double_text
+from rentflow.operators import city_matching
 from rentflow.operators import export_lines as ex
+from rentflow.operators.export_listings import export_listings, unfit_lines
 from rentflow.operators.joins import broadcast_if_small
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sinks.documents import append_documents, read_documents
 from rentflow.sinks.keyed_store import upsert_cells
 from rentflow.sinks.text_pairs import read_pairs_text, write_pairs_text
-from rentflow.sources import read_lines, read_table
+from rentflow.sources import read_lines, read_numbered_lines, read_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 
 
@@ -86,6 +88,12 @@ def city_means(listings: DataFrame) -> DataFrame:
     return listings.groupBy("city").agg(F.avg("price").alias("avg_price"))
 
 
+def resolve_export_cities(spark: SparkSession, tables_dir: str, max_km: float = 50.0) -> DataFrame:
+    """The known city of every exported listing, by name, by a near spelling or by its coordinates."""
+    listings = export_listings(_wide(spark, tables_dir))
+    return city_matching.resolve_cities(listings, read_table(spark, tables_dir, "cities"), max_km)
+
+
 # ---- batch jobs with an input path ------------------------------------------------------------------
 
 
@@ -108,6 +116,20 @@ def city_means_to_text(
     _write_city_means(read_lines(spark, input_path), output_dir, on_bad, quarantine_dir)
 
 
+def _write_listings(lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    unfit_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
+    export_listings(lines).write.mode("errorifexists").parquet(table_dir)
+
+
+def load_listings(spark: SparkSession, input_path: str, table_dir: str, quarantine_dir: str | None = None) -> None:
+    """Job: typed listings from the wide export files under ``input_path``, one row per listing, to a new table.
+
+    Bad lines go with their reason to ``quarantine_dir``, a new folder, by default ``table_dir`` with ``-quarantine``
+    after its name.  ``line_no`` rises with the lines of a file but leaves gaps.
+    """
+    _write_listings(read_numbered_lines(spark, input_path), table_dir, quarantine_dir or f"{table_dir.rstrip('/')}-quarantine")
+
+
 def city_means_to_documents(spark: SparkSession, input_path: str, collection: str, on_bad: str = "drop") -> None:
     """Job: appends one ``{city, avg_price}`` document per city of wide export files to ``collection``."""
     listings = ex.parse_listings(read_lines(spark, input_path), ex.WIDE, on_bad)
@@ -135,6 +157,13 @@ def batch_city_means_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pairs_text(spark, target)
 
 
+def load_export_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed listings table, written from the wide lines and read back; bad lines go to a quarantine next to it."""
+    target = fresh_dir(spark, "listings")
+    _write_listings(_wide(spark, tables_dir), target, f"{target}-quarantine")
+    return spark.read.parquet(target)
+
+
 def batch_city_means_to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per city of the wide lines, appended as documents to a new collection and read back."""
     listings = ex.parse_listings(_wide(spark, tables_dir), ex.WIDE, "drop")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentflow.operators import message_log as ml
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sinks.topic_log import TOPIC_LOG_SCHEMA, publish
-from rentflow.sources import read_lines, read_table
+from rentflow.sources import read_numbered_lines, read_table
 
 
 def publish_lines(lines: DataFrame, target: str, topic: str = "housing", fmt: str = "parquet") -> None:
@@ -24,11 +23,9 @@ def publish_lines(lines: DataFrame, target: str, topic: str = "housing", fmt: st
 def publish_file(spark: SparkSession, input_path: str, target: str, topic: str = "housing", fmt: str = "parquet") -> None:
     """Job: publishes every line of the text files under ``input_path`` to ``topic``, in file order.
 
-    The text source reads a file's pieces in order and numbers rows increasingly within a task, so the
-    generated id orders each file's lines; offsets then follow file name and that order.
+    Offsets follow the file name and the order of lines.
     """
-    lines = read_lines(spark, input_path).withColumn("line_no", F.monotonically_increasing_id())
-    publish_lines(lines, target, topic, fmt)
+    publish_lines(read_numbered_lines(spark, input_path), target, topic, fmt)
 
 
 def publish_listing_file(spark: SparkSession, tables_dir: str, topic: str = "housing") -> DataFrame:

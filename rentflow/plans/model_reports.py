@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rentflow.operators import change_feed as cf
 from rentflow.operators import price_model as pm
+from rentflow.operators.export_listings import export_listings
 from rentflow.operators.snapshots import snapshot_rows
 from rentflow.plans.workspace import fresh_dir
-from rentflow.sources import read_table
+from rentflow.sources import read_numbered_lines, read_table
 
 TRAINING_SNAPSHOT = "2025-06-30"
 
@@ -39,6 +40,25 @@ def train_price_regression(
     return pm.evaluation(train_model(spark, tables_dir, path, snapshot_date))
 
 
+def _train_on_lines(lines: DataFrame, model_path: str) -> DataFrame:
+    data = pm.split_rows(pm.model_rows(export_listings(lines)))
+    model = pm.fit_price_model(data.where(F.col("split") == "train"))
+    pm.save_model(model, model_path)
+    return pm.evaluation(pm.predict(model, data))
+
+
+def train_from_export(spark: SparkSession, input_path: str, model_path: str) -> DataFrame:
+    """Job: trains the rent model on the wide export files under ``input_path`` as they are, saves it to ``model_path``
+    (never overwriting) and returns the evaluation.  A listing counts once, however often it was exported."""
+    return _train_on_lines(read_numbered_lines(spark, input_path), model_path)
+
+
+def train_price_model_from_export(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Trains and saves the rent model from the wide export lines; one row with train and test sizes and the test RMSE."""
+    lines = read_table(spark, tables_dir, "listing_lines").select("file_name", "line_no", "value")
+    return _train_on_lines(lines, model_path or fresh_dir(spark, "rent-model"))
+
+
 def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
     """The saved model at ``model_path``; trained and saved there first when absent (or when no path
     is given, into a new folder under the work root)."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.operators import comparables, rent_index
 from rentflow.operators import snapshots as snap
 from rentflow.sources import read_table
 
@@ -130,6 +131,24 @@ def rent_by_distance_band(
     return snap.rent_by_distance(rows, read_table(spark, tables_dir, "cities"), edges_km)
 
 
+def comparable_rents(
+    spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT, radius_km: float = 10.0, k: int = 10
+) -> DataFrame:
+    """Pricing help: each listing's rent against the median of its nearest homes of the same kind, across city borders."""
+    rows = _rows(spark, tables_dir, snapshot_date, "price", "beds", "housing_type", "lat", "lon")
+    return comparables.comparable_rents(rows, radius_km, k)
+
+
+def matched_listing_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent index per state and overall that compares each home only with itself."""
+    return rent_index.matched_index(read_table(spark, tables_dir, "listing_snapshots"))
+
+
+def rent_index_by_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent index per state with size, beds and baths held fixed, and what each feature adds to the rent."""
+    return rent_index.feature_index(read_table(spark, tables_dir, "listing_snapshots"))
+
+
 def amenity_rent_premium_by_city(
     spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT
 ) -> DataFrame:

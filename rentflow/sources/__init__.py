@@ -8,7 +8,7 @@ from rentflow.sources.tables import (
     stream_table,
     table_path,
 )
-from rentflow.sources.text import read_csv_inferred, read_lines
+from rentflow.sources.text import read_csv_inferred, read_lines, read_numbered_lines
 
 __all__ = [
     "FEED_MESSAGES_SCHEMA",
@@ -16,6 +16,7 @@ __all__ = [
     "MEAN_FEED_SCHEMA",
     "read_csv_inferred",
     "read_lines",
+    "read_numbered_lines",
     "read_table",
     "stream_table",
     "table_path",

@@ -15,6 +15,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with ``line_no``, a number that rises with the lines of each file but leaves gaps.
+
+    The text source reads a file's pieces in order and numbers rows increasingly within a task.
+    """
+    return read_lines(spark, path).select("file_name", F.monotonically_increasing_id().alias("line_no"), "value")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV file with column names from the header and inferred types."""
     return spark.read.csv(path, header=True, inferSchema=True)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.components import connected_components
@@ -20,12 +20,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Sets per group, and shingles per group, on average at most.
 GROUP_SETS, GROUP_SHINGLES = 256, 1 << 20
+# The largest set of a group has at most so many times the shingles of its smallest: this tells how much they must share.
+SIZE_BAND = 1.1
 # Sets that are compared with a group at a time.
 ASKING_SETS = 2048
 
-# A set is compared with its leader if they share one in so many of its shingles, among the rare ones.
-PROMISING = 20
-
 # Shingles are counted by so many remainders of their hashes.
 _BUCKETS = 1 << 18
 # Sets are marked by so many remainders of their keys.
@@ -127,23 +126,21 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return wanted.join(found.dropDuplicates(_KEYS), _KEYS).drop(*_KEYS)
 
 
-def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set_id, size, rest, leader): rare shingles that a set can share with a similar one.
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, set_id, size) for the rare shingles that several of ``sets`` have."""
+    posts = sets.select(F.explode("prefix").alias("shingle"), "set_id", F.col("size").cast("int").alias("size"))
+    repeated = staged(posts.groupBy("shingle").count().where(F.col("count") > 1).select("shingle"), "repeated-shingles")
+    return staged(posts.join(repeated, "shingle"), "rare-shingles")
+
+
+def _least_shared(size: Column, low: Column, high: Column, percent: int) -> Column:
+    """How many rare shingles a set shares at least with a similar one that has ``low`` to ``high`` shingles.
 
-    ``rest`` counts the set's shingles from this one on, in the common order.  If it is the first that two similar sets
-    share, all others that they share come later in both.  So the smaller set has it early, and the larger one not too late.
+    The set that is rarer up to the end of its prefix has all shingles there but those that the other may lack, and the
+    other has these in its own prefix, because all sets order their shingles alike.
     """
-    posts = sets.select("set_id", "size", F.posexplode("prefix").alias("pos", "shingle"))
-    posts = posts.select("shingle", "set_id", F.col("size").cast("int").alias("size"), (F.col("size") - F.col("pos")).cast("int").alias("rest"))
-    repeated = staged(posts.groupBy("shingle").count().where(F.col("count") > 1).select("shingle"), "repeated-shingles")
-    posts = staged(posts.join(repeated, "shingle"), "rare-shingles")
-    early = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
-    largest = (F.col("rest") * (100 + percent) - percent * F.col("size")) / percent  # set that this one can be similar to
-    seen = posts.groupBy("shingle").agg(
-        F.min("set_id").alias("leader"), F.count(F.when(early, 1)).alias("n_early"), F.min(F.when(early, F.col("size"))).alias("least"), F.max(F.when(~early, largest)).alias("reach")
-    )
-    useful = F.when(early, (F.col("n_early") > 1) | (F.col("reach") >= F.col("size"))).otherwise(largest >= F.col("least"))
-    return staged(posts.join(seen, "shingle").where(useful).select("shingle", "set_id", "size", "rest", "leader"), "shared-shingles")
+    both = lambda other: percent * (size + other) / (100 + percent)
+    return F.greatest(F.least(both(low) - percent * size / 100, both(high) - percent * high / 100), F.lit(1.0))
 
 
 def _compare(percent: int):
@@ -180,41 +177,47 @@ def _compare(percent: int):
 
 def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """(set_id, root) for the sets among ``sets`` that similar sets link to others."""
-    posts = _shared_shingles(sets, percent)
+    posts = _shared_shingles(sets)
     keys = sets.select(*_KEYS, "set_id")
 
-    # Each set goes to the leader with which it shares most of its rare shingles.  If these are many, the two are compared at once.
-    homes = posts.groupBy("set_id", "size", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("set_id", "size").agg(F.max(F.struct("n", "leader")).alias("home"))
-    homes = staged(homes.select("set_id", "size", F.col("home.leader").alias("leader"), F.col("home.n").alias("n")), "leaders")
-    stars = homes.where((F.col("leader") != F.col("set_id")) & (F.col("n") * PROMISING >= F.col("size"))).select("set_id", "leader")
+    # Each set goes to the leader with which it shares most of its rare shingles.  If these are enough, the two are compared.
+    leaders = posts.groupBy("shingle").agg(F.min(F.struct("set_id", "size")).alias("leader"))
+    homes = posts.join(leaders, "shingle").groupBy("set_id", "size", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("set_id", "size").agg(F.max(F.struct("n", "leader")).alias("home"))
+    homes = staged(homes.select("set_id", "size", F.col("home.leader.set_id").alias("leader"), F.col("home.leader.size").alias("leader_size"), F.col("home.n").alias("n")), "leaders")
+    enough = F.col("n") >= _least_shared(F.col("size"), F.col("leader_size"), F.col("leader_size"), percent)
+    stars = homes.where((F.col("leader") != F.col("set_id")) & enough).select("set_id", "leader")
     wanted = stars.select("set_id").union(stars.select("leader")).distinct()
     members = staged(_members(docs, keys.join(wanted, "set_id"), width), "members")
-    leaders = members.select(F.col("set_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
+    others = members.select(F.col("set_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
     common = F.size(F.array_intersect("shingles", "leader_shingles"))
-    stars = stars.join(members, "set_id").join(leaders, "leader").where(100 * common >= percent * (F.size("shingles") + F.size("leader_shingles") - common))
+    stars = stars.join(members, "set_id").join(others, "leader").where(100 * common >= percent * (F.size("shingles") + F.size("leader_shingles") - common))
     roots = connected_components(staged(stars.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), "stars"))
 
-    # Groups are pieces of these components, or of the sets around a leader that are not linked yet.
+    # Groups are pieces of these components, or of the sets around a leader that are not linked yet, by size.
     placed = homes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.select("set_id", "size", F.coalesce("root", "set_id").alias("root"), F.coalesce("root", -1 - F.col("leader")).alias("home"))
-    weight = placed.groupBy("home").agg(F.count(F.lit(1)).alias("home_sets"), F.sum("size").alias("home_shingles"))
-    pieces = F.greatest(F.ceil(F.col("home_sets") / GROUP_SETS), F.ceil(F.col("home_shingles") / GROUP_SHINGLES))
-    placed = placed.join(weight, "home").withColumn("piece", F.pmod(F.xxhash64("set_id"), pieces))
+    placed = placed.withColumn("band", F.floor(F.ln("size") / F.ln(F.lit(SIZE_BAND))))
+    weight = placed.groupBy("home", "band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    pieces = F.greatest(F.ceil(F.col("n") / GROUP_SETS), F.ceil(F.col("shingles") / GROUP_SHINGLES))
+    sizes = placed.groupBy("home").agg(F.count(F.lit(1)).alias("home_sets"))
+    placed = placed.join(weight, ["home", "band"]).join(sizes, "home").withColumn("piece", F.xxhash64("band", F.pmod(F.xxhash64("set_id"), pieces)))
     placed = staged(placed.select("set_id", "size", "root", "home", "piece", "home_sets"), "groups")
 
-    # The matrix: which groups hold which rare shingles, and in sets of which sizes.
-    posts = posts.select("shingle", "set_id", "rest").join(placed, "set_id")
+    # The matrix: which groups hold which rare shingles.
+    posts = posts.select("shingle", "set_id").join(placed, "set_id")
     matrix = posts.groupBy("shingle", F.col("home").alias("to"), F.col("piece").alias("to_piece"), F.col("home_sets").alias("to_sets")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("most_rest"), F.count(F.lit(1)).alias("n")
+        F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("n")
     )
     # Of two components the smaller asks the larger.  Sets without links ask all components, and of the other groups their
     # own and those before it, so that each pair meets once.  A shingle that only the set itself has in its group does not count.
     own, other = F.struct("home", "piece"), F.struct(F.col("to").alias("home"), F.col("to_piece").alias("piece"))
     earlier = (other < own) | ((other == own) & (F.col("n") > 1))
     smaller = F.when(F.col("home") < 0, (F.col("to") >= 0) | earlier).otherwise((F.col("to") >= 0) & (F.struct("home_sets", "home") < F.struct("to_sets", "to")))
-    fits = (100 * F.col("most") >= percent * F.col("size")) & (percent * F.col("least") <= 100 * F.col("size"))
-    near = F.least("rest", "most_rest") * (100 + percent) >= percent * (F.col("size") + F.col("least"))
-    asked = staged(posts.join(matrix, "shingle").where(smaller & fits & near).select("set_id", "size", "root", "to", "to_piece").distinct(), "asked-groups")
+    asked = posts.join(matrix, "shingle").where(smaller).groupBy("set_id", "size", "root", "to", "to_piece")
+    asked = asked.agg(F.count(F.lit(1)).alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    low, high = F.greatest("low", percent * F.col("size") / 100), F.least("high", 100 * F.col("size") / percent)
+    asked = asked.where((low <= high) & (F.col("n") >= _least_shared(F.col("size"), low, high, percent)))
+    asked = staged(asked.select("set_id", "size", "root", "to", "to_piece"), "asked-groups")
 
     key = ["to", "to_piece", "slice"]
     slices = asked.groupBy("to", "to_piece").agg(F.ceil(F.count(F.lit(1)) / ASKING_SETS).alias("slices"))

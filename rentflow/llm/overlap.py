@@ -184,7 +184,8 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     leaders = posts.groupBy("shingle").agg(F.min(F.struct("set_id", "size")).alias("leader"))
     homes = posts.join(leaders, "shingle").groupBy("set_id", "size", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("set_id", "size").agg(F.max(F.struct("n", "leader")).alias("home"))
     homes = staged(homes.select("set_id", "size", F.col("home.leader.set_id").alias("leader"), F.col("home.leader.size").alias("leader_size"), F.col("home.n").alias("n")), "leaders")
-    enough = F.col("n") >= _least_shared(F.col("size"), F.col("leader_size"), F.col("leader_size"), percent)
+    enough = 100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")
+    enough = enough & (F.col("n") >= _least_shared(F.col("size"), F.col("leader_size"), F.col("leader_size"), percent))
     stars = homes.where((F.col("leader") != F.col("set_id")) & enough).select("set_id", "leader")
     wanted = stars.select("set_id").union(stars.select("leader")).distinct()
     members = staged(_members(docs, keys.join(wanted, "set_id"), width), "members")

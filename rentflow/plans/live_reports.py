@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.operators import export_lines as ex
+from rentflow.operators.change_feed import price_drops
 from rentflow.plans.model_reports import load_or_train
 from rentflow.plans.workspace import fresh_dir
-from rentflow.sinks.batch_log import read_latest
+from rentflow.sinks.batch_log import read_latest, read_log
 from rentflow.sources import LISTING_EVENTS_SCHEMA, read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 from rentflow.streaming import DRAIN_TRIGGER
@@ -24,9 +25,6 @@ from rentflow.streaming import aggregates as agg
 from rentflow.streaming import landing, listing_state, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
-PRICE_DROPS_SCHEMA = (
-    "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, old_price DOUBLE, new_price DOUBLE, drop_share DOUBLE"
-)
 
 
 def _drain(query) -> None:
@@ -47,26 +45,29 @@ def monitor_listing_stream(spark: SparkSession, tables_dir: str, topics: Sequenc
     return monitor.read_archive_index(spark, archive)
 
 
+def _monitored(spark: SparkSession, tables_dir: str, **options) -> str:
+    """Folder with what the change monitor emits for the whole feed."""
+    out, state, checkpoint = (fresh_dir(spark, name) for name in ("changes", "changes-state", "changes-ckpt"))
+    _drain(listing_state.start_backlog_monitor(_events(spark, tables_dir), out, state, checkpoint, DRAIN_TRIGGER, **options))
+    return out
+
+
 def stream_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New, modified and deleted events emitted by the stateful change monitor."""
-    out, checkpoint = fresh_dir(spark, "changes"), fresh_dir(spark, "changes-ckpt")
-    _drain(listing_state.start_change_monitor(_events(spark, tables_dir), out, checkpoint, DRAIN_TRIGGER))
-    return spark.read.schema(CHANGES_SCHEMA).parquet(out)
+    """New, modified and deleted events emitted by the change monitor."""
+    return read_log(spark, _monitored(spark, tables_dir)).select("listing_id", "seq", "event_time", "change")
 
 
 def stream_price_drop_alerts(spark: SparkSession, tables_dir: str, min_drop: float = 0.10) -> DataFrame:
     """Real-time price-cut alerts raised by the change monitor's state as the feed streams in."""
-    out, checkpoint = fresh_dir(spark, "price-drops"), fresh_dir(spark, "price-drops-ckpt")
-    _drain(listing_state.start_price_drop_alerts(_events(spark, tables_dir), out, checkpoint, min_drop, DRAIN_TRIGGER))
-    return spark.read.schema(PRICE_DROPS_SCHEMA).parquet(out)
+    alerts = _monitored(spark, tables_dir, emit=lambda changes: price_drops(changes.where(F.col("change") == "modified"), min_drop))
+    return read_log(spark, alerts).select("listing_id", "seq", "event_time", "old_price", "new_price", "drop_share")
 
 
 def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str = agg.EVENT_DELAY) -> DataFrame:
     """Changes per hourly event-time window: the change monitor feeds a windowed count stream."""
-    changes, c1 = fresh_dir(spark, "changes"), fresh_dir(spark, "changes-ckpt")
-    _drain(listing_state.start_change_monitor(_events(spark, tables_dir), changes, c1, DRAIN_TRIGGER))
+    changes = _monitored(spark, tables_dir)
     counts, c2 = fresh_dir(spark, "change-counts"), fresh_dir(spark, "change-counts-ckpt")
-    change_stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes)
+    change_stream = spark.readStream.schema(CHANGES_SCHEMA).option("recursiveFileLookup", "true").parquet(changes)
     _drain(agg.start_change_counts(change_stream, counts, c2, delay=delay, trigger=DRAIN_TRIGGER))
     return read_latest(spark, counts, agg.CHANGE_KEYS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rentflow.operators.change_feed import DELETE, STATE_COLUMNS, UPSERT, price_drops
+from rentflow.operators.change_feed import DELETE, STATE_COLUMNS, UPSERT, last_events, monitor_changes, price_drops
+from rentflow.operators.sequences import HOT_ROWS, RANGE_ROWS
 from rentflow.sinks.batch_log import BATCH_COLUMN, COMPACT_EVERY, compact_log, read_log, write_batch
 from rentflow.streaming import with_trigger
 
@@ -123,6 +124,42 @@ def start_price_drop_alerts(
     return with_trigger(writer, trigger).start()
 
 
+# ---- the same monitor for backlogs --------------------------------------------------------------------
+
+
+def start_backlog_monitor(
+    events: DataFrame, output_dir: str, state_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    emit: Callable[[DataFrame], DataFrame] = lambda changes: changes, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS,
+) -> StreamingQuery:
+    """Starts the change monitor for large micro-batches, such as a whole backlog: ``read_log`` of ``output_dir`` has its changes.
+
+    Each listing's newest event of all earlier batches is its state.  It is put before the new events, and both run
+    through the batch monitor, which scans very active listings in ranges; so no listing's events meet in one Python call,
+    as they do in ``start_change_monitor``.  ``emit`` turns the changes (with ``old_price`` and ``new_price``) into what is
+    written.  A replayed batch starts from the same state and replaces its own output.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, ["listing_id", "event_time", "seq", "op", "price"]
+        batch = batch.select(*columns)
+        seen = batch
+        if batch_id:
+            # Compacted before this batch adds to the state, so that a replay finds the state without it.
+            merged = lambda rows: last_events(rows, ["price"]).withColumn(BATCH_COLUMN, F.lit(batch_id - 1).cast("long"))
+            compact_log(spark, state_dir, batch_id - 1, merged)
+            earlier = read_log(spark, state_dir).where(F.col(BATCH_COLUMN) < batch_id).join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
+            earlier = last_events(earlier, ["price"]).select(*columns)
+            seen = earlier.unionByName(batch)
+        changes = monitor_changes(seen, hot_rows, range_rows, with_prices=True)
+        if batch_id:
+            changes = changes.join(earlier.select("listing_id", "seq"), ["listing_id", "seq"], "left_anti")
+        write_batch(emit(changes), output_dir, batch_id)
+        write_batch(last_events(batch, ["price"]), state_dir, batch_id)
+
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, trigger).start()
+
+
 # ---- current listings, merged batch by batch ---------------------------------------------------------
 
 

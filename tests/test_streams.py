@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentflow.operators import change_feed as cf
 from rentflow.plans.reference_sql import reference_sql
+from rentflow.sinks.batch_log import read_log
 from rentflow.sources import stream_table
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
@@ -299,3 +300,14 @@ def test_console_preview_runs_over_a_drained_stream(spark):
     query = monitor.start_preview(stream_table(spark, data_dir("sf0.001"), "feed_messages"), ["housing"], 5, DRAIN_TRIGGER)
     drain(query)
     assert query.lastProgress["numInputRows"] > 0
+
+
+@pytest.mark.parametrize("limits", [{}, {"hot_rows": 2, "range_rows": 1}])
+def test_backlog_monitor_keeps_its_state_over_batches_and_a_restart(spark, tmp_path, limits):
+    staged, out, state, ckpt = (str(tmp_path / x) for x in ("in", "out", "state", "ckpt"))
+    for first, last in ((0, 2), (2, CHUNKS)):
+        stage(data_dir("sf0.01"), "listing_events", staged, CHUNKS, first, last)
+        drain(listing_state.start_backlog_monitor(events_stream(spark, staged), out, state, ckpt, DRAIN_TRIGGER, **limits))
+    found = read_log(spark, out).select("listing_id", "seq", "event_time", "change")
+    assert read_log(spark, out).select("batch_id").distinct().count() == 4
+    assert_same_rows(spark_rows(found), duckdb_rows(data_dir("sf0.01"), SQL["stream_listing_changes"]))

@@ -9,6 +9,8 @@ Jobs:
 * ``publish INPUT TOPIC_LOG [--topic housing] [--format parquet|kafka]`` - every line to a topic.
 * ``monitor SOURCE ARCHIVE CHECKPOINT [--topics housing,...] [--format parquet|kafka] [--drain]`` - archive
   topics; SOURCE is a topic log or, for Kafka, the bootstrap server list.
+* ``latest-prices SERVERS TOPICS TABLE CHECKPOINT [--quarantine FOLDER] [--format kafka|parquet] [--drain]`` - keep a table of
+  the latest price message per listing; SERVERS is the bootstrap server list (or a topic log), TOPICS a list with commas.
 * ``load-listings INPUT TABLE [--quarantine FOLDER]`` - wide export files to a typed listings table.
 * ``train INPUT MODEL [--key COLUMN]`` - fit the rent model to wide export files and save it; with ``--key``, to
   any CSV file whose header names price, sqfeet, beds, baths and that id column.
@@ -78,6 +80,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topics", default="housing")
     p.add_argument("--format", default="parquet", choices=["parquet", "kafka"])
     p.add_argument("--drain", action="store_true", help="process what is there and stop")
+    p = sub.add_parser("latest-prices")
+    p.add_argument("source")
+    p.add_argument("topics")
+    p.add_argument("table")
+    p.add_argument("checkpoint")
+    p.add_argument("--quarantine", help="folder for bad messages (default: TABLE-quarantine)")
+    p.add_argument("--format", default="kafka", choices=["parquet", "kafka"])
+    p.add_argument("--drain", action="store_true", help="process what is there and stop")
     p = sub.add_parser("load-listings")
     p.add_argument("input")
     p.add_argument("table")
@@ -105,10 +115,10 @@ def main(argv: list[str] | None = None) -> None:
         export_reports.load_listings(spark, args.input, args.table, args.quarantine)
     elif args.job == "publish":
         message_reports.publish_file(spark, args.input, args.target, args.topic, args.format)
-    elif args.job == "monitor":
+    elif args.job in ("monitor", "latest-prices"):
         from rentflow.sources.kafka import stream_kafka
         from rentflow.sources.tables import FEED_MESSAGES_SCHEMA
-        from rentflow.streaming import DRAIN_TRIGGER, monitor
+        from rentflow.streaming import DRAIN_TRIGGER, latest_prices, monitor
 
         topics = args.topics.split(",")
         if args.format == "kafka":
@@ -116,7 +126,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             stream = spark.readStream.schema(FEED_MESSAGES_SCHEMA).parquet(args.source)
         trigger = DRAIN_TRIGGER if args.drain else None
-        monitor.monitor(stream, topics, args.archive, args.checkpoint, trigger=trigger).awaitTermination()
+        if args.job == "monitor":
+            query = monitor.monitor(stream, topics, args.archive, args.checkpoint, trigger=trigger)
+        else:
+            quarantine = args.quarantine or f"{args.table.rstrip('/')}-quarantine"
+            query = latest_prices.start_latest_prices(stream, topics, args.table, quarantine, args.checkpoint, trigger)
+        query.awaitTermination()
     elif args.job == "train":
         from rentflow.plans.model_reports import train_from_csv, train_from_export
 

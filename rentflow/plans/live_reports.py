@@ -22,7 +22,7 @@ from rentflow.sources import LISTING_EVENTS_SCHEMA, read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
-from rentflow.streaming import landing, listing_state, monitor, scoring
+from rentflow.streaming import landing, latest_prices, listing_state, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
 
@@ -45,6 +45,14 @@ def monitor_listing_stream(spark: SparkSession, tables_dir: str, topics: Sequenc
     return monitor.read_archive_index(spark, archive)
 
 
+def topic_latest_prices(spark: SparkSession, tables_dir: str, topics: Sequence[str] = latest_prices.TOPICS) -> DataFrame:
+    """The latest price message of every listing over the subscribed topics."""
+    table, quarantine, checkpoint = (fresh_dir(spark, name) for name in ("latest-prices", "latest-prices-bad", "latest-prices-ckpt"))
+    messages = stream_table(spark, tables_dir, "feed_messages")
+    _drain(latest_prices.start_latest_prices(messages, topics, table, quarantine, checkpoint, DRAIN_TRIGGER))
+    return latest_prices.read_latest_prices(spark, table)
+
+
 def _monitored(spark: SparkSession, tables_dir: str, **options) -> str:
     """Folder with what the change monitor emits for the whole feed."""
     out, state, checkpoint = (fresh_dir(spark, name) for name in ("changes", "changes-state", "changes-ckpt"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import market_trends as mt
+from rentflow.operators.market_report import monthly_market
+from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
 
 
@@ -54,3 +56,13 @@ def approx_distinct_listings_by_city_month(spark: SparkSession, tables_dir: str)
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities typed in more than one way in the change feed, grouped by trimmed, lower-cased name."""
     return mt.city_variants(_events(spark, tables_dir))
+
+
+def monthly_market_report(
+    spark: SparkSession, tables_dir: str, first_month: str = "2024-01-01", last_month: str = "2025-06-01", output_dir: str | None = None
+) -> DataFrame:
+    """Writes and returns the monthly report: homes on the market and their median asking rent per city at each month's end,
+    with the change against the month before and the same month of the year before."""
+    target = output_dir or fresh_dir(spark, "market-report")
+    monthly_market(_events(spark, tables_dir), first_month, last_month).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

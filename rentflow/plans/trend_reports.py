@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import market_trends as mt
+from rentflow.operators.level_shifts import city_levels
 from rentflow.operators.market_report import monthly_market
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
@@ -66,3 +67,8 @@ def monthly_market_report(
     target = output_dir or fresh_dir(spark, "market-report")
     monthly_market(_events(spark, tables_dir), first_month, last_month).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def city_rent_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting levels of each city's weekly median rent, with the change from one to the next."""
+    return city_levels(_events(spark, tables_dir))

@@ -22,7 +22,7 @@ from rentflow.sources import LISTING_EVENTS_SCHEMA, read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
-from rentflow.streaming import landing, latest_prices, listing_state, monitor, scoring
+from rentflow.streaming import edit_sessions, landing, latest_prices, listing_state, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
 
@@ -80,6 +80,13 @@ def stream_change_counts_hourly(spark: SparkSession, tables_dir: str, delay: str
     return read_latest(spark, counts, agg.CHANGE_KEYS)
 
 
+def stream_listing_edit_sessions(spark: SparkSession, tables_dir: str, delay: str | None = agg.EVENT_DELAY) -> DataFrame:
+    """Bursts of edits to a listing, at most 24 hours apart, as one session each."""
+    log, checkpoint = fresh_dir(spark, "edit-sessions"), fresh_dir(spark, "edit-sessions-ckpt")
+    _drain(edit_sessions.start_edit_sessions(_events(spark, tables_dir), log, checkpoint, delay=delay, trigger=DRAIN_TRIGGER))
+    return edit_sessions.read_edit_sessions(spark, log)
+
+
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current listings table after merging every micro-batch of the change feed."""
     table, checkpoint = fresh_dir(spark, "current"), fresh_dir(spark, "current-ckpt")

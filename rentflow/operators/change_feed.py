@@ -195,14 +195,18 @@ def relists(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE
     )
 
 
-def time_on_market(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+def time_on_market(
+    events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS, with_city: bool = False
+) -> DataFrame:
     """First upsert time per listing and the first delete at or after it, with the days between.
 
     Events are scanned in time order with upserts before deletes at equal times, so a delete counts
     once any upsert at or before its time has been seen; one aggregation per listing then takes both
-    times.  No join, so a listing with very many deletes is never gathered in one task.
+    times.  No join, so a listing with very many deletes is never gathered in one task.  ``with_city`` adds
+    the raw ``city`` of the first upsert by ``(event_time, seq)``.
     """
-    ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op")
+    city = ["city"] if with_city else []
+    ev = events.where(F.col("op").isin(UPSERT, DELETE)).select("listing_id", "seq", "event_time", "op", *city)
     ev = ev.withColumn("_o", F.when(F.col("op") == UPSERT, 0).otherwise(1))
     ev, split = split_hot_keys(ev, _KEY, F.unix_micros("event_time"), hot_rows, range_rows)
     listed = (F.col("op") == UPSERT).cast("int")
@@ -212,10 +216,11 @@ def time_on_market(events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int
     per_listing = ev.groupBy("listing_id").agg(
         F.min(F.when(is_upsert, F.col("event_time"))).alias("first_listed"),
         F.min(F.when(removal, F.col("event_time"))).alias("removed_at"),
+        *[F.min(F.when(is_upsert, F.struct("event_time", "seq", c))).getField(c).alias(c) for c in city],
     )
     out = per_listing.where(F.col("first_listed").isNotNull())
     return out.select(
-        "listing_id", "first_listed", "removed_at", days_between(F.col("first_listed"), F.col("removed_at")).alias("days")
+        "listing_id", "first_listed", "removed_at", days_between(F.col("first_listed"), F.col("removed_at")).alias("days"), *city
     )
 
 

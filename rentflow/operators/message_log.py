@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions import first_field
+from rentflow.functions import first_field, to_number
+from rentflow.operators import export_lines as ex
+from rentflow.operators.change_feed import UPSERT
 from rentflow.operators.sequences import HOT_ROWS, RANGE, RANGE_ROWS, next_row, scan_before, split_hot_keys
 
 
@@ -70,3 +72,27 @@ def key_mismatches(messages: DataFrame) -> DataFrame:
 def message_values(messages: DataFrame) -> DataFrame:
     """The payload of each message as text, key dropped."""
     return messages.select(F.col("value").cast("string").alias("value"))
+
+
+def audit_prices(messages: DataFrame, events: DataFrame, hot_rows: int = HOT_ROWS, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Each price message against what its listing asked when it was published.
+
+    Used are good narrow lines whose id is a listing number.  ``status`` is ``listed``, ``removed`` or ``unknown`` (no event
+    so far) by the listing's last event at or before publication.  ``feed_price`` and ``gap`` are null unless it is listed with a price.
+    Messages and events are scanned together in order of time, so no message meets all events of its listing.
+    """
+    position = ["topic", "partition", "offset", "published_at"]
+    lines = ex.classify(messages.select(*position, "value"), ex.NARROW)
+    listing = F.get("fields", 0)
+    lines = lines.where((F.col("kind") == ex.GOOD) & listing.rlike(r"\A[0-9]{1,18}\z"))
+    asked = lines.select(listing.cast("long").alias("listing_id"), F.col("published_at").alias("at"), F.struct(*position, to_number(F.get("fields", 1)).alias("message_price")).alias("message"))
+    feed = events.select("listing_id", F.col("event_time").alias("at"), "seq", F.struct("op", "price").alias("event"))
+    rows = asked.unionByName(feed, allowMissingColumns=True).withColumn("is_message", F.col("message").isNotNull())
+    rows, split = split_hot_keys(rows, ["listing_id"], F.unix_micros("at"), hot_rows, range_rows)
+    rows = scan_before(rows, ["listing_id"], ["at", "is_message", "seq"], F.col("event"), "last", "then", split=split).where("is_message")
+    status = F.when(F.col("then").isNull(), "unknown").when(F.col("then.op") == UPSERT, "listed").otherwise("removed")
+    rows = rows.select("listing_id", "message.*", status.alias("status"), F.when(status == "listed", F.col("then.price")).alias("feed_price"))
+    return rows.select(
+        "topic", "partition", "offset", "listing_id", "published_at", "message_price", "status", "feed_price",
+        (F.col("message_price") - F.col("feed_price")).alias("gap"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import city_key, utc_date, utc_month
 from rentflow.operators import change_feed as cf
+from rentflow.operators.time_to_let import time_to_let
 from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
 
@@ -56,6 +57,11 @@ def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cf.time_on_market(_events(spark, tables_dir))
 
 
+def city_time_to_let(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """How long homes stay on offer in each city, counting also those still on offer at ``as_of`` (UTC)."""
+    return time_to_let(_events(spark, tables_dir), as_of)
+
+
 def stale_listings(
     spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00", idle_days: float = 30.0
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from rentflow.sources import LISTING_EVENTS_SCHEMA, read_table, stream_table
 from rentflow.sources.keyed_store import newest_cells, read_puts
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import aggregates as agg
-from rentflow.streaming import edit_sessions, landing, latest_prices, listing_state, monitor, scoring
+from rentflow.streaming import edit_sessions, landing, latest_prices, listing_state, market_board, monitor, scoring
 
 CHANGES_SCHEMA = "listing_id BIGINT, seq BIGINT, event_time TIMESTAMP, change STRING"
 
@@ -94,6 +94,13 @@ def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_state.read_current_listings(spark, table)
 
 
+def stream_city_market_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live market board after the whole feed: homes on offer and their mean asking rent per city."""
+    board, state, checkpoint = (fresh_dir(spark, name) for name in ("market-board", "market-board-state", "market-board-ckpt"))
+    _drain(market_board.start_market_board(_events(spark, tables_dir), board, state, checkpoint, DRAIN_TRIGGER))
+    return market_board.read_market_board(spark, board)
+
+
 def land_listing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed change feed: each event once, partitioned by event date."""
     table, checkpoint = fresh_dir(spark, "landed"), fresh_dir(spark, "landed-ckpt")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentflow.operators import message_log as ml
 from rentflow.plans.workspace import fresh_dir
@@ -44,3 +47,9 @@ def feed_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose key is missing or is not the first field of the payload."""
     return ml.key_mismatches(read_table(spark, tables_dir, "feed_messages"))
+
+
+def topic_price_audit(spark: SparkSession, tables_dir: str, topics: Sequence[str] = ("housing", "housing_rt")) -> DataFrame:
+    """Every price message of the topics against what its listing asked at that moment, by the change feed."""
+    messages = read_table(spark, tables_dir, "feed_messages").where(F.col("topic").isin(*topics))
+    return ml.audit_prices(messages, read_table(spark, tables_dir, "listing_events"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rentflow.operators import comparables, rent_index
 from rentflow.operators import snapshots as snap
+from rentflow.operators.map_tiles import map_tiles
+from rentflow.plans.workspace import fresh_dir
 from rentflow.sources import read_table
 
 LATEST_SNAPSHOT = "2025-06-30"
@@ -160,3 +162,13 @@ def listing_age_by_city(spark: SparkSession, tables_dir: str, old_after_days: fl
     """Age of the listed stock per quarterly snapshot and city: mean and maximum days since posting and
     the share of listings older than ``old_after_days``."""
     return snap.listing_age(read_table(spark, tables_dir, "listing_snapshots"), old_after_days)
+
+
+def rent_map_tiles(
+    spark: SparkSession, tables_dir: str, snapshot_date: str = LATEST_SNAPSHOT, min_zoom: int = 4, max_zoom: int = 12, output_dir: str | None = None
+) -> DataFrame:
+    """Writes and returns listings and median rent per map tile, in one folder per zoom level that can be read alone."""
+    tiles = map_tiles(_rows(spark, tables_dir, snapshot_date, "price", "lat", "lon"), min_zoom, max_zoom)
+    target = output_dir or fresh_dir(spark, "map-tiles")
+    tiles.write.mode("errorifexists").partitionBy("zoom").parquet(target)
+    return spark.read.schema(tiles.schema).parquet(target).select(*tiles.columns)

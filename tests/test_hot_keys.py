@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import city_key, utc_month
 from rentflow.operators import change_feed as cf
+from rentflow.operators.message_log import audit_prices
+from rentflow.operators.time_to_let import time_to_let
 from rentflow.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_rows, spark_rows
@@ -31,6 +33,7 @@ TINY = {"hot_rows": 2, "range_rows": 1}
         ("listing_price_history", lambda ev: cf.price_history(ev, **TINY)),
         ("listing_relists", lambda ev: cf.relists(ev, **TINY)),
         ("days_on_market", lambda ev: cf.time_on_market(ev, **TINY)),
+        ("city_time_to_let", lambda ev: time_to_let(ev, "2025-07-01", **TINY)),
         ("city_change_counts_monthly", lambda ev: monthly_city_changes(cf.monitor_changes(ev, with_city=True, **TINY))),
         (
             "listing_lifecycle_funnel",
@@ -47,3 +50,11 @@ def test_split_listings_match_sql(spark, name, build, scale):
     tables = data_dir(scale)
     events = spark.read.parquet(os.path.join(tables, "listing_events.parquet"))
     assert_same_rows(spark_rows(build(events)), duckdb_rows(tables, SQL[name]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_price_audit_matches_sql(spark, scale):
+    tables = data_dir(scale)
+    messages, events = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("feed_messages", "listing_events"))
+    audit = audit_prices(messages.where(F.col("topic").isin("housing", "housing_rt")), events, **TINY)
+    assert_same_rows(spark_rows(audit), duckdb_rows(tables, SQL["topic_price_audit"]))

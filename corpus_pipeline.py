@@ -17,32 +17,34 @@ from rentflow.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  Null and empty texts are scored like any other; repeated rows stay or go together."""
     scores = score_quality(docs, read_table(spark, tables_dir, "labels"))
     return scores.where(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, repeated rows included.  All texts without words are one group."""
     return keep_one_per_group(docs, near_duplicate_groups(docs))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; those without such passages stay as they are."""
+    """Documents without passages that occur earlier; those without such passages stay as they are.
+
+    A document whose text changes gets the length of the new text.  Repeated rows do not shorten each other.
+    """
     kept = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    rows = kept.select("row.*", text.alias("_text"))
-    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return rows.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    cut, row = F.col("n_removed") > 0, F.col("row")
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return kept.select(*[(F.when(cut, changed[c]).otherwise(row[c]) if c in changed else row[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item.  Null and empty texts hold none; repeated rows stay or go together."""
     return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens in full training sequences."""
+    """The documents' tokens in full training sequences.  A null text is packed like an empty one, repeated rows as often as they occur."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

@@ -177,9 +177,9 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Among rows that share this doc_id, the text with the least hash stays.  A null doc_id comes last.
     """
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("r"))
-    kept = first.select(F.col("r.row_key").alias("_row_key"))
-    rows = docs.withColumn("_row_key", _row_key()).join(kept, "_row_key", "left_semi")
-    return rows.dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns)
+    kept = first.select(F.col("r.row_key").alias("row_key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _row_key().alias("row_key"))  # so that no column of docs clashes
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"]).select("row.*")
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

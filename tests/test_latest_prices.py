@@ -13,6 +13,7 @@ from rentflow.sinks.batch_log import read_log
 from rentflow.sources import stream_table
 from rentflow.streaming import DRAIN_TRIGGER
 from rentflow.streaming import latest_prices as lp
+from rentflow.streaming.monitor import read_archive_records
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_rows, spark_rows
 from tests.staging import stage
@@ -60,3 +61,12 @@ def test_the_command_keeps_good_messages_and_sets_bad_ones_aside(spark, tmp_path
     assert got == {"7": (950.0, "Reno", "housing_rt", 0), "11": (100.0, " Elko ", "housing", 8)}
     reasons = {r.offset: r.reason for r in read_log(spark, f"{table}-quarantine").collect()}
     assert reasons == {4: "bad_price", 5: "no_id", 6: "too_few_fields", 7: "too_few_fields"}
+
+
+def test_the_monitor_command_archives_the_same_log(spark, tmp_path, monkeypatch):
+    log, archive = str(tmp_path / "log"), str(tmp_path / "archive")
+    rows = [("housing", 0, 0, "7", "7,900,Reno", None), ("other", 0, 0, "8", "8,900,Reno", None)]
+    spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, published_at TIMESTAMP").write.parquet(log)
+    monkeypatch.setattr(cli, "_session", lambda: spark)
+    cli.main(["monitor", log, archive, str(tmp_path / "ckpt"), "--drain", "--format", "parquet"])
+    assert [r.value for r in read_archive_records(spark, archive).collect()] == ['"7","900","Reno"']
